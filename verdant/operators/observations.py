@@ -77,7 +77,9 @@ def merge_observations(exports: DataFrame) -> DataFrame:
 
 def with_site_counts(obs: DataFrame, key: str = "site_key") -> DataFrame:
     """Add ``site_key`` and ``n_obs``, the site's row count, as a window."""
-    w = Window.partitionBy(key)
+    # Ordered like the series windows that follow, so one sort serves all.
+    w = (Window.partitionBy(key).orderBy("date")
+         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (obs.withColumn(key, site_key())
                .withColumn("n_obs", F.count(F.lit(1)).over(w)))
 

@@ -24,8 +24,9 @@ def site_window(key: str = KEY) -> Window:
 
 
 def whole_site(key: str = KEY) -> Window:
-    """All rows of one site, as one frame."""
-    return Window.partitionBy(key)
+    """All rows of one site as one frame, ordered like :func:`site_window`."""
+    return (Window.partitionBy(key).orderBy("date")
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
 def ensure_site_key(df: DataFrame, key: str = KEY) -> DataFrame:
