@@ -74,3 +74,37 @@ def unit_hash(*cols: Column) -> Column:
     """Deterministic number in [0, 1) from the given columns (xxHash64)."""
     return (F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
             / F.lit(float(1 << 53)))
+
+
+def grouped_exact_quantiles(df: DataFrame, group: str, col: str, probs: list[float],
+                            max_collect: int = 200_000) -> dict:
+    """Exact quantiles of ``col`` for each value of ``group`` (a few groups).
+
+    Groups small enough are collected together in one job; a larger group
+    goes through the band selection of :func:`exact_quantiles`.
+    Returns {group value: [quantiles]}; groups without values are absent.
+    """
+    vals = df.select(F.col(group).alias("_g"), F.col(col).cast("double").alias("_v")) \
+             .where(F.col("_v").isNotNull())
+    counts = {r["_g"]: r["count"] for r in vals.groupBy("_g").count().collect()}
+    small, budget = [], max_collect
+    for g, n in sorted(counts.items(), key=lambda kv: kv[1]):
+        if n <= budget:
+            small.append(g)
+            budget -= n
+    out = {}
+    if small:
+        rows = (vals.where(F.col("_g").isin(small)).groupBy("_g")
+                .agg(F.array_sort(F.collect_list("_v")).alias("vs")).collect())
+        for r in rows:
+            vs, n = r["vs"], len(r["vs"])
+            res = []
+            for p in probs:
+                x = p * (n - 1)
+                lo, hi = math.floor(x), math.ceil(x)
+                res.append(vs[lo] if lo == hi else vs[lo] + (vs[hi] - vs[lo]) * (x - lo))
+            out[r["_g"]] = res
+    for g in counts:
+        if g not in out:
+            out[g] = exact_quantiles(vals.where(F.col("_g") == F.lit(g)), "_v", probs, max_collect)
+    return out
