@@ -180,3 +180,41 @@ def export_rows(samples: DataFrame) -> DataFrame:
                                     F.col("point_index").cast("string")),
         "geo": geojson_point(F.col("lon"), F.col("lat")),
     }))
+
+
+# Grid edges (degrees) tried in turn by the nearest-site search; the last one
+# puts the whole globe into neighbouring cells, so every probe is resolved.
+NEAREST_LEVELS = (0.01, 0.1, 1.0, 10.0, 1000.0)
+
+
+def nearest_sites(probes: DataFrame, sites: DataFrame, probe_id: str = "path",
+                  levels=NEAREST_LEVELS) -> DataFrame:
+    """Closest site of each probe by Manhattan distance in degrees, exactly.
+
+    At grid edge g a probe is compared with the sites of its own and the
+    eight neighbouring cells (an equi-join on the cell).  Any site outside
+    those cells is more than g away, so a best candidate within g is the
+    global nearest; other probes go on to the next, coarser grid.  Ties go
+    to the smaller lat, then lon.  Every site is a candidate, however far.
+    """
+    # Both inputs are reused by every level; they are kept rather than re-derived.
+    sites = sites.select("lat", "lon").distinct().persist()
+    remaining = probes.select(probe_id, "probe_lat", "probe_lon").persist()
+    found = None
+    offsets = F.array(*[F.lit(k) for k in (-1, 0, 1)])
+    for g in levels:
+        pc = (remaining.withColumn("dy", F.explode(offsets)).withColumn("dx", F.explode(offsets))
+              .withColumns({"cy": F.col("dy") + _cell(F.col("probe_lat"), g),
+                            "cx": F.col("dx") + _cell(F.col("probe_lon"), g)})
+              .drop("dy", "dx"))
+        sc = sites.select("lat", "lon", _cell(F.col("lat"), g).alias("cy"),
+                          _cell(F.col("lon"), g).alias("cx"))
+        dist = F.abs(F.col("lat") - F.col("probe_lat")) + F.abs(F.col("lon") - F.col("probe_lon"))
+        best = (pc.join(sc, ["cy", "cx"])
+                .groupBy(probe_id, "probe_lat", "probe_lon")
+                .agg(F.min(F.struct(dist.alias("distance"), "lat", "lon")).alias("b"))
+                .select(probe_id, "probe_lat", "probe_lon", "b.lat", "b.lon", "b.distance"))
+        resolved = best.where(F.col("distance") <= F.lit(g)).persist()
+        found = resolved if found is None else found.unionByName(resolved)
+        remaining = remaining.join(resolved.select(probe_id), probe_id, "left_anti").persist()
+    return found
