@@ -34,6 +34,20 @@ CASES = [
     ("scenes", "area_filter", "AREA_FILTER_SQL"),
     ("scenes", "median_composite", "MEDIAN_COMPOSITE_SQL"),
     ("scenes", "sample_pixels", "SAMPLE_PIXELS_SQL"),
+    ("weather", "weather_daily", "WEATHER_DAILY_SQL"),
+    ("weather", "weather_joined_observations", "WEATHER_JOINED_OBSERVATIONS_SQL"),
+    ("weather", "minmax_scale", "MINMAX_SCALE_SQL"),
+    ("weather", "multivariate_windows_job", "MULTIVARIATE_WINDOWS_SQL"),
+    ("sequences", "forecast_windows", "FORECAST_WINDOWS_SQL"),
+    ("sequences", "chronological_split", "CHRONOLOGICAL_SPLIT_SQL"),
+    ("rules", "rule_label_observations", "RULE_LABEL_OBSERVATIONS_SQL"),
+    ("rules", "box_stats", "BOX_STATS_SQL"),
+    ("zones", "feature_matrix", "FEATURE_MATRIX_SQL"),
+    ("zones", "standardize", "STANDARDIZE_SQL"),
+    ("reports", "describe_features", "DESCRIBE_FEATURES_SQL"),
+    ("reports", "histogram", "HISTOGRAM_SQL"),
+    ("images", "image_catalog", "IMAGE_CATALOG_SQL"),
+    ("images", "nearest_site", "NEAREST_SITE_SQL"),
 ]
 
 

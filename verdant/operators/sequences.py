@@ -9,8 +9,12 @@ from verdant.operators.observations import site_key
 from verdant.operators.stats import exact_quantiles, scalars, unit_hash
 
 
-def _ordered(df: DataFrame, key: str = "site_key") -> tuple[DataFrame, Window]:
+def _ordered(df: DataFrame, key: str = "site_key",
+             within: str | None = None) -> tuple[DataFrame, Window]:
+    """Rows keyed by site (and optionally by a split column) in date order."""
     df = df if key in df.columns else df.withColumn(key, site_key())
+    if within:
+        df = df.withColumn(key, F.concat_ws("|", F.col(key), F.col(within)))
     return df, Window.partitionBy(key).orderBy("date")
 
 
@@ -28,10 +32,12 @@ def forecast_windows(obs: DataFrame, length: int = 5, value: str = "ndvi") -> Da
                     F.col(value).alias("y")))
 
 
-def multivariate_windows(rows: DataFrame, features: list[str], length: int = 10) -> DataFrame:
+def multivariate_windows(rows: DataFrame, features: list[str], length: int = 10,
+                         within: str | None = None) -> DataFrame:
     """Sliding ``length``-step windows of several features per site.
 
-    Rows with any NULL feature are skipped.  For start positions 0 to
+    Rows with any NULL feature are skipped; with ``within``, windows are cut
+    separately inside each value of that column (a split).  For start positions 0 to
     m - length - 1, ``x`` holds the rows' feature vectors in date order, so a
     site of m rows gives ``max(m - length, 0)`` windows (the last complete
     window is left out, matching the sequence models' training layout).
@@ -39,7 +45,7 @@ def multivariate_windows(rows: DataFrame, features: list[str], length: int = 10)
     complete = rows
     for f in features:
         complete = complete.where(F.col(f).isNotNull())
-    df, w = _ordered(complete)
+    df, w = _ordered(complete, within=within)
     vec = F.array(*[F.col(f).cast("double") for f in features])
     steps = [vec] + [F.lead(vec, k).over(w) for k in range(1, length)]
     n = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
@@ -47,7 +53,8 @@ def multivariate_windows(rows: DataFrame, features: list[str], length: int = 10)
     return (df.withColumns({"_pos": F.row_number().over(w) - 1, "_n": n,
                             "x": F.array(*steps)})
             .where(F.col("_pos") < F.col("_n") - length)
-            .select("lat", "lon", F.col("date").alias("start_date"), "x"))
+            .select("lat", "lon", F.col("date").alias("start_date"), "x",
+                    *([within] if within else [])))
 
 
 def random_split(df: DataFrame, keys: list[str], test_fraction: float = 0.2,

@@ -37,6 +37,9 @@ POINT_EXPORT_SCHEMA = T.StructType([
 # Column names used by the export files themselves.
 EXPORT_NAMES = {"system_index": "system:index", "geo": ".geo"}
 
+# Text of a NULL field in CSV exports.
+NULL_MARKER = "\\N"
+
 # Columns without which the clean observation table cannot be built.
 REQUIRED_FOR_OBSERVATIONS = tuple(f.name for f in POINT_EXPORT_SCHEMA.fields)
 
@@ -51,9 +54,10 @@ def write_point_export_csv(df: DataFrame, path: str) -> None:
     """Write a point export as a CSV folder with a header and the export names.
 
     Quotes inside the GeoJSON field are escaped by doubling them, so the field
-    survives intact; NULL is written as an empty field and an empty string as
-    ``""``, so the two stay distinct.  Doubles are written as strings with all
-    their digits.
+    survives intact.  NULL is written as ``\\N`` (the Hive convention) and an
+    empty string as ``""``: a CSV reader cannot tell an empty field from an
+    empty quoted string, so an explicit marker keeps them distinct.  Doubles
+    are written with all their digits, NaN as ``NaN``.
     """
     cols = []
     for f in POINT_EXPORT_SCHEMA.fields:
@@ -66,7 +70,7 @@ def write_point_export_csv(df: DataFrame, path: str) -> None:
         cols.append(c.alias(EXPORT_NAMES.get(f.name, f.name)))
     (df.select(*cols).write.mode("overwrite")
        .option("header", True).option("escape", '"').option("quoteAll", False)
-       .option("nullValue", None).option("emptyValue", '""')
+       .option("nullValue", NULL_MARKER).option("emptyValue", '""')
        .csv(path))
 
 
@@ -79,6 +83,7 @@ def read_point_export_csv(spark: SparkSession, path: str) -> DataFrame:
         for f in POINT_EXPORT_SCHEMA.fields])
     raw = (spark.read.schema(csv_schema).option("header", True)
            .option("escape", '"').option("mode", "FAILFAST")
+           .option("nullValue", NULL_MARKER)
            .option("enforceSchema", False)
            .csv(path))
     cols = []
