@@ -109,3 +109,22 @@ def test_class_weights_sum_to_rows(spark):
     mapping, model = zn.encode_labels(df)
     assert [(r.stress_label, r.code) for r in mapping.orderBy("code").collect()] == [
         ("A", 0), ("B", 1), ("C", 2)]
+
+
+def test_kmeans_restarts_recover_planted_zones(spark):
+    rng = np.random.default_rng(11)
+    centres = np.array([[0.0, 0.0, 0.0], [6.0, 0.0, 0.0], [0.0, 6.0, 0.0]])
+    x = np.concatenate([c + rng.normal(0, 0.3, (40, 3)) for c in centres])
+    truth = np.repeat([0, 1, 2], 40)
+    df = spark.createDataFrame([(f"s{i}", [float(v) for v in x[i]]) for i in range(len(x))],
+                               "site_key string, z array<double>")
+    model = zn.KMeansRestarts(k=3, restarts=5, seed=42).fit(df)
+    got = {r.site_key: r.cluster for r in model.assign(df).collect()}
+    labels = np.array([got[f"s{i}"] for i in range(len(x))])
+    # Same partition as the planted groups, up to renaming.
+    assert len({(a, b) for a, b in zip(truth, labels)}) == 3
+    # The result is a fixed point of Lloyd's update.
+    means = np.array([x[labels == j].mean(axis=0) for j in range(3)])
+    assert np.abs(means - model.centers).max() < 1e-9
+    again = zn.KMeansRestarts(k=3, restarts=5, seed=42).fit(df.repartition(4))
+    assert np.allclose(np.sort(again.centers, axis=0), np.sort(model.centers, axis=0))

@@ -21,6 +21,7 @@ def sigma_flags(errors: DataFrame, error_col: str = "error", k: float = 2.0) ->
     A window is anomalous when its error is strictly above the threshold, so
     equal errors flag nothing.
     """
+    errors = errors.persist()          # read by the statistics and the flags
     mu, sd = scalars(errors, F.avg(error_col), F.stddev_pop(error_col))
     thr = None if mu is None else mu + k * sd
     t = F.lit(thr).cast("double")
@@ -57,6 +58,7 @@ def percentile_flags(errors: DataFrame, error_col: str, feature_cols: list[str],
     Per-feature errors share one threshold: the q-quantile of all of them
     pooled.  Quantiles interpolate linearly at q*(N-1) of the sorted values.
     """
+    errors = errors.persist()          # read by several selection passes
     (thr,) = exact_quantiles(errors, error_col, [q])
     pooled = None
     for c in feature_cols:
@@ -78,6 +80,7 @@ def approx_percentile_count(errors: DataFrame, error_col: str, q: float = 0.95,
     them, so this works for any number of windows; with the default accuracy
     the rank error is at most N / 10000.
     """
+    errors = errors.persist()
     n, thr = scalars(errors, F.count(F.lit(1)),
                      F.percentile_approx(error_col, q, accuracy))
     (above,) = scalars(errors, F.count_if(F.col(error_col) > F.lit(thr).cast("double")))
@@ -105,6 +108,7 @@ def error_density(errors: DataFrame, error_col: str = "error", grid: int = 200)
     are summed per grid index with a partial (map-side) aggregate, so the
     shuffle carries at most ``grid`` rows per task.
     """
+    errors = errors.persist()
     n, s, lo, hi = scalars(errors, F.count(error_col), F.stddev_samp(error_col),
                            F.min(error_col), F.max(error_col))
     spark = errors.sparkSession

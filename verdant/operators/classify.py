@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from verdant.config import DEFAULTS, MODEL_FEATURES, STRESS_CODES
 from verdant.functions.numeric import round_half_even
 from verdant.operators.rules import classification_report
+from verdant.operators.stats import right_sized
 from verdant.operators.zones import class_weights
 
 CLASS_ORDER = tuple(STRESS_CODES)          # HEALTHY, MILD_STRESS, STRESSED
@@ -50,7 +51,7 @@ def with_class_weights(labelled: DataFrame, label: str = "stress_label") -> Data
 
 def fit_stress_forest(labelled: DataFrame, **params) -> PipelineModel:
     """Fit the stress forest on site features carrying ``stress_label``."""
-    return stress_forest_pipeline(**params).fit(with_class_weights(labelled))
+    return stress_forest_pipeline(**params).fit(right_sized(with_class_weights(labelled)))
 
 
 def model_labels(model: PipelineModel) -> list[str]:
@@ -114,9 +115,9 @@ def hash_folds(df: DataFrame, keys: list[str], k: int = DEFAULTS.cv_folds,
 
 
 def cross_validate(labelled: DataFrame, keys: list[str], k: int = DEFAULTS.cv_folds,
-                   parallelism: int = 3, **params) -> DataFrame:
+                   parallelism: int = 5, **params) -> DataFrame:
     """Macro F1 of the stress forest on each of ``k`` folds; mean and population deviation."""
-    data = hash_folds(labelled, keys, k).persist()
+    data = right_sized(hash_folds(labelled, keys, k))
 
     def run(fold: int) -> float:
         train = data.where(F.col("fold") != fold)

@@ -26,6 +26,7 @@ def filter_by_label(scored: DataFrame, labels, col: str = "stress_label") -> Dat
 def low_confidence(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Rows whose confidence is strictly below ``threshold``, with the flagged share."""
     flagged = F.col("confidence") < F.lit(threshold)
+    scored = scored.persist()
     n, k = scalars(scored, F.count(F.lit(1)), F.count_if(flagged))
     share = k / n if n else None
     return scored.where(flagged).withColumn("flagged_share", F.lit(share).cast("double"))
@@ -138,6 +139,7 @@ def histogram(values: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """
     spark = values.sparkSession
     schema = "bin int, lower double, upper double, count bigint"
+    values = values.persist()
     lo, hi, n = scalars(values, F.min(col), F.max(col), F.count(col))
     if not n:
         return spark.createDataFrame([], schema)

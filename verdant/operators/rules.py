@@ -62,7 +62,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     whiskers and counts are one grouped aggregate against the broadcast
     per-group fences.
     """
-    vals = df.where(F.col(value).isNotNull())
+    vals = df.where(F.col(value).isNotNull()).persist()
     groups = [r[0] for r in vals.select(group).distinct().collect()]
     rows = []
     for g in groups:

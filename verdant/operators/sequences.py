@@ -77,7 +77,7 @@ def chronological_split(df: DataFrame, q: float = 0.8, date_col: str = "date") -
     are validation.  Both quantiles count every row, repeated dates included.
     """
     d = F.unix_date(F.col(date_col))
-    with_d = df.withColumn("_d", d)
+    with_d = df.withColumn("_d", d).persist()   # two quantile passes and the split
     (cut1,) = exact_quantiles(with_d, "_d", [q])
     if cut1 is None:
         return df.withColumn("split", F.lit(None).cast("string"))

@@ -39,6 +39,9 @@ def _order_statistics(values: DataFrame, col: str, ranks: list[int], n: int,
                                     F.count_if((c >= F.lit(a)) & (c <= F.lit(b))))
         if new_below <= k_min and new_below + new_in > k_max and new_in < in_band:
             lo_val, hi_val, below, in_band = a, b, new_below, new_in
+            if a == b:
+                # Every wanted rank falls on one repeated value.
+                return {k: a for k in ranks}
         elif margin < 0.5:
             margin *= 4
         else:
@@ -55,7 +58,8 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
     NULLs are skipped; repeated values count each time.  Returns NULLs when
     there are no values.
     """
-    values = df.select(F.col(col).cast("double").alias(col)).where(F.col(col).isNotNull())
+    values = (df.select(F.col(col).cast("double").alias(col)).where(F.col(col).isNotNull())
+              .persist())
     n = values.count()
     if n == 0:
         return [None for _ in probs]
@@ -84,8 +88,8 @@ def grouped_exact_quantiles(df: DataFrame, group: str, col: str, probs: list[flo
     goes through the band selection of :func:`exact_quantiles`.
     Returns {group value: [quantiles]}; groups without values are absent.
     """
-    vals = df.select(F.col(group).alias("_g"), F.col(col).cast("double").alias("_v")) \
-             .where(F.col("_v").isNotNull())
+    vals = (df.select(F.col(group).alias("_g"), F.col(col).cast("double").alias("_v"))
+            .where(F.col("_v").isNotNull()).persist())
     counts = {r["_g"]: r["count"] for r in vals.groupBy("_g").count().collect()}
     small, budget = [], max_collect
     for g, n in sorted(counts.items(), key=lambda kv: kv[1]):
@@ -108,3 +112,22 @@ def grouped_exact_quantiles(df: DataFrame, group: str, col: str, probs: list[flo
         if g not in out:
             out[g] = exact_quantiles(vals.where(F.col("_g") == F.lit(g)), "_v", probs, max_collect)
     return out
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
+    """Persist ``df`` in about one partition per ``rows_per_partition`` rows.
+
+    Iterative fits (k-means restarts, forests, folds) pass over their input
+    many times; a small input spread thinly costs a task per partition on
+    every pass, while a large one keeps its parallelism.  The copy is
+    materialized here, before callers share it across threads.
+    """
+    cached = df.persist()
+    n = cached.count()
+    want = max(1, -(-n // rows_per_partition))
+    if want < cached.rdd.getNumPartitions():
+        sized = cached.coalesce(want).persist()
+        sized.count()
+        cached.unpersist()
+        return sized
+    return cached

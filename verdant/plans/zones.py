@@ -62,10 +62,11 @@ STANDARDIZE_SQL = f"WITH {STANDARDIZE_CTE}\nSELECT * FROM zs"
 def zone_sites(spark: SparkSession, folder: str, restarts: int = DEFAULTS.kmeans_restarts,
                with_phenology: bool = True) -> DataFrame:
     """Usable sites with features, z-scores, k-means zone and health label."""
-    z = standardized(spark, folder, with_phenology)
+    z = standardized(spark, folder, with_phenology).withColumn(
+        "site_key", F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string")))
     require_sites(z)
-    model = zn.kmeans_restarts(z, restarts=restarts)
-    return zn.health_labels(zn.assign_clusters(model, z))
+    model = zn.KMeansRestarts(restarts=restarts).fit(z, "z", "site_key")
+    return zn.health_labels(model.assign(z, "z")).drop("site_key")
 
 
 def kmeans_zones(spark: SparkSession, folder: str) -> DataFrame:
