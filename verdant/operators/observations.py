@@ -68,7 +68,9 @@ def merge_observations(exports: DataFrame) -> DataFrame:
     require_columns(exports, ("lat", "lon", "date", "area_id", *INDICES, *BANDS),
                     "point export")
     samples = mask_indices(distinct_samples(exports))
-    aggs = [F.min("area_id").alias("area_id")]
+    # min() of a string needs a sort-based aggregate; the few distinct areas
+    # of a site and date kept in a set let the merge stay hash-based.
+    aggs = [F.array_min(F.collect_set("area_id")).alias("area_id")]
     aggs += [F.avg(c).alias(c) for c in INDICES]
     aggs += [F.avg(F.col(c).cast("double")).alias(c) for c in BANDS]
     aggs += [F.count(F.lit(1)).alias("n_samples")]
