@@ -60,27 +60,34 @@ def gap_fill(df: DataFrame, indices=INDICES, min_valid: int = DEFAULTS.min_valid
     first valid value and trailing gaps the last.  No rows are added.
     Expects ``with_positions`` columns.  The previous valid point is a running
     ``last(... ignore nulls)``; the next one a ``lead ... IGNORE NULLS``, which
-    avoids re-scanning a frame to the end of the site for every row.
+    avoids re-scanning a frame to the end of the site for every row.  The
+    window values are computed once as columns and the arithmetic refers to
+    them, which keeps the plan small.
     """
     w, whole = site_window(key), whole_site(key)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = {}
+    windowed = {}
     for v in indices:
-        point = _valid_point(v)
-        prev = F.last(point, ignorenulls=True).over(running)
-        nxt = F.coalesce(point, F.expr(
+        windowed[f"_prev_{v}"] = F.last(_valid_point(v), ignorenulls=True).over(running)
+        windowed[f"_next_{v}"] = F.expr(
             f"lead(CASE WHEN `{v}` IS NOT NULL THEN named_struct('t', elapsed_days, 'v', `{v}`) END)"
-            f" IGNORE NULLS OVER (PARTITION BY `{key}` ORDER BY date)"))
-        n_valid = F.count(F.col(v)).over(whole)
+            f" IGNORE NULLS OVER (PARTITION BY `{key}` ORDER BY date)")
+        windowed[f"{v}_nvalid"] = F.count(F.col(v)).over(whole)
+    df = df.withColumns(windowed)
+    out = {}
+    for v in indices:
+        prev = F.col(f"_prev_{v}")
+        nxt = F.coalesce(_valid_point(v), F.col(f"_next_{v}"))
         interp = prev["v"] + (nxt["v"] - prev["v"]) * (
             (F.col("elapsed_days") - prev["t"]).cast("double") / (nxt["t"] - prev["t"]).cast("double"))
         out[f"{v}{suffix}"] = (
-            F.when(n_valid < F.lit(min_valid), F.col(v))
+            F.when(F.col(f"{v}_nvalid") < F.lit(min_valid), F.col(v))
              .when(F.col(v).isNotNull(), F.col(v))
              .when(prev.isNull(), nxt["v"])
              .when(nxt.isNull(), prev["v"])
              .otherwise(interp))
-        out[f"{v}_nvalid"] = n_valid
+    # Helper columns (names starting with "_") are left for the caller's
+    # projection to prune; dropping them here would re-analyse the plan.
     return df.withColumns(out)
 
 
@@ -102,15 +109,23 @@ def savgol_smooth(df: DataFrame, indices=INDICES, min_valid: int = DEFAULTS.min_
     is ignored and the output is not clipped.  Series that were left
     unfilled (too few valid values) stay unchanged; a series shorter than five
     rows is returned as filled, since a three-point quadratic fit reproduces
-    its input.  Expects ``gap_fill`` columns.
+    its input.  Expects ``gap_fill`` columns.  The eight neighbours of each
+    row are computed once as window columns; the weights are plain arithmetic.
     """
     w = site_window(key)
+    shifted = {}
+    for v in indices:
+        f = F.col(f"{v}{src_suffix}")
+        for k in range(1, 5):
+            shifted[f"_lag{k}_{v}"] = F.lag(f, k).over(w)
+            shifted[f"_lead{k}_{v}"] = F.lead(f, k).over(w)
+    df = df.withColumns(shifted)
     pos, n = F.col("pos"), F.col("n_obs")
     out = {}
     for v in indices:
         f = F.col(f"{v}{src_suffix}")
-        lag = {k: F.lag(f, k).over(w) for k in range(1, 5)}
-        lead = {k: F.lead(f, k).over(w) for k in range(1, 5)}
+        lag = {k: F.col(f"_lag{k}_{v}") for k in range(1, 5)}
+        lead = {k: F.col(f"_lead{k}_{v}") for k in range(1, 5)}
         first = _weighted([f, lead[1], lead[2], lead[3], lead[4]], SAVGOL_5_2["first"])
         second = _weighted([lag[1], f, lead[1], lead[2], lead[3]], SAVGOL_5_2["second"])
         centre = _weighted([lag[2], lag[1], f, lead[1], lead[2]], SAVGOL_5_2["centre"])

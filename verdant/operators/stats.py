@@ -62,10 +62,12 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
               .persist())
     n = values.count()
     if n == 0:
+        values.unpersist()
         return [None for _ in probs]
     positions = [p * (n - 1) for p in probs]
     ranks = sorted({math.floor(x) for x in positions} | {math.ceil(x) for x in positions})
     stats = _order_statistics(values, col, ranks, n, max_collect)
+    values.unpersist()
     out = []
     for x in positions:
         lo, hi = math.floor(x), math.ceil(x)
@@ -111,6 +113,7 @@ def grouped_exact_quantiles(df: DataFrame, group: str, col: str, probs: list[flo
     for g in counts:
         if g not in out:
             out[g] = exact_quantiles(vals.where(F.col("_g") == F.lit(g)), "_v", probs, max_collect)
+    vals.unpersist()
     return out
 
 
