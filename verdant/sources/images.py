@@ -24,7 +24,12 @@ EMBEDDING_SCHEMA = T.StructType([
 
 
 def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
-    """List every file under ``root`` as (path relative to root, time, length, content)."""
+    """List the files under ``root`` as (path relative to root, time, length, content).
+
+    Spark's file sources plan no split for a zero-length file, so empty files
+    do not appear here; a stored listing (``read_image_listing``) keeps them,
+    and the catalogue then quarantines them as empty.
+    """
     root = root.rstrip("/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root))
     rel = F.regexp_replace(F.col("path"), r"^.*?" + root.replace(".", r"\.") + "/", "")
