@@ -27,7 +27,7 @@ def _canonical_class() -> F.Column:
     return out
 
 
-def _with_checks(listing: DataFrame) -> DataFrame:
+def _with_reasons(listing: DataFrame) -> DataFrame:
     p = F.col("path")
     split = F.regexp_extract(p, LAYOUT, 1)
     file = F.regexp_extract(p, LAYOUT, 3)
@@ -47,13 +47,13 @@ def image_catalog(listing: DataFrame) -> DataFrame:
     .jpg, .jpeg and .png files (any case) with bytes are catalogued.  Field
     photos (outside ``dataset/``) are not part of the catalogue.
     """
-    return (_with_checks(listing).where(F.col("reason").isNull())
+    return (_with_reasons(listing).where(F.col("reason").isNull())
             .select("path", "split", "label", F.col("length").cast("long")))
 
 
 def quarantine(listing: DataFrame) -> DataFrame:
     """Files under ``dataset/`` that cannot be used, with the reason."""
-    return (_with_checks(listing).where(F.col("reason").isNotNull())
+    return (_with_reasons(listing).where(F.col("reason").isNotNull())
             .select("path", F.col("length").cast("long"), "reason"))
 
 
