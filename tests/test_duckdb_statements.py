@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB."""
+"""Every job with a DuckDB statement returns the same rows as DuckDB."""
 
 import importlib
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck_rows, spark_rows
 
-# (module, job function, reference statement) for the jobs stated in SQL.
+# (module, job function, DuckDB statement) for the jobs stated in SQL.
 CASES = [
     ("observations", "ingest_point_export", "INGEST_POINT_EXPORT_SQL"),
     ("observations", "mask_out_of_range", "MASK_OUT_OF_RANGE_SQL"),
@@ -53,7 +53,7 @@ CASES = [
 
 @pytest.mark.parametrize("module,job,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, module, job, sql, scale):
+def test_job_matches_duckdb_statement(spark, data_root, module, job, sql, scale):
     folder = f"{data_root}/{scale}"
     mod = importlib.import_module(f"verdant.plans.{module}")
     result = getattr(mod, job)(spark, folder)

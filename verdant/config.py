@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# Spectral indices carried through the series pipeline, in output order.
+# Spectral indices carried through the series jobs, in output order.
 INDICES = ("ndvi", "ndwi", "evi", "savi")
 
 # Raw band columns of a point export or pixel table, in output order.

@@ -26,7 +26,7 @@ def _zero_fill_statement(names=MODEL_FEATURES) -> str:
     return f"SELECT *, {cols} FROM __THIS__"
 
 
-def stress_forest_pipeline(trees: int = DEFAULTS.forest_trees, depth: int = DEFAULTS.forest_depth,
+def stress_forest_estimator(trees: int = DEFAULTS.forest_trees, depth: int = DEFAULTS.forest_depth,
                            seed: int = DEFAULTS.seed, names=MODEL_FEATURES) -> Pipeline:
     """Zero-fill, assemble, encode labels alphabetically, forest, decode labels.
 
@@ -51,7 +51,7 @@ def with_class_weights(labelled: DataFrame, label: str = "stress_label") -> Data
 
 def fit_stress_forest(labelled: DataFrame, **params) -> PipelineModel:
     """Fit the stress forest on site features carrying ``stress_label``."""
-    return stress_forest_pipeline(**params).fit(right_sized(with_class_weights(labelled)))
+    return stress_forest_estimator(**params).fit(right_sized(with_class_weights(labelled)))
 
 
 def model_labels(model: PipelineModel) -> list[str]:

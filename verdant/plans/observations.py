@@ -14,7 +14,7 @@ from verdant.session import work_dir
 from verdant.sources.point_export import read_point_export_csv, write_point_export_csv
 
 # Parameters of the published runs.
-REFERENCE_DATE = "2025-10-01"
+AS_OF_DATE = "2025-10-01"
 LOOKBACK_DAYS = 100
 
 PASS_THROUGH = ("system_index", "date", "lat", "lon", "fetched_at")
@@ -105,14 +105,14 @@ MIN_OBSERVATIONS_SQL = (f"WITH {USABLE_CTE}\n"
 
 
 def trailing_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Export rows of the 100 days before the reference date (exclusive)."""
-    return ops.trailing_window(point_exports(spark, folder), REFERENCE_DATE, LOOKBACK_DAYS)
+    """Export rows of the 100 days before the as-of date (exclusive)."""
+    return ops.trailing_window(point_exports(spark, folder), AS_OF_DATE, LOOKBACK_DAYS)
 
 
 TRAILING_WINDOW_SQL = f"""
 SELECT * FROM point_samples
-WHERE date >= DATE '{REFERENCE_DATE}' - INTERVAL {LOOKBACK_DAYS} DAY
-  AND date < DATE '{REFERENCE_DATE}'
+WHERE date >= DATE '{AS_OF_DATE}' - INTERVAL {LOOKBACK_DAYS} DAY
+  AND date < DATE '{AS_OF_DATE}'
 """
 
 

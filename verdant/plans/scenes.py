@@ -13,7 +13,7 @@ from verdant.sources.scenes import REQUIRED_PIXEL_COLUMNS, read_areas, read_scen
 from verdant.sources.tables import table_path
 
 # Parameters of the published runs.
-REFERENCE_DATE = "2025-10-01"
+AS_OF_DATE = "2025-10-01"
 LOOKBACK_DAYS = 100
 CENTRE_RADIUS_M = 50.0
 
@@ -122,7 +122,7 @@ FROM inside i JOIN scenes s USING (scene_id) GROUP BY i.area_id, i.scene_id, s.d
 """
 
 
-def recent_clear_pixels(px: DataFrame, as_of: str = REFERENCE_DATE,
+def recent_clear_pixels(px: DataFrame, as_of: str = AS_OF_DATE,
                         days: int = LOOKBACK_DAYS, mask: bool = True) -> DataFrame:
     """Pixels of the trailing window whose scene passes the cloud filter.
 
@@ -150,8 +150,8 @@ WITH passing AS (
 ), px AS (
   SELECT * FROM scene_pixels
   WHERE qa60 IS NOT NULL AND (qa60 & 3072) = 0
-    AND date >= DATE '{REFERENCE_DATE}' - INTERVAL {LOOKBACK_DAYS} DAY
-    AND date < DATE '{REFERENCE_DATE}'
+    AND date >= DATE '{AS_OF_DATE}' - INTERVAL {LOOKBACK_DAYS} DAY
+    AND date < DATE '{AS_OF_DATE}'
     AND scene_id IN (SELECT scene_id FROM passing)
 ), comp AS (
   SELECT x_m, y_m, CAST(count(*) AS BIGINT) AS n_scenes,
@@ -187,7 +187,7 @@ EXPORT_COLUMNS = ("system_index", "area_id", "point_index", "scene_id", "date",
                   *BANDS, "ndvi", "ndwi", "evi", "savi", "geo")
 
 
-def acquire(px: DataFrame, area_table: DataFrame, as_of: str = REFERENCE_DATE,
+def acquire(px: DataFrame, area_table: DataFrame, as_of: str = AS_OF_DATE,
             days: int = LOOKBACK_DAYS, radius_m: float = CENTRE_RADIUS_M,
             seed: int = DEFAULTS.seed) -> DataFrame:
     """Point export from a pixel table: recent clear scenes sampled at seeded points.
@@ -203,5 +203,5 @@ def acquire(px: DataFrame, area_table: DataFrame, as_of: str = REFERENCE_DATE,
 
 
 def acquire_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Pixel table to point export for the trailing window before the reference date."""
+    """Pixel table to point export for the trailing window before the as-of date."""
     return acquire(pixels(spark, folder), areas(spark, folder))

@@ -1,4 +1,4 @@
-"""DuckDB statements shared by the reference SQL of several jobs.
+"""DuckDB statements shared by the SQL statements of several jobs.
 
 They restate, independently of the Spark code, how the clean observation
 table and the smoothed series are defined; job modules build their own
