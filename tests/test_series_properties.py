@@ -51,3 +51,29 @@ def test_fill_keeps_valid_values_and_ignores_row_order(spark, values, gaps):
             assert r.ndvi_filled is not None
         else:
             assert r.ndvi_filled is None
+
+
+def test_window_counts_and_site_boundaries(spark):
+    from verdant.operators.sequences import forecast_windows, multivariate_windows
+    rows = []
+    # Site 1: five values (no forecast window); site 2: six values (one);
+    # site 3: twelve values with two NULLs (five windows over ten values).
+    for lat, vals in ((1.0, [0.1] * 5), (2.0, [0.2] * 6),
+                      (3.0, [0.3, None, 0.4, 0.5, None] + [0.6] * 7)):
+        for i, v in enumerate(vals):
+            rows.append((lat, 0.0, START + dt.timedelta(days=i), v, 20.0 + i, 50.0))
+    df = spark.createDataFrame(rows, "lat double, lon double, date date, ndvi double, "
+                                     "temperature double, humidity double")
+    fw = forecast_windows(df, 5).collect()
+    per_site = {}
+    for r in fw:
+        per_site[r.lat] = per_site.get(r.lat, 0) + 1
+        assert len(r.x) == 5 and None not in r.x
+    assert per_site == {2.0: 1, 3.0: 5}
+    mw = multivariate_windows(df, ["ndvi", "temperature", "humidity"], 3).collect()
+    counts = {}
+    for r in mw:
+        counts[r.lat] = counts.get(r.lat, 0) + 1
+        assert len(r.x) == 3 and all(len(step) == 3 for step in r.x)
+    # m complete rows give m - L windows (the last complete window is left out).
+    assert counts == {1.0: 2, 2.0: 3, 3.0: 7}
