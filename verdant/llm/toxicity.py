@@ -75,8 +75,9 @@ TARGET = _reach("Y", 4, {"H": ("T", 0.0), "I": ("I", 0.6)})
 #: "not an idiot" is a weak insult (i), "will not hurt" no threat.
 NEGATION = _reach("N", 2, {"I": ("i", -0.4), "T": ("h", 0.0)})
 REPORT = _reach("R", 6, {"I": ("i", -0.4), "T": ("h", 0.0)})
-#: Weights of what the other machines leave.
-SCORER: Machine = {0: {s: (0, s, {"I": 3.2, "i": 1.8, "T": 3.2}.get(s, 0.0))
+#: Weights of what the other machines leave.  One insult to nobody in particular is not
+#: yet enough to reject a document; a personal one, a threat or a second one is.
+SCORER: Machine = {0: {s: (0, s, {"I": 2.7, "i": 1.8, "T": 3.2}.get(s, 0.0))
                        for s in SYMBOLS + "ihT"}}
 
 
