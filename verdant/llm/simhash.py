@@ -112,13 +112,11 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
     Documents without an id in a group that has none are kept once, by digest.
     """
-    groups = stored(near_groups(docs, shingle_words, max_bits))
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_digest")
     # Components of documents without any id are told apart by fingerprint.
-    kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(),
-                                                 F.col("fingerprint"))).agg(F.min(rank).alias("row"))
-    named = groups.join(kept.select("row.doc_id", "row.row_digest"), (
-        groups["doc_id"].eqNullSafe(F.col("row.doc_id"))) & (
-            groups["row_digest"] == F.col("row.row_digest")), "left_semi")
-    return keep_named_rows(docs, named.groupBy(F.col("doc_id").alias("row_id"), "row_digest").agg(
-        F.count(F.lit(1)).alias("n_rows")))
+    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("#"), "fingerprint"))
+    rows = near_groups(docs, shingle_words, max_bits).groupBy(
+        group.alias("group"), "doc_id", "row_digest").agg(F.count(F.lit(1)).alias("n_rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_digest", "n_rows"))
+    kept = stored(rows.groupBy("group").agg(first.alias("first")))
+    return keep_named_rows(docs, kept.select(F.col("first.doc_id").alias("row_id"),
+                                             "first.row_digest", "first.n_rows"))
