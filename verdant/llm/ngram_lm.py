@@ -27,7 +27,11 @@ from verdant.session import work_dir
 #: Bytes of text for each bucket of the model; sets how much one task merges.
 BUCKET_BYTES = 16 << 20
 #: Distinct pairs that a task gathers before it sums them up.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
+#: Words whose numbers a task remembers.
+REMEMBERED = 400_000
+#: Bytes of text that are scored together, about.
+SCORED_BYTES = 4 << 20
 PACKED = "bucket int, keys binary, counts binary"
 NONE = -1
 
@@ -47,7 +51,7 @@ class _Cached(dict):
         self.of = of
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 2_000_000:
+        if len(self) >= REMEMBERED:
             self.clear()
         self[word] = value = self.of(word)
         return value
@@ -285,6 +289,25 @@ def train(docs: DataFrame) -> tuple[str, int]:
     return folder, n_buckets
 
 
+SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+
+
+def scores(model: Model, number: Callable[[bytes], int], texts: Iterable[bytes]) -> pd.DataFrame:
+    """Counts and log probabilities of texts (:func:`log_probability`)."""
+    cut = [np.fromiter(map(number, tokens(t)), np.int64) for t in texts]
+    word = np.concatenate(cut)
+    sizes = np.fromiter(map(len, cut), np.int64)
+    starts = np.cumsum(sizes) - sizes
+    before = np.concatenate([[0], word[:-1]])
+    before[starts] = model.words.size  # the start of a text
+    counts, share = model.word_values(word)
+    base = np.log10((counts + 1) / (model.words.total + model.words.size + 1))
+    return pd.DataFrame(dict(zip(SCORES, (
+        sizes, np.add.reduceat((counts > 0).astype(np.int64), starts), model.words.total,
+        np.add.reduceat(base, starts),
+        np.add.reduceat(model.log10(before, word, share), starts)))))
+
+
 def log_probability(docs: DataFrame, model: tuple[str, int]) -> Column:
     """Score every text of ``docs`` with a trained model.
 
@@ -302,21 +325,8 @@ def log_probability(docs: DataFrame, model: tuple[str, int]) -> Column:
         if not opened:
             opened.append(Model(*model))
             opened.append(_Cached(opened[0].words.number).__getitem__)
-        known, number = opened
-        cut = [np.fromiter(map(number, tokens(t)), np.int64) for t in text]
-        if not cut:
-            return pd.DataFrame({c: [] for c in ("n_tokens", "n_known", "train_tokens",
-                                                 "base_score", "score")})
-        word = np.concatenate(cut)
-        sizes = np.fromiter(map(len, cut), np.int64)
-        starts = np.cumsum(sizes) - sizes
-        before = np.concatenate([[0], word[:-1]])
-        before[starts] = known.words.size
-        counts, share = known.word_values(word)
-        base = np.log10((counts + 1) / (known.words.total + known.words.size + 1))
-        return pd.DataFrame({
-            "n_tokens": sizes, "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
-            "train_tokens": known.words.total, "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(known.log10(before, word, share), starts)})
+        part = text.map(len).cumsum() // SCORED_BYTES
+        return pd.concat([scores(*opened, texts) for _, texts in text.groupby(part)]
+                         or [pd.DataFrame(columns=SCORES)], ignore_index=True)
 
     return scored(text_of(docs).cast("binary"))
