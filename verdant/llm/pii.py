@@ -10,6 +10,7 @@ on to another version of the key should two meet.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,13 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 
 
+def may_have_entities(text: Column) -> Column:
+    """Quick test that only texts without any entity fail."""
+    titles = [t + end for row in TITLES.values() for t in row.split("|") for end in (" ", ". ")]
+    return reduce(Column.__or__, [text.contains(t) for t in titles],
+                  text.contains("@") | text.rlike("[0-9][0-9.() -]{6}"))
+
+
 def _number(key: Column, so_far: Column) -> Column:
     """A keyed number from 0 to 2 ** 48, for what has been written so far."""
     digest = F.sha2(F.concat_ws("\x00", key, so_far), 256)
@@ -144,7 +152,7 @@ def surrogate(entity: Column, key: Column) -> Column:
 def entities(docs: DataFrame) -> DataFrame:
     """Distinct entities of all texts, as ``entity``."""
     text = text_of(docs)
-    return docs.where(text.rlike(ANY)).select(
+    return docs.where(may_have_entities(text)).select(
         F.explode(F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("entity")).distinct()
 
 
@@ -177,7 +185,7 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
         F.array_join(F.flatten(F.transform(F.split(text, ANY), lambda gap, i: F.array(
             gap, F.coalesce(surrogate(F.get(all_, i), sound), F.lit(""))))), "").alias("text"),
         F.size(all_).alias("n")))
-    replaced = docs.withColumn("_new", F.when(text.rlike(ANY), new))
+    replaced = docs.withColumn("_new", F.when(may_have_entities(text), new))
     return replaced.withColumns({
         "text": F.coalesce("_new.text", "text"), "n_entities": F.coalesce("_new.n", F.lit(0))
     }).drop("_new")
