@@ -11,13 +11,12 @@ from verdant.operators.reports import histogram
 from verdant.operators.stats import exact_quantiles, grouped_exact_quantiles
 
 
-def test_exact_quantiles_match_numpy_with_band_selection(spark):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.normal(size=3000), np.repeat([0.5, 2.0], 200)])
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
     probs = [0.0, 0.25, 0.5, 0.8, 0.95, 1.0]
-    # A tiny collection budget forces the narrowing passes.
-    got = exact_quantiles(df, "v", probs, max_collect=100)
+    got = exact_quantiles(df, "v", probs)
     assert got == pytest.approx(list(np.quantile(vals, probs)), abs=1e-12)
     assert exact_quantiles(df.where("v > 100"), "v", [0.5]) == [None]
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,30 +22,6 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Col
     return F.lit(2.0 * radius_m) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def degree_margins(lat_deg: float, radius_m: float,
-                   earth_radius_m: float = EARTH_RADIUS_M) -> tuple[float, float]:
-    """Latitude and longitude half-widths (degrees) of a box holding a circle.
-
-    Used to prune candidate pixels with plain comparisons (which Parquet can
-    push down) before the exact haversine test.
-    """
-    dlat = math.degrees(radius_m / earth_radius_m)
-    coslat = max(math.cos(math.radians(min(89.0, abs(lat_deg) + dlat))), 1e-6)
-    return dlat * 1.0001, dlat / coslat * 1.0001
-
-
-def lat_margin_deg(radius_m, earth_radius_m: float = EARTH_RADIUS_M) -> Column:
-    """Column form of the latitude half-width of a circle's bounding box."""
-    return F.degrees(_col(radius_m) / F.lit(earth_radius_m)) * F.lit(1.0001)
-
-
-def lon_margin_deg(lat, radius_m, earth_radius_m: float = EARTH_RADIUS_M) -> Column:
-    """Column form of the longitude half-width of a circle's bounding box."""
-    dlat = F.degrees(_col(radius_m) / F.lit(earth_radius_m))
-    worst = F.least(F.lit(89.0), F.abs(_col(lat)) + dlat)
-    return dlat / F.greatest(F.cos(F.radians(worst)), F.lit(1e-6)) * F.lit(1.0001)
-
-
 GEOJSON_POINT = "struct<type: string, coordinates: array<double>>"
 
 

@@ -8,13 +8,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.config import DEFAULTS, MODEL_FEATURES, STRESS_CODES
 from verdant.functions.numeric import round_half_even
 from verdant.operators.rules import classification_report
-from verdant.operators.stats import right_sized
 from verdant.operators.zones import class_weights
 
 CLASS_ORDER = tuple(STRESS_CODES)          # HEALTHY, MILD_STRESS, STRESSED
@@ -51,7 +50,10 @@ def with_class_weights(labelled: DataFrame, label: str = "stress_label") -> Data
 
 def fit_stress_forest(labelled: DataFrame, **params) -> PipelineModel:
     """Fit the stress forest on site features carrying ``stress_label``."""
-    return stress_forest_estimator(**params).fit(right_sized(with_class_weights(labelled)))
+    data = with_class_weights(labelled).persist()
+    model = stress_forest_estimator(**params).fit(data)
+    data.unpersist()
+    return model
 
 
 def model_labels(model: PipelineModel) -> list[str]:
@@ -103,21 +105,31 @@ def decode_probabilities(df: DataFrame, probs=PROB_COLUMNS) -> DataFrame:
     })
 
 
-def hash_folds(df: DataFrame, keys: list[str], k: int = DEFAULTS.cv_folds,
-               seed: int = DEFAULTS.seed) -> DataFrame:
-    """Add ``fold`` in 0..k-1 from a hash of the key: stratified in expectation.
+def stratified_folds(df: DataFrame, keys: list[str], label: str = "stress_label",
+                     k: int = DEFAULTS.cv_folds, seed: int = DEFAULTS.seed) -> DataFrame:
+    """Add ``fold`` in 0..k-1; within a class, fold sizes differ by one at most.
 
-    Unlike ranking within each class, a hash needs no per-class ordering, so
-    a class holding most rows never lands in one task.
+    Rows are ranked within their class by a hash of the key.  The hash also cuts
+    each class into ranges, whose counts give every range its first rank, so that a
+    class with most of the rows is ranked by many tasks.
     """
-    return df.withColumn("fold", F.pmod(F.xxhash64(*[F.col(c) for c in keys], F.lit(seed)),
-                                        F.lit(k)).cast("int"))
+    key = F.xxhash64(*[F.col(c) for c in keys], F.lit(seed))
+    cut = df.withColumn("_hash", key).withColumn("_range", F.shiftright("_hash", 54))
+    counts = cut.groupBy(F.col(label).alias("_class"), F.col("_range").alias("_of")).count()
+    before = counts.select("_class", "_of", (F.sum("count").over(
+        Window.partitionBy("_class").orderBy("_of")) - F.col("count")).alias("_before"))
+    # At most 1,024 ranges of each class.
+    placed = cut.join(F.broadcast(before), F.col(label).eqNullSafe(F.col("_class"))
+                      & (F.col("_range") == F.col("_of")))
+    within = F.row_number().over(Window.partitionBy(label, "_range").orderBy("_hash", *keys))
+    return placed.withColumn("fold", F.pmod(F.col("_before") + within - 1, F.lit(k)).cast("int")).drop(
+        "_hash", "_range", "_class", "_of", "_before")
 
 
 def cross_validate(labelled: DataFrame, keys: list[str], k: int = DEFAULTS.cv_folds,
                    parallelism: int = 5, **params) -> DataFrame:
     """Macro F1 of the stress forest on each of ``k`` folds; mean and population deviation."""
-    data = right_sized(hash_folds(labelled, keys, k))
+    data = stratified_folds(labelled, keys, k=k).persist()
 
     def run(fold: int) -> float:
         train = data.where(F.col("fold") != fold)

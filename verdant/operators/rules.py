@@ -35,7 +35,7 @@ def rule_labels(obs: DataFrame, low: float = 0.3, drop: float = 0.25,
     v = F.col("ndvi")
     prev, nxt = F.lag(v, 1).over(w), F.lead(v, 1).over(w)
     df = df.withColumns({"prev_ndvi": prev, "next_ndvi": nxt})
-    rel_drop = (F.col("prev_ndvi") - v) / (F.col("prev_ndvi") + F.lit(1e-6))
+    rel_drop = F.try_divide(F.col("prev_ndvi") - v, F.col("prev_ndvi") + F.lit(1e-6))
     stressed = (v < F.lit(low)) | ((rel_drop >= F.lit(drop))
                                    & (F.col("next_ndvi") < F.lit(recovery) * F.col("prev_ndvi")))
     df = df.withColumns({"ndvi_drop": rel_drop,

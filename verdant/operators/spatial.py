@@ -1,8 +1,8 @@
 """Spatial operators on pixel tables: cloud filters, circles, points, composites.
 
 Distances are haversine metres.  Joins between pixels and circles (areas,
-sample points) never form a Cartesian product: both sides get integer grid
-cells, each circle is expanded to the few cells its bounding box overlaps, and
+sample points) never form a Cartesian product: both sides get the cells of a grid
+in space, each circle is expanded to the few cells its bounding box overlaps, and
 the join is an equi-join on the cell followed by the exact distance test.
 The circle side grows with the number of areas, so it is not broadcast by
 hint; adaptive execution broadcasts it when its measured size is under the
@@ -18,13 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant.config import BANDS, DEFAULTS
-from verdant.functions.geo import (EARTH_RADIUS_M, geojson_point, haversine_m,
-                                   lat_margin_deg, lon_margin_deg)
+from verdant.functions.geo import EARTH_RADIUS_M, geojson_point, haversine_m
 from verdant.functions.indices import with_indices
 
-# Grid cell edge in degrees used to turn circle-point joins into equi-joins.
-GRID_DEG = 0.05
-
 
 def _cell(c: Column, grid_deg: float) -> Column:
     return F.floor(c / F.lit(grid_deg)).cast("long")
@@ -49,42 +45,42 @@ def cloud_mask(pixels: DataFrame) -> DataFrame:
     return pixels.where(qa.isNotNull() & (qa.bitwiseAND(F.lit(3072)) == F.lit(0)))
 
 
-def circles_to_cells(circles: DataFrame, lat: str, lon: str, radius: str,
-                     grid_deg: float = GRID_DEG, radius_m: float | None = None) -> DataFrame:
-    """Expand each circle to the grid cells its bounding box overlaps.
+def _cube_cells(lat: Column, lon: Column, edge_m: Column, margin_m: Column,
+                earth_radius_m: float) -> list[Column]:
+    """For each axis, the cubes within ``margin_m`` of a point on the sphere.
 
-    Adds ``cell_y, cell_x``.  ``radius`` names a metres column; ``radius_m``
-    overrides it with a constant.
+    A grid in space has no pole and no seam at 180 degrees.  Straight lines are
+    shorter than arcs, so a circle's radius is margin enough.
     """
-    r = F.lit(float(radius_m)) if radius_m is not None else F.col(radius)
-    mlat = lat_margin_deg(r)
-    mlon = lon_margin_deg(F.col(lat), r)
-    ys = F.sequence(_cell(F.col(lat) - mlat, grid_deg), _cell(F.col(lat) + mlat, grid_deg))
-    xs = F.sequence(_cell(F.col(lon) - mlon, grid_deg), _cell(F.col(lon) + mlon, grid_deg))
-    return (circles.withColumn("cell_y", F.explode(ys))
-                   .withColumn("cell_x", F.explode(xs)))
+    phi, lmb, r = F.radians(lat), F.radians(lon), F.lit(earth_radius_m)
+    axes = (r * F.cos(phi) * F.cos(lmb), r * F.cos(phi) * F.sin(lmb), r * F.sin(phi))
+    return [F.sequence(F.floor((v - margin_m) / edge_m), F.floor((v + margin_m) / edge_m))
+            for v in axes]
 
 
 def pixels_in_circles(pixels: DataFrame, circles: DataFrame,
                       radius: str | None = None, radius_m: float | None = None,
-                      earth_radius_m: float = EARTH_RADIUS_M,
-                      grid_deg: float = GRID_DEG) -> DataFrame:
+                      earth_radius_m: float = EARTH_RADIUS_M) -> DataFrame:
     """Pairs of (pixel, circle) with the pixel within the circle.
 
     ``circles`` carries centre columns ``circle_lat, circle_lon`` and either a
     radius column (``radius``, metres) or a constant ``radius_m``; the pixels
-    carry ``lat, lon``.  All columns of both sides are kept.
+    carry ``lat, lon``.  All columns of both sides are kept.  The largest radius
+    is the edge of the grid's cubes.
     """
-    cells = circles_to_cells(circles, "circle_lat", "circle_lon", radius or "",
-                             grid_deg, radius_m)
-    px = pixels.withColumns({"cell_y": _cell(F.col("lat"), grid_deg),
-                             "cell_x": _cell(F.col("lon"), grid_deg)})
     r = F.lit(float(radius_m)) if radius_m is not None else F.col(radius)
+    largest = radius_m if radius_m is not None else circles.agg(F.max(radius)).first()[0]
+    edge = F.lit(max(float(largest or 0.0), 1.0))
+    names = ["cube_x", "cube_y", "cube_z"]
+    cells = circles.where(r >= 0)
+    px = pixels.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    for name, near, own in zip(
+            names, _cube_cells(F.col("circle_lat"), F.col("circle_lon"), edge, r, earth_radius_m),
+            _cube_cells(F.col("lat"), F.col("lon"), edge, F.lit(0.0), earth_radius_m)):
+        cells, px = cells.withColumn(name, F.explode(near)), px.withColumn(name, own[0])
     dist = haversine_m(F.col("circle_lat"), F.col("circle_lon"), F.col("lat"), F.col("lon"),
                        earth_radius_m)
-    return (px.join(cells, ["cell_y", "cell_x"], "inner")
-              .where(dist <= r)
-              .drop("cell_y", "cell_x"))
+    return px.join(cells, names).where(dist <= r).drop(*names)
 
 
 def area_scenes(pixels: DataFrame, areas: DataFrame,
@@ -150,15 +146,16 @@ def sample_at_points(pixels: DataFrame, points: DataFrame, radius_m: float,
 
     ``points`` has ``point_keys`` and ``lat, lon``.  One row per point and
     scene with at least one such pixel, with the point's ``lat, lon``, the
-    scene's ``scene_id, date``, ``n_pixels`` and the band means.
+    ``scene_id``, the scene's first ``date``, ``n_pixels`` and the band means.
     """
     pairs = pixels_in_circles(
-        pixels.select("scene_id", "date", "lat", "lon", *BANDS),
+        pixels.select("scene_id", "lat", "lon", *BANDS),
         points.select(*point_keys, F.col("lat").alias("circle_lat"),
                       F.col("lon").alias("circle_lon")),
         radius_m=radius_m, earth_radius_m=earth_radius_m)
-    means = band_means(pairs, [*point_keys, "circle_lat", "circle_lon", "scene_id", "date"])
-    return means.withColumnsRenamed({"circle_lat": "lat", "circle_lon": "lon"})
+    means = band_means(pairs, [*point_keys, "circle_lat", "circle_lon", "scene_id"])
+    dates = pixels.groupBy("scene_id").agg(F.min("date").alias("date"))
+    return means.join(dates, "scene_id").withColumnsRenamed({"circle_lat": "lat", "circle_lon": "lon"})
 
 
 def median_composite(pixels: DataFrame) -> DataFrame:

@@ -1,16 +1,14 @@
 """Global statistics computed as distributed aggregates.
 
-Only scalar results reach the driver.  Exact quantiles use a selection that
-never gathers the whole column in one place: approximate quantiles narrow a
-value band that must contain the wanted order statistics, exact counts fix
-their ranks, and only a band of at most ``max_collect`` values is collected.
+Only scalar results reach the driver: for exact quantiles, a total for each
+partition and the values at the wanted ranks.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,118 +17,64 @@ def scalars(df: DataFrame, *exprs: Column) -> tuple:
     return tuple(df.agg(*exprs).first())
 
 
-def _order_statistics(values: DataFrame, col: str, ranks: list[int], n: int,
-                      max_collect: int) -> dict[int, float]:
-    """Values at zero-based ranks ``ranks`` of the non-NULL ``col`` (n of them)."""
-    c = F.col(col)
-    lo_val, hi_val = None, None          # current band is lo_val <= v <= hi_val
-    below, in_band = 0, n                 # values strictly below the band; inside it
-    k_min, k_max = min(ranks), max(ranks)
-    margin = 0.001
-    while in_band > max_collect:
-        band = values
-        if lo_val is not None:
-            band = band.where((c >= F.lit(lo_val)) & (c <= F.lit(hi_val)))
-        f_lo = max(0.0, (k_min - below) / in_band - margin)
-        f_hi = min(1.0, (k_max - below) / in_band + margin)
-        a, b = band.agg(F.percentile_approx(c, [f_lo, f_hi], 100_000)).first()[0]
-        new_below, new_in = scalars(values,
-                                    F.count_if(c < F.lit(a)),
-                                    F.count_if((c >= F.lit(a)) & (c <= F.lit(b))))
-        if new_below <= k_min and new_below + new_in > k_max and new_in < in_band:
-            lo_val, hi_val, below, in_band = a, b, new_below, new_in
-            if a == b:
-                # Every wanted rank falls on one repeated value.
-                return {k: a for k in ranks}
-        elif margin < 0.5:
-            margin *= 4
-        else:
-            break
-    band = values if lo_val is None else values.where((c >= F.lit(lo_val)) & (c <= F.lit(hi_val)))
-    sorted_band = [r[0] for r in band.select(c).orderBy(c).collect()]
-    return {k: sorted_band[k - below] for k in ranks}
-
-
-def exact_quantiles(df: DataFrame, col: str, probs: list[float],
-                    max_collect: int = 200_000) -> list[float | None]:
-    """Quantiles interpolated linearly at position p*(N-1) of the sorted values.
-
-    NULLs are skipped; repeated values count each time.  Returns NULLs when
-    there are no values.
+def _at_ranks(values: DataFrame, ranks: dict) -> dict:
+    """Values of ``_v`` at zero-based ranks within each ``_g``, as {(group, rank): value}.
+
+    Equal values are counted first, so a value costs one row however often it
+    occurs.  The counts are sorted by range over all partitions; the totals of each
+    partition tell where a rank lies, and only the wanted values are fetched.
+    """
+    counts = (values.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("n"))
+              .repartitionByRange("_g", "_v").withColumn("_p", F.spark_partition_id()).persist())
+    totals = counts.groupBy("_g", "_p").agg(F.sum("n").alias("n")).orderBy("_g", "_p").collect()
+    starts: dict = {}
+    seen: dict = {}
+    wanted = F.lit(False)
+    end = F.sum("n").over(Window.partitionBy("_g", "_p").orderBy("_v"))
+    for r in totals:
+        start = starts[r["_g"], r["_p"]] = seen.get(r["_g"], 0)
+        seen[r["_g"]] = start + r["n"]
+        for k in ranks.get(r["_g"], ()):
+            if start <= k < start + r["n"]:
+                wanted = wanted | ((F.col("_g") == F.lit(r["_g"])) & (F.col("_p") == r["_p"])
+                                   & (F.col("end") > k - start) & (F.col("end") - F.col("n") <= k - start))
+    found = {}
+    for r in counts.withColumn("end", end).where(wanted).collect():
+        top = starts[r["_g"], r["_p"]] + r["end"]
+        found |= {(r["_g"], k): r["_v"] for k in ranks[r["_g"]] if top - r["n"] <= k < top}
+    counts.unpersist()
+    return found
+
+
+def grouped_exact_quantiles(df: DataFrame, group: str | Column, col: str, probs: list[float]) -> dict:
+    """Exact quantiles of ``col`` for each value of ``group`` (a few groups).
+
+    They are interpolated linearly at position p*(N-1) of the sorted values.
+    NULLs are skipped; repeated values count each time.  Returns
+    {group value: [quantiles]}; groups without values are absent.
     """
-    values = (df.select(F.col(col).cast("double").alias(col)).where(F.col(col).isNotNull())
-              .persist())
-    n = values.count()
-    if n == 0:
-        values.unpersist()
-        return [None for _ in probs]
-    positions = [p * (n - 1) for p in probs]
-    ranks = sorted({math.floor(x) for x in positions} | {math.ceil(x) for x in positions})
-    stats = _order_statistics(values, col, ranks, n, max_collect)
+    group = F.col(group) if isinstance(group, str) else group
+    values = df.select(group.alias("_g"), F.col(col).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull() & F.col("_g").isNotNull()).persist()
+    places = {r["_g"]: [p * (r["count"] - 1) for p in probs]
+              for r in values.groupBy("_g").count().collect()}
+    at = _at_ranks(values, {g: {f(x) for x in xs for f in (math.floor, math.ceil)}
+                            for g, xs in places.items()}) if places else {}
     values.unpersist()
-    out = []
-    for x in positions:
-        lo, hi = math.floor(x), math.ceil(x)
-        v_lo, v_hi = stats[lo], stats[hi]
-        out.append(v_lo if lo == hi else v_lo + (v_hi - v_lo) * (x - lo))
-    return out
+
+    def between(g, x: float) -> float:
+        low, high = at[g, math.floor(x)], at[g, math.ceil(x)]
+        return low if low == high else low + (high - low) * (x - math.floor(x))
+
+    return {g: [between(g, x) for x in xs] for g, xs in places.items()}
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """Exact quantiles of ``col`` over all rows; NULLs when there are no values."""
+    return grouped_exact_quantiles(df, F.lit(0), col, probs).get(0, [None for _ in probs])
 
 
 def unit_hash(*cols: Column) -> Column:
     """Deterministic number in [0, 1) from the given columns (xxHash64)."""
     return (F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
             / F.lit(float(1 << 53)))
-
-
-def grouped_exact_quantiles(df: DataFrame, group: str, col: str, probs: list[float],
-                            max_collect: int = 200_000) -> dict:
-    """Exact quantiles of ``col`` for each value of ``group`` (a few groups).
-
-    Groups small enough are collected together in one job; a larger group
-    goes through the band selection of :func:`exact_quantiles`.
-    Returns {group value: [quantiles]}; groups without values are absent.
-    """
-    vals = (df.select(F.col(group).alias("_g"), F.col(col).cast("double").alias("_v"))
-            .where(F.col("_v").isNotNull()).persist())
-    counts = {r["_g"]: r["count"] for r in vals.groupBy("_g").count().collect()}
-    small, budget = [], max_collect
-    for g, n in sorted(counts.items(), key=lambda kv: kv[1]):
-        if n <= budget:
-            small.append(g)
-            budget -= n
-    out = {}
-    if small:
-        rows = (vals.where(F.col("_g").isin(small)).groupBy("_g")
-                .agg(F.array_sort(F.collect_list("_v")).alias("vs")).collect())
-        for r in rows:
-            vs, n = r["vs"], len(r["vs"])
-            res = []
-            for p in probs:
-                x = p * (n - 1)
-                lo, hi = math.floor(x), math.ceil(x)
-                res.append(vs[lo] if lo == hi else vs[lo] + (vs[hi] - vs[lo]) * (x - lo))
-            out[r["_g"]] = res
-    for g in counts:
-        if g not in out:
-            out[g] = exact_quantiles(vals.where(F.col("_g") == F.lit(g)), "_v", probs, max_collect)
-    vals.unpersist()
-    return out
-
-
-def right_sized(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
-    """Persist ``df`` in about one partition per ``rows_per_partition`` rows.
-
-    Iterative fits (k-means restarts, forests, folds) pass over their input
-    many times; a small input spread thinly costs a task per partition on
-    every pass, while a large one keeps its parallelism.  The copy is
-    materialized here, before callers share it across threads.
-    """
-    cached = df.persist()
-    n = cached.count()
-    want = max(1, -(-n // rows_per_partition))
-    if want < cached.rdd.getNumPartitions():
-        sized = cached.coalesce(want).persist()
-        sized.count()
-        cached.unpersist()
-        return sized
-    return cached

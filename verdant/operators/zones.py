@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.config import DEFAULTS, HEALTH_WEIGHTS, MODEL_FEATURES, STRESS_CODES
-from verdant.operators.stats import right_sized, scalars
+from verdant.operators.stats import scalars
 
 # Stress label of each health rank (1 = lowest score); other ranks are HEALTHY.
 RANK_LABELS = {1: "STRESSED", 2: "MILD_STRESS"}
@@ -54,124 +58,28 @@ class Standardizer:
 
 
 class KMeansRestarts:
-    """k-means (Lloyd) with k-means++ seeding, many restarts run together.
-
-    All restarts advance in the same pass over the points: each partition
-    assigns its points to the nearest centre of every restart (NumPy on the
-    partition's Arrow batches) and emits only per-(restart, cluster) sums, so
-    an iteration is one job returning restarts x k rows per task, whatever
-    the number of points.  The restart with the lowest within-cluster
-    sum of squares wins (ties: the lower restart number).  Seeding draws the
-    first centre uniformly and each next one with probability proportional
-    to the squared distance to the centres drawn so far (exponential keys
-    hashed from the point id, the restart and the seed).
-    """
+    """k-means with several seeds; the clustering of lowest cost wins (ties: the lower seed)."""
 
     def __init__(self, k: int = DEFAULTS.n_clusters, restarts: int = DEFAULTS.kmeans_restarts,
                  seed: int = DEFAULTS.seed, max_iter: int = DEFAULTS.kmeans_max_iter,
-                 tol: float = 1e-4):
+                 tol: float = 1e-4, parallelism: int = 5):
         self.k, self.restarts, self.seed, self.max_iter, self.tol = k, restarts, seed, max_iter, tol
-        self.centers: np.ndarray | None = None        # k x d of the winning restart
+        self.parallelism = parallelism
+        self.centers: list[list[float]] = []
         self.cost: float | None = None
-        self.iterations = 0
-
-    def _seed_pass(self, data: DataFrame, centers: list, step: int) -> list:
-        """Pick centre ``step`` of every restart; ``centers[r]`` holds those so far."""
-        restarts, seed = self.restarts, self.seed
-        chosen = [np.asarray(c) for c in centers]
-
-        def pick(batches):
-            # Self-contained: runs in Python workers that only have NumPy, pandas, xxhash.
-            import xxhash
-
-            def unit(point_id, r):
-                h = xxhash.xxh64_intdigest(f"{point_id}|{r}|{step}|{seed}")
-                return ((h >> 11) + 0.5) / float(1 << 53)
-
-            best = {}
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = np.stack(pdf["_z"].to_numpy()).astype(np.float64)
-                ids = pdf["_id"].to_numpy()
-                for r in range(restarts):
-                    u = np.array([unit(i, r) for i in ids])
-                    if step == 0:
-                        key = u
-                    else:
-                        d2 = ((x[:, None, :] - chosen[r][None, :, :]) ** 2).sum(axis=2).min(axis=1)
-                        with np.errstate(divide="ignore"):
-                            key = np.where(d2 > 0, -np.log(u) / np.where(d2 > 0, d2, 1.0), np.inf)
-                    j = int(np.argmin(key))
-                    if r not in best or key[j] < best[r][0]:
-                        best[r] = (float(key[j]), x[j].tolist())
-            yield pd.DataFrame({"r": list(best), "key": [v[0] for v in best.values()],
-                                "c": [v[1] for v in best.values()]})
-
-        rows = data.mapInPandas(pick, "r int, key double, c array<double>").collect()
-        out = {}
-        for row in rows:
-            if row.r not in out or row.key < out[row.r][0]:
-                out[row.r] = (row.key, row.c)
-        return [out[r][1] for r in range(restarts)]
-
-    def _lloyd_pass(self, data: DataFrame, centers: np.ndarray):
-        """Counts, coordinate sums and costs of every (restart, cluster) for ``centers``."""
-        restarts, k, d = centers.shape
-
-        def step(batches):
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = np.stack(pdf["_z"].to_numpy()).astype(np.float64)
-                out = []
-                for r in range(restarts):
-                    d2 = ((x[:, None, :] - centers[r][None, :, :]) ** 2).sum(axis=2)
-                    lab = d2.argmin(axis=1)
-                    mind = d2[np.arange(len(x)), lab]
-                    for j in range(k):
-                        sel = lab == j
-                        out.append((r, j, int(sel.sum()), x[sel].sum(axis=0).tolist(),
-                                    float(mind[sel].sum())))
-                yield pd.DataFrame(out, columns=["r", "j", "n", "s", "cost"])
-
-        # Partial sums are restarts x k rows per partition: summed on the driver
-        # without a shuffle stage.
-        rows = data.mapInPandas(step, "r int, j int, n long, s array<double>, cost double").collect()
-        n = np.zeros((restarts, k))
-        sums = np.zeros_like(centers)
-        cost = np.zeros(restarts)
-        for row in rows:
-            n[row.r, row.j] += row.n
-            sums[row.r, row.j] += np.asarray(row.s)
-            cost[row.r] += row.cost
-        return n, sums, cost
-
-    def fit(self, points: DataFrame, col: str = "z", id_col: str = "site_key") -> "KMeansRestarts":
-        data = right_sized(points.select(F.col(id_col).cast("string").alias("_id"),
-                                         F.col(col).alias("_z")))
-        spread = data.select(F.posexplode("_z").alias("i", "v")).groupBy("i").agg(
-            F.var_pop("v").alias("var")).collect()
-        tol = self.tol * (float(np.mean([r["var"] for r in spread])) if spread else 0.0)
-        seeds: list = [[] for _ in range(self.restarts)]
-        for step in range(self.k):
-            picked = self._seed_pass(data, seeds, step)
-            seeds = [seeds[r] + [picked[r]] for r in range(self.restarts)]
-        centers = np.asarray(seeds, dtype=np.float64)          # restarts x k x d
-        done = np.zeros(self.restarts, dtype=bool)
-        for it in range(self.max_iter):
-            n, sums, _ = self._lloyd_pass(data, centers)
-            new = np.where(n[..., None] > 0, sums / np.maximum(n, 1)[..., None], centers)
-            shift = ((new - centers) ** 2).sum(axis=(1, 2))
-            new[done] = centers[done]
-            centers = new
-            done |= shift <= tol
-            self.iterations = it + 1
-            if done.all():
-                break
-        _, _, cost = self._lloyd_pass(data, centers)
-        best = int(np.argmin(cost))
-        self.centers, self.cost = centers[best], float(cost[best])
+
+    def fit(self, points: DataFrame, col: str = "z") -> "KMeansRestarts":
+        data = points.select(array_to_vector(col).alias("features")).persist()
+        data.count()  # fill the cache before several fits read it
+
+        def run(restart: int) -> tuple[float, int, list[list[float]]]:
+            model = KMeans(k=self.k, seed=self.seed + restart, maxIter=self.max_iter,
+                           tol=self.tol).fit(data)
+            return (model.summary.trainingCost, restart,
+                    [c.tolist() for c in model.clusterCenters()])
+
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            self.cost, _, self.centers = min(pool.map(run, range(self.restarts)))
         data.unpersist()
         return self
 

@@ -126,12 +126,10 @@ def recent_clear_pixels(px: DataFrame, as_of: str = AS_OF_DATE,
                         days: int = LOOKBACK_DAYS, mask: bool = True) -> DataFrame:
     """Pixels of the trailing window whose scene passes the cloud filter.
 
-    The date filter is applied before the scene aggregate so that both scans
-    prune on the pushed-down date range; the passing scenes are joined back
-    with a semi join on the scene id.
+    A scene passes by all of its rows, those outside the window included.
     """
     window = trailing_window(px, as_of, days)
-    clear = sp.cloud_filter(window, DEFAULTS.cloud_limit).select("scene_id")
+    clear = sp.cloud_filter(px, DEFAULTS.cloud_limit).select("scene_id")
     kept = sp.cloud_mask(window) if mask else window
     return kept.join(clear, "scene_id", "left_semi")
 
@@ -176,7 +174,8 @@ def sample_pixels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SAMPLE_PIXELS_SQL = f"""
-SELECT a.area_id, p.scene_id, min(p.date) AS date, CAST(count(*) AS BIGINT) AS n_pixels,
+SELECT a.area_id, p.scene_id,
+       (SELECT min(s.date) FROM scene_pixels s WHERE s.scene_id = p.scene_id) AS date, CAST(count(*) AS BIGINT) AS n_pixels,
        {", ".join(f"avg(CAST(p.{b} AS DOUBLE)) AS {b}" for b in BANDS)}
 FROM fetch_areas a JOIN scene_pixels p
   ON {_sql_haversine("a.center_lat", "a.center_lon", "p.lat", "p.lon")} <= {CENTRE_RADIUS_M}
@@ -192,8 +191,7 @@ def acquire(px: DataFrame, area_table: DataFrame, as_of: str = AS_OF_DATE,
             seed: int = DEFAULTS.seed) -> DataFrame:
     """Point export from a pixel table: recent clear scenes sampled at seeded points.
 
-    Date and cloud filters run before sampling (the date range reaches the
-    Parquet scan); points are drawn per area; each point takes the band means
+    Date and cloud filters run before sampling; points are drawn per area; each point takes the band means
     of the scene's pixels within ``radius_m`` and the indices of those means.
     """
     clear = recent_clear_pixels(px, as_of, days, mask=False)

@@ -65,7 +65,7 @@ def zone_sites(spark: SparkSession, folder: str, restarts: int = DEFAULTS.kmeans
     z = standardized(spark, folder, with_phenology).withColumn(
         "site_key", F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string")))
     require_sites(z)
-    model = zn.KMeansRestarts(restarts=restarts).fit(z, "z", "site_key")
+    model = zn.KMeansRestarts(restarts=restarts).fit(z, "z")
     return zn.health_labels(model.assign(z, "z")).drop("site_key")
 
 
@@ -125,8 +125,9 @@ def top_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_stress_model(path: str) -> PipelineModel:
     """Load a saved stress model; a missing path is an error."""
-    import os
-    if "://" not in path and not os.path.exists(path):
+    spark = SparkSession.active()
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at):
         raise FileNotFoundError(f"no stress model at {path}")
     return PipelineModel.load(path)
 

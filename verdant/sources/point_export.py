@@ -39,6 +39,7 @@ EXPORT_NAMES = {"system_index": "system:index", "geo": ".geo"}
 
 # Text of a NULL field in CSV exports.
 NULL_MARKER = "\\N"
+MARKER_TEXT = r"^\\+N$"
 
 # Columns without which the clean observation table cannot be built.
 REQUIRED_FOR_OBSERVATIONS = tuple(f.name for f in POINT_EXPORT_SCHEMA.fields)
@@ -67,10 +68,14 @@ def write_point_export_csv(df: DataFrame, path: str) -> None:
             c = c.cast("string")
         elif isinstance(f.dataType, T.TimestampNTZType):
             c = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        elif isinstance(f.dataType, T.StringType):
+            # A text that looks like the marker gets one more backslash.
+            c = F.when(c.rlike(MARKER_TEXT), F.concat(F.lit("\\"), c)).otherwise(c)
         cols.append(c.alias(EXPORT_NAMES.get(f.name, f.name)))
     (df.select(*cols).write.mode("overwrite")
        .option("header", True).option("escape", '"').option("quoteAll", False)
        .option("nullValue", NULL_MARKER).option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
@@ -84,7 +89,7 @@ def read_point_export_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.schema(csv_schema).option("header", True)
            .option("escape", '"').option("mode", "FAILFAST")
            .option("nullValue", NULL_MARKER)
-           .option("enforceSchema", False)
+           .option("enforceSchema", False).option("multiLine", True)
            .csv(path))
     cols = []
     for f in POINT_EXPORT_SCHEMA.fields:
@@ -93,5 +98,7 @@ def read_point_export_csv(spark: SparkSession, path: str) -> DataFrame:
             c = c.cast("double")
         elif isinstance(f.dataType, T.TimestampNTZType):
             c = F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        elif isinstance(f.dataType, T.StringType):
+            c = F.when(c.rlike(MARKER_TEXT), F.substring(c, 2, 1 << 30)).otherwise(c)
         cols.append(c.alias(f.name))
     return raw.select(*cols)

@@ -27,17 +27,18 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# Declared shape of a response body; other members are ignored.
+# Service parameter names and the column each becomes.
+PARAMETERS = {"T2M": "temperature", "RH2M": "humidity", "PRECTOTCORR": "precipitation"}
+# Declared shape of a response body; other members are ignored.  Values are read as
+# text, so that one that is no number spoils no other.
 BODY_SCHEMA = T.StructType([
     T.StructField("properties", T.StructType([
-        T.StructField("parameter", T.MapType(T.StringType(),
-                                             T.MapType(T.StringType(), T.DoubleType()))),
+        T.StructField("parameter", T.StructType([
+            T.StructField(p, T.MapType(T.StringType(), T.StringType())) for p in PARAMETERS])),
     ])),
-    T.StructField("header", T.StructType([T.StructField("fill_value", T.DoubleType())])),
+    T.StructField("header", T.StructType([T.StructField("fill_value", T.StringType())])),
 ])
 
-# Service parameter names and the column each becomes.
-PARAMETERS = {"T2M": "temperature", "RH2M": "humidity", "PRECTOTCORR": "precipitation"}
 DEFAULT_FILL_VALUE = -999.0
 
 
@@ -50,7 +51,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     ``reason`` is NULL for usable responses and names the defect otherwise.
     """
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    # As the only element of a list, a body with text behind its end does not parse.
+    bodies = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")),
+                         T.ArrayType(BODY_SCHEMA), {"mode": "PERMISSIVE"})
+    parsed = F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0)))
     params = parsed["properties"]["parameter"]
     reason = (F.when(F.col("status").isNull() | (F.col("status") != 200),
                      F.concat(F.lit("status "), F.coalesce(F.col("status").cast("string"),
@@ -59,7 +63,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
                .when(parsed.isNull() | params.isNull(), F.lit("unparsable body")))
     return responses.withColumns({
         "params": params,
-        "fill_value": F.coalesce(parsed["header"]["fill_value"], F.lit(DEFAULT_FILL_VALUE)),
+        "fill_value": F.coalesce(parsed["header"]["fill_value"].try_cast("double"),
+                                 F.lit(DEFAULT_FILL_VALUE)),
         "reason": reason,
     })
 
@@ -75,14 +80,14 @@ def daily_values(responses: DataFrame) -> DataFrame:
     usable = parse_responses(responses).where(F.col("reason").isNull())
     empty = F.array().cast("array<string>")
     keys = F.array_distinct(F.concat(*[
-        F.coalesce(F.map_keys(F.try_element_at(F.col("params"), F.lit(p))), empty)
+        F.coalesce(F.map_keys(F.col("params")[p]), empty)
         for p in PARAMETERS]))
     rows = usable.select("request_id", "area_id", "fetched_at", "params", "fill_value",
                          F.explode(keys).alias("day"))
     values = {}
     for p, name in PARAMETERS.items():
-        v = F.try_element_at(F.try_element_at(F.col("params"), F.lit(p)), F.col("day"))
-        values[name] = F.when(v != F.col("fill_value"), v)
+        v = F.try_element_at(F.col("params")[p], F.col("day")).try_cast("double")
+        values[name] = F.when((v != F.col("fill_value")) & (v != DEFAULT_FILL_VALUE), v)
     out = rows.select("request_id", "area_id", "fetched_at",
                       F.try_to_date(F.col("day"), "yyyyMMdd").alias("date"),
                       *[values[n].alias(n) for n in PARAMETERS.values()])
