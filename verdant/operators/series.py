@@ -152,6 +152,23 @@ def smoothed_series(usable: DataFrame, indices=INDICES, key: str = KEY) -> DataF
                          indices, key=key)
 
 
+def index_trends(smoothed: DataFrame) -> DataFrame:
+    """Slope per day and total change of every smoothed index, one row per site.
+
+    The slope is that of the least-squares line over the dates; the change is the last
+    value less the first.  Rows without a value are left out for that index, and with
+    fewer than two others both are NULL.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_obs")]
+    for v in INDICES:
+        value = F.col(f"{v}_smooth")
+        day = F.when(value.isNotNull(), F.col("elapsed_days"))
+        enough = F.count(value) >= 2
+        aggs += [F.when(enough, F.regr_slope(value, F.col("elapsed_days"))).alias(f"{v}_slope"),
+                 F.when(enough, F.max_by(value, day) - F.min_by(value, day)).alias(f"{v}_change")]
+    return smoothed.groupBy("site_key", "lat", "lon").agg(*aggs).drop("site_key")
+
+
 def build_series(usable: DataFrame, indices=INDICES) -> DataFrame:
     """One record per site: its dates in order and aligned value arrays.
 

@@ -128,68 +128,84 @@ def health_labels(points: DataFrame, cluster: str = "cluster", col: str = "z",
     return points.join(F.broadcast(table), cluster, "left")
 
 
-def silhouette(points: DataFrame, id_col: str, cluster: str = "cluster", col: str = "z",
-               block_size: int = 2048) -> DataFrame:
-    """Mean Euclidean silhouette over all points, exactly.
+def site_silhouettes(points: DataFrame, id_col: str, cluster: str = "cluster", col: str = "z",
+                     block_size: int = 2048) -> DataFrame:
+    """Euclidean silhouette ``s`` of every point, exactly, with ``pid`` and ``own`` cluster.
 
     For each point, the mean distance to the members of each cluster is
     needed, which takes every pair of points.  Points are cut into blocks of
     about ``block_size``; each task receives one block of points and one block
     of members (cogrouped on the block pair) and computes the block's
-    distances in NumPy, emitting only per-point, per-cluster sums.  Memory per
-    task is bounded by the block size; no pair becomes a row.  ``id_col``
+    distances in NumPy, emitting only per-point, per-cluster sums.  A task holds two
+    matrices of ``block_size`` squared numbers; no pair becomes a row.  ``id_col``
     must identify points uniquely (it decides which distance is a point's own).
+    A point alone in its cluster has 0; with a single cluster, so has every point.
     """
-    spark = points.sparkSession
     pts = points.select(F.col(id_col).cast("string").alias("pid"),
-                        F.col(cluster).cast("long").alias("cluster"),
-                        F.col(col).alias("v")).persist()
-    n = pts.count()
-    n_clusters = pts.select("cluster").distinct().count()
-    schema = "silhouette double, n_sites bigint, n_clusters bigint"
-    if n == 0 or n_clusters < 2 or n_clusters == n:
-        pts.unpersist()
-        return spark.createDataFrame([(None, n, n_clusters)], schema)
-    blocks = max(1, -(-n // block_size))
-    pts = pts.withColumn("blk", F.pmod(F.xxhash64("pid"), F.lit(blocks)))
-    queries = pts.withColumn("mblk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    members = (pts.withColumnRenamed("blk", "mblk")
-               .withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+                        F.col(cluster).cast("long").alias("cluster"), F.col(col).alias("v"))
+    pts = pts.persist()
+    blocks = max(1, -(-pts.count() // block_size))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    block = F.pmod(F.xxhash64("pid"), F.lit(blocks)).cast("int")
+    queries = pts.select("*", block.alias("blk"), every_block.alias("mblk"))
+    members = pts.select(*[F.col(c).alias(c) for c in pts.columns], block.alias("mblk"),
+                         every_block.alias("blk"))
 
     def block_sums(q: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
         if q.empty or m.empty:
             return pd.DataFrame({"pid": [], "cluster": [], "s": [], "c": []})
-        qv = np.stack(q["v"].to_numpy())
-        mv = np.stack(m["v"].to_numpy())
-        d = np.sqrt(np.maximum(((qv[:, None, :] - mv[None, :, :]) ** 2).sum(axis=2), 0.0))
+        squares = np.zeros((len(q), len(m)))
+        for a, b in zip(np.stack(q["v"].to_numpy()).T, np.stack(m["v"].to_numpy()).T):
+            difference = np.subtract.outer(a, b)
+            squares += np.square(difference, out=difference)
+        distance = np.sqrt(squares, out=squares)
         same = q["pid"].to_numpy()[:, None] == m["pid"].to_numpy()[None, :]
-        d[same] = 0.0
         labels = m["cluster"].to_numpy()
-        out = []
-        for c in np.unique(labels):
-            sel = labels == c
-            cnt = sel.sum() - same[:, sel].sum(axis=1)
-            out.append(pd.DataFrame({"pid": q["pid"].to_numpy(), "cluster": c,
-                                     "s": d[:, sel].sum(axis=1), "c": cnt}))
-        return pd.concat(out, ignore_index=True)
+        return pd.concat([pd.DataFrame({
+            "pid": q["pid"].to_numpy(), "cluster": c, "s": distance[:, labels == c].sum(axis=1),
+            "c": (labels == c).sum() - same[:, labels == c].sum(axis=1)})
+            for c in np.unique(labels)], ignore_index=True)
 
     sums = (queries.groupBy("blk", "mblk").cogroup(members.groupBy("blk", "mblk"))
             .applyInPandas(block_sums, "pid string, cluster long, s double, c long"))
+    mean = F.col("s") / F.col("c")
+    own = F.col("cluster") == F.col("own")
     per = (sums.groupBy("pid", "cluster").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
-           .join(pts.select("pid", F.col("cluster").alias("own")), "pid"))
-    own = per.where(F.col("cluster") == F.col("own")).select(
-        "pid", F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("a"),
-        (F.col("c") == 0).alias("alone"))
-    other = (per.where((F.col("cluster") != F.col("own")) & (F.col("c") > 0))
-             .groupBy("pid").agg(F.min(F.col("s") / F.col("c")).alias("b")))
-    s = (own.join(other, "pid", "left")
-         .select(F.when(F.col("alone") | F.col("b").isNull(), F.lit(0.0))
-                  .when(F.greatest("a", "b") == 0, F.lit(0.0))
-                  .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")).alias("s")))
-    result = s.agg(F.avg("s").alias("silhouette")).select(
-        "silhouette", F.lit(n).cast("long").alias("n_sites"),
-        F.lit(n_clusters).cast("long").alias("n_clusters"))
-    return result
+           .join(pts.select("pid", F.col("cluster").alias("own")), "pid").groupBy("pid", "own")
+           .agg(F.max(F.when(own & (F.col("c") > 0), mean)).alias("a"),
+                F.min(F.when(~own, mean)).alias("b")))
+    return per.select("pid", "own", F.coalesce(
+        F.try_divide(F.col("b") - F.col("a"), F.when(F.col("a").isNotNull() & F.col("b").isNotNull(),
+                                                     F.greatest("a", "b"))), F.lit(0.0)).alias("s"))
+
+
+def silhouette(points: DataFrame, id_col: str, cluster: str = "cluster", col: str = "z",
+               block_size: int = 2048) -> DataFrame:
+    """Mean silhouette over all points, with the numbers of points and clusters.
+
+    The mean is NULL with fewer than two clusters, or with every point alone in its own.
+    """
+    scores = site_silhouettes(points, id_col, cluster, col, block_size)
+    n, clusters = F.count(F.lit(1)), F.count_distinct("own")
+    return scores.agg(F.when((clusters > 1) & (clusters < n), F.avg("s")).alias("silhouette"),
+                      n.alias("n_sites"), clusters.alias("n_clusters"))
+
+
+def zone_quality(points: DataFrame, id_col: str, cluster: str = "cluster", col: str = "z",
+                 label: str = "stress_label", acceptable: float = 0.3) -> DataFrame:
+    """Size and mean silhouette of every zone, and whether the overall mean is acceptable."""
+    names = points.select(F.col(cluster).cast("long").alias("own"), label).distinct()
+    zones = site_silhouettes(points, id_col, cluster, col).groupBy("own").agg(
+        F.count(F.lit(1)).alias("n_sites"), F.sum("s").alias("total"))
+    overall = Window.partitionBy()          # over one row per zone
+    sites = F.sum("n_sites").over(overall)
+    clusters = F.count(F.lit(1)).over(overall)
+    defined = (clusters > 1) & (clusters < sites)
+    return (zones.select("own", "n_sites", F.when(defined, F.col("total") / F.col("n_sites")).alias("mean_s"),
+                         F.when(defined, F.sum("total").over(overall) / sites).alias("silhouette"))
+            .join(F.broadcast(names), "own")
+            .select(label, "n_sites", "mean_s", "silhouette",
+                    (F.col("silhouette") > acceptable).alias("acceptable")))
 
 
 def encode_labels(df: DataFrame, col: str = "stress_label"):

@@ -14,6 +14,26 @@ from verdant.plans.weather import WINDOW_FEATURES, WINDOW_LENGTH, joined_observa
 BOTTLENECK = 6
 
 
+def forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows by split, with the forecast of a model fitted on those to train on."""
+    windows = fc.split_windows(forecast_window_table(spark, folder), "target_date").persist()
+    if windows.isEmpty():
+        return windows.withColumns({"prediction": F.lit(0.0), "error": F.lit(0.0)})
+    model = fc.fit_forecaster(windows.where(F.col("split") == "train"))
+    return fc.forecast(model, windows)
+
+
+def forecaster_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecaster's mean squared error in every split, beside that of repeating the last value."""
+    repeated = F.col("y") - F.element_at("x", -1)
+    found = forecasts(spark, folder).groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("error") * F.col("error")).alias("mse"),
+        F.avg(repeated * repeated).alias("baseline_mse"))
+    splits = spark.createDataFrame([("train",), ("val",), ("test",)], "split string")
+    return splits.join(found, "split", "left").select(
+        "split", F.coalesce("n", F.lit(0)).cast("long").alias("n_windows"), "mse", "baseline_mse")
+
+
 def forecast_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a one-step NDVI forecaster on early windows; flag two-sigma errors later.
 
@@ -23,11 +43,9 @@ def forecast_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     flagged when their error exceeds the test errors' mean plus two
     deviations.
     """
-    windows = fc.split_windows(forecast_window_table(spark, folder), "target_date").persist()
-    model = fc.fit_forecaster(windows.where(F.col("split") == "train"))
-    val_rmse = fc.rmse(fc.forecast(model, windows.where(F.col("split") == "val")))
-    test = fc.forecast(model, windows.where(F.col("split") == "test"))
-    flagged = an.sigma_flags(test)
+    scored = forecasts(spark, folder)
+    val_rmse = fc.rmse(scored.where(F.col("split") == "val"))
+    flagged = an.sigma_flags(scored.where(F.col("split") == "test"))
     return flagged.select("lat", "lon", "target_date", "y", "prediction", "error", "threshold",
                           "anomaly", F.lit(val_rmse).cast("double").alias("val_rmse"))
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdant.operators.observations import merge_observations, min_observations
+from verdant.config import DEFAULTS
+from verdant.operators.observations import (merge_observations, min_observations,
+                                            trailing_window)
 from verdant.sources.point_export import read_point_export
 from verdant.sources.tables import table_path
 
@@ -19,6 +21,13 @@ def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
     return merge_observations(point_exports(spark, folder))
 
 
-def usable_observations(spark: SparkSession, folder: str, keep_key: bool = True) -> DataFrame:
-    """Clean rows of sites with at least the minimum number of dates."""
-    return min_observations(clean_observations(spark, folder), keep_key=keep_key)
+def usable_observations(spark: SparkSession, folder: str, keep_key: bool = True,
+                        as_of: str | None = None, days: int = DEFAULTS.lookback_days) -> DataFrame:
+    """Clean rows of sites with at least the minimum number of dates.
+
+    With ``as_of``, only the ``days`` before it are read and counted.
+    """
+    exports = point_exports(spark, folder)
+    if as_of is not None:
+        exports = trailing_window(exports, as_of, days)
+    return min_observations(merge_observations(exports), keep_key=keep_key)

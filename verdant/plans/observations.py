@@ -11,7 +11,9 @@ from verdant.operators import observations as ops
 from verdant.plans.inputs import clean_observations, point_exports, usable_observations
 from verdant.plans.sql_fragments import CLEAN_OBSERVATIONS_CTE, USABLE_CTE
 from verdant.session import work_dir
-from verdant.sources.point_export import read_point_export_csv, write_point_export_csv
+from verdant.sources.point_export import (read_original_export, read_point_export_csv,
+                                          write_point_export_csv)
+from verdant.sources.tables import read_written, write_partitions
 
 # Parameters of the published runs.
 AS_OF_DATE = "2025-10-01"
@@ -20,9 +22,16 @@ LOOKBACK_DAYS = 100
 PASS_THROUGH = ("system_index", "date", "lat", "lon", "fetched_at")
 
 
-def ingest_point_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean observation table: one row per (lat, lon, date) from raw deliveries."""
-    return clean_observations(spark, folder)
+def ingest_point_export(spark: SparkSession, folder: str,
+                        out_path: str | None = None) -> DataFrame:
+    """Write the clean observation table: one row per (lat, lon, date) from raw deliveries.
+
+    Returns the table at ``out_path`` (by default a new one) as it is after the write.
+    """
+    out_path = out_path or work_dir(spark, "observations")
+    obs = clean_observations(spark, folder)
+    write_observations(obs, out_path)
+    return read_written(obs, out_path)
 
 
 INGEST_POINT_EXPORT_SQL = f"WITH {CLEAN_OBSERVATIONS_CTE}\nSELECT * FROM clean"
@@ -35,9 +44,13 @@ def write_observations(obs: DataFrame, path: str) -> None:
     ``obs`` and leaves every other date of an existing table intact, so a
     rerun over a trailing window is idempotent.
     """
-    (obs.repartition("date").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date").parquet(path))
+    write_partitions(obs, path, ["date"])
+
+
+def import_original_export(spark: SparkSession, path: str) -> DataFrame:
+    """Clean observations from CSV files as the satellite service exports them."""
+    exports = read_original_export(spark, path)
+    return ops.merge_observations(exports).drop("area_id")
 
 
 def mask_out_of_range(spark: SparkSession, folder: str) -> DataFrame:

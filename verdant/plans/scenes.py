@@ -9,8 +9,9 @@ from verdant.config import BANDS, DEFAULTS
 from verdant.functions import indices as ix
 from verdant.operators import spatial as sp
 from verdant.operators.observations import trailing_window
+from verdant.session import work_dir
 from verdant.sources.scenes import REQUIRED_PIXEL_COLUMNS, read_areas, read_scene_pixels
-from verdant.sources.tables import table_path
+from verdant.sources.tables import read_written, table_path
 
 # Parameters of the published runs.
 AS_OF_DATE = "2025-10-01"
@@ -200,6 +201,13 @@ def acquire(px: DataFrame, area_table: DataFrame, as_of: str = AS_OF_DATE,
     return sp.export_rows(samples).select(*EXPORT_COLUMNS)
 
 
-def acquire_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Pixel table to point export for the trailing window before the as-of date."""
-    return acquire(pixels(spark, folder), areas(spark, folder))
+def acquire_observations(spark: SparkSession, folder: str, as_of: str = AS_OF_DATE,
+                         out_path: str | None = None) -> DataFrame:
+    """Write a point export from the pixel table for the window before ``as_of``.
+
+    Returns the rows at ``out_path`` (by default a new table).
+    """
+    out_path = out_path or work_dir(spark, "acquired-export")
+    export = acquire(pixels(spark, folder), areas(spark, folder), as_of)
+    export.write.mode("overwrite").parquet(out_path)
+    return read_written(export, out_path)

@@ -12,13 +12,18 @@ from verdant.operators.features import (FEATURE_COLUMNS, PHENOLOGY_COLUMNS,
 from verdant.plans.inputs import usable_observations
 from verdant.plans.sql_fragments import (FEATURE_NAMES, SITE_TABLE_CTE, SMOOTHED_CTE,
                                          USABLE_CTE)
+from verdant.session import work_dir
+from verdant.sources.tables import read_written
 
 FIRST_SITES = 6
 
 
-def smoothed_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable clean rows with positions, filled and smoothed index values."""
-    return ser.smoothed_series(usable_observations(spark, folder))
+def smoothed_observations(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Usable clean rows with positions, filled and smoothed index values.
+
+    With ``as_of``, the series are those of the look-back window before it alone.
+    """
+    return ser.smoothed_series(usable_observations(spark, folder, as_of=as_of))
 
 
 def elapsed_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +73,10 @@ SELECT lat, lon, CAST(count(*) AS BIGINT) AS n_obs,
 FROM usable GROUP BY lat, lon"""
 
 
-def site_table(spark: SparkSession, folder: str, with_phenology: bool = True) -> DataFrame:
-    """Features (and season dates) of every usable site."""
-    return features_from_smoothed(smoothed_observations(spark, folder),
+def site_table(spark: SparkSession, folder: str, with_phenology: bool = True,
+               as_of: str | None = None) -> DataFrame:
+    """Features (and season dates) of every usable site; see :func:`smoothed_observations`."""
+    return features_from_smoothed(smoothed_observations(spark, folder, as_of),
                                   with_phenology=with_phenology)
 
 
@@ -88,10 +94,16 @@ SITE_FEATURES_SQL = (f"WITH {SITE_TABLE_CTE}\nSELECT lat, lon, "
                      + ", ".join(FEATURE_NAMES) + " FROM site_table")
 
 
-def site_season_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Features plus green-up, peak and senescence dates of every usable site."""
-    table = site_table(spark, folder, with_phenology=True).persist()
-    return require_sites(table).select(*FEATURE_COLUMNS, *PHENOLOGY_COLUMNS)
+def site_season_summary(spark: SparkSession, folder: str,
+                        out_path: str | None = None) -> DataFrame:
+    """Write features plus green-up, peak and senescence dates of every usable site.
+
+    Returns the rows at ``out_path`` (by default a new table).
+    """
+    out_path = out_path or work_dir(spark, "site-seasons")
+    table = site_table(spark, folder).select(*FEATURE_COLUMNS, *PHENOLOGY_COLUMNS)
+    table.write.mode("overwrite").parquet(out_path)
+    return require_sites(read_written(table, out_path))
 
 
 SITE_SEASON_SUMMARY_SQL = (f"WITH {SITE_TABLE_CTE}\nSELECT lat, lon, "
@@ -100,6 +112,30 @@ SITE_SEASON_SUMMARY_SQL = (f"WITH {SITE_TABLE_CTE}\nSELECT lat, lon, "
                              " season_length FROM site_table")
 
 
+TREND_AS_OF = "2025-10-01"
+
+
+def progressive_stress(spark: SparkSession, folder: str, as_of: str = TREND_AS_OF) -> DataFrame:
+    """How every site's indices change over the look-back window before ``as_of``.
+
+    A negative ``ndvi_slope`` means growing stress.
+    """
+    return ser.index_trends(smoothed_observations(spark, folder, as_of))
+
+
+# The smoothed series of the 100 days before the date.
+RECENT_SMOOTHED_CTE = SMOOTHED_CTE.replace(
+    "FROM masked GROUP BY lat, lon, date",
+    f"FROM masked WHERE date >= DATE '{TREND_AS_OF}' - INTERVAL 100 DAY "
+    f"AND date < DATE '{TREND_AS_OF}' GROUP BY lat, lon, date")
+PROGRESSIVE_STRESS_SQL = f"""WITH {RECENT_SMOOTHED_CTE}
+SELECT lat, lon, CAST(count(*) AS BIGINT) AS n_obs, """ + ", ".join(
+    f"CASE WHEN count({v}_smooth) > 1 THEN regr_slope({v}_smooth, t) END AS {v}_slope, "
+    f"CASE WHEN count({v}_smooth) > 1 THEN last({v}_smooth ORDER BY t) FILTER ({v}_smooth IS NOT NULL) "
+    f"- first({v}_smooth ORDER BY t) FILTER ({v}_smooth IS NOT NULL) END AS {v}_change"
+    for v in INDICES) + " FROM smoothed GROUP BY lat, lon"
+
+
 def first_sites(spark: SparkSession, folder: str, n_sites: int = FIRST_SITES) -> DataFrame:
     """Raw and smoothed NDVI of the first usable sites in (lat, lon) order.
 

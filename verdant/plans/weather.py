@@ -9,7 +9,8 @@ from verdant.operators.sequences import MinMaxScaling, multivariate_windows
 from verdant.operators.weather import WEATHER_COLUMNS, attach_weather, daily_weather
 from verdant.plans.inputs import clean_observations
 from verdant.plans.sql_fragments import CLEAN_OBSERVATIONS_CTE
-from verdant.sources.tables import table_path
+from verdant.session import work_dir
+from verdant.sources.tables import read_written, table_path, write_partitions
 from verdant.sources.weather import quarantined_responses, read_weather_responses
 
 WINDOW_FEATURES = ["ndvi", "temperature", "humidity"]
@@ -24,9 +25,15 @@ def weather_daily_table(spark: SparkSession, folder: str) -> DataFrame:
     return daily_weather(responses(spark, folder))
 
 
-def weather_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily temperature, humidity and precipitation per area from usable responses."""
-    return weather_daily_table(spark, folder)
+def weather_daily(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write daily temperature, humidity and precipitation per area from usable responses.
+
+    Returns the table at ``out_path`` (by default a new one) as it is after the write.
+    """
+    out_path = out_path or work_dir(spark, "weather-daily")
+    daily = weather_daily_table(spark, folder)
+    write_weather_daily(daily, out_path)
+    return read_written(daily, out_path)
 
 
 def weather_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,8 +42,8 @@ def weather_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_weather_daily(daily: DataFrame, path: str) -> None:
-    """Write the daily weather table, one folder per area."""
-    daily.write.mode("overwrite").partitionBy("area_id").parquet(path)
+    """Write the daily weather table, one folder per area; other areas stay as they are."""
+    write_partitions(daily, path, ["area_id"])
 
 
 _PARAM_KEYS = {"T2M": "temperature", "RH2M": "humidity", "PRECTOTCORR": "precipitation"}

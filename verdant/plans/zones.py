@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 from verdant.config import DEFAULTS, MODEL_FEATURES
 from verdant.operators import classify as clf
 from verdant.operators import zones as zn
-from verdant.operators.features import FEATURE_COLUMNS, PHENOLOGY_COLUMNS, require_sites
+from verdant.operators.features import (FEATURE_COLUMNS, PHENOLOGY_COLUMNS, require_sites,
+                                        site_features)
+from verdant.operators.observations import merge_observations, min_observations, site_key
+from verdant.plans.scenes import acquire_observations
 from verdant.plans.series import site_table
 from verdant.plans.sql_fragments import SITE_TABLE_CTE
 from verdant.session import work_dir
+from verdant.sources.tables import read_written
 
 N_FEATURES = len(MODEL_FEATURES)
 
 
-def matrix(spark: SparkSession, folder: str, with_phenology: bool = False) -> DataFrame:
-    return zn.feature_matrix(site_table(spark, folder, with_phenology=with_phenology))
-
-
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The seventeen model features of every usable site, NULL as 0."""
-    return matrix(spark, folder).select("lat", "lon", "features")
+    sites = site_table(spark, folder, with_phenology=False)
+    return zn.feature_matrix(sites).select("lat", "lon", "features")
 
 
 FEATURE_MATRIX_CTE = SITE_TABLE_CTE + """,
@@ -36,14 +37,15 @@ fm AS (
 FEATURE_MATRIX_SQL = f"WITH {FEATURE_MATRIX_CTE}\nSELECT * FROM fm"
 
 
-def standardized(spark: SparkSession, folder: str, with_phenology: bool = False) -> DataFrame:
-    m = matrix(spark, folder, with_phenology).persist()
+def standardized(sites: DataFrame) -> DataFrame:
+    """``sites`` (a site table) with the z-scores of their model features."""
+    m = zn.feature_matrix(sites).persist()
     return zn.Standardizer(N_FEATURES).fit(m).transform(m)
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Population z-scores of every site's model features; constant features give 0."""
-    return standardized(spark, folder).select("lat", "lon", "z")
+    return standardized(site_table(spark, folder, with_phenology=False)).select("lat", "lon", "z")
 
 
 STANDARDIZE_CTE = FEATURE_MATRIX_CTE + """,
@@ -59,20 +61,26 @@ zs AS (
 STANDARDIZE_SQL = f"WITH {STANDARDIZE_CTE}\nSELECT * FROM zs"
 
 
-def zone_sites(spark: SparkSession, folder: str, restarts: int = DEFAULTS.kmeans_restarts,
-               with_phenology: bool = True) -> DataFrame:
-    """Usable sites with features, z-scores, k-means zone and health label."""
-    z = standardized(spark, folder, with_phenology).withColumn(
-        "site_key", F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string")))
-    require_sites(z)
+def zone_sites(sites: DataFrame, restarts: int = DEFAULTS.kmeans_restarts) -> DataFrame:
+    """``sites`` (a site table) with z-scores, k-means zone and health label."""
+    z = require_sites(standardized(sites))
     model = zn.KMeansRestarts(restarts=restarts).fit(z, "z")
-    return zn.health_labels(model.assign(z, "z")).drop("site_key")
+    return zn.health_labels(model.assign(z, "z"))
 
 
 def kmeans_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Three k-means zones of standardized site features, best of twenty restarts."""
-    return zone_sites(spark, folder).select("lat", "lon", "cluster", "health_score",
-                                            "stress_label", "stress_label_code")
+    return zone_sites(site_table(spark, folder)).select(
+        "lat", "lon", "cluster", "health_score", "stress_label", "stress_label_code")
+
+
+def _quality(zoned: DataFrame) -> DataFrame:
+    return zn.zone_quality(zoned.withColumn("site_key", site_key()), "site_key")
+
+
+def zone_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and mean silhouette of the zones of :func:`kmeans_zones`."""
+    return _quality(zone_sites(site_table(spark, folder)).persist())
 
 
 LABELLED_COLUMNS = (*FEATURE_COLUMNS, "cluster", "stress_label", *PHENOLOGY_COLUMNS)
@@ -86,12 +94,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 def label_sites(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Label usable sites by health zone, export them, train and save the stress forest.
 
-    Writes ``labelled_sites`` (CSV) and ``stress_model`` under ``out_dir``
-    (a fresh folder under the checkpoint directory by default) and returns
-    the labelled site table.
+    Writes ``labelled_sites`` and ``zone_quality`` (CSV) and ``stress_model`` under
+    ``out_dir`` (a fresh folder under the checkpoint directory by default) and
+    returns the labelled site table.
     """
     out_dir = out_dir or work_dir(spark, "label-sites")
-    labelled = zone_sites(spark, folder).select(*LABELLED_COLUMNS).persist()
+    zoned = zone_sites(site_table(spark, folder)).persist()
+    write_csv(_quality(zoned), f"{out_dir}/zone_quality")
+    labelled = zoned.select(*LABELLED_COLUMNS)
     write_csv(labelled, f"{out_dir}/labelled_sites")
     model = clf.fit_stress_forest(labelled)
     model.write().overwrite().save(f"{out_dir}/stress_model")
@@ -99,7 +109,7 @@ def label_sites(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 
 
 def training_sites(spark: SparkSession, folder: str) -> DataFrame:
-    return zone_sites(spark, folder).select(*LABELLED_COLUMNS).persist()
+    return zone_sites(site_table(spark, folder)).select(*LABELLED_COLUMNS).persist()
 
 
 def train_stress_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,12 +174,13 @@ def score_sites(model: PipelineModel, features: DataFrame) -> DataFrame:
     return clf.decode_probabilities(clf.predict(model, features))
 
 
-def _model_for(spark: SparkSession, folder: str, model_path: str | None) -> PipelineModel:
-    if model_path:
-        return load_stress_model(model_path)
-    out = work_dir(spark, "stress-model")
-    clf.fit_stress_forest(training_sites(spark, folder)).write().overwrite().save(out)
-    return load_stress_model(out)
+def model_from(sites: DataFrame, model_path: str | None = None) -> PipelineModel:
+    """The stress model at ``model_path``, or one trained on the zones of ``sites`` and saved."""
+    if model_path is None:
+        model_path = work_dir(sites.sparkSession, "stress-model")
+        labelled = zone_sites(sites).drop("features", "z")
+        clf.fit_stress_forest(labelled).write().overwrite().save(model_path)
+    return load_stress_model(model_path)
 
 
 def predict_sites(spark: SparkSession, folder: str, model_path: str | None = None,
@@ -179,9 +190,8 @@ def predict_sites(spark: SparkSession, folder: str, model_path: str | None = Non
     Without ``model_path`` a model is first trained on the folder's own zone
     labels and saved, then loaded back for scoring.
     """
-    model = _model_for(spark, folder, model_path)
     feats = require_sites(site_table(spark, folder, with_phenology=False).persist())
-    scored = score_sites(model, feats).select(*COMPACT_COLUMNS).persist()
+    scored = score_sites(model_from(feats, model_path), feats).select(*COMPACT_COLUMNS).persist()
     write_csv(scored, out_path or work_dir(spark, "predictions"))
     return scored
 
@@ -190,10 +200,34 @@ def predict_and_review(spark: SparkSession, folder: str, model_path: str | None
                        out_dir: str | None = None,
                        threshold: float = DEFAULTS.review_threshold) -> DataFrame:
     """Score exports, add season dates, write the full table and the review queue."""
-    model = _model_for(spark, folder, model_path)
     out_dir = out_dir or work_dir(spark, "predict-review")
     feats = require_sites(site_table(spark, folder, with_phenology=True).persist())
-    full = score_sites(model, feats).select(*FULL_COLUMNS).persist()
+    full = score_sites(model_from(feats, model_path), feats).select(*FULL_COLUMNS).persist()
     write_csv(full, f"{out_dir}/predictions")
     write_csv(full.where(F.col("confidence") < F.lit(threshold)), f"{out_dir}/review")
     return full
+
+
+PIXELS_AS_OF = "2024-04-01"
+PREDICTION_SCHEMA = ", ".join(f"{c} {'string' if c == 'stress_label' else 'double'}"
+                              for c in COMPACT_COLUMNS)
+
+
+def predict_from_pixels(spark: SparkSession, folder: str, as_of: str = PIXELS_AS_OF,
+                        model_path: str | None = None, out_path: str | None = None) -> DataFrame:
+    """Sample recent clear scenes, score each sampled point as a site, write the compact table.
+
+    Without ``model_path`` the model is trained on the stored exports of the same
+    look-back window, because features that count rows grow with a series.
+    """
+    out_path = out_path or work_dir(spark, "pixel-predictions")
+    export = acquire_observations(spark, folder, as_of)
+    usable = min_observations(merge_observations(export), keep_key=True)
+    feats = site_features(usable).persist()
+    if feats.isEmpty():
+        scored = spark.createDataFrame([], PREDICTION_SCHEMA)
+    else:
+        model = model_from(site_table(spark, folder, as_of=as_of), model_path)
+        scored = score_sites(model, feats).select(*COMPACT_COLUMNS)
+    scored.write.mode("overwrite").parquet(out_path)
+    return read_written(scored, out_path)

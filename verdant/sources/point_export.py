@@ -8,11 +8,14 @@ engine they are ``system_index`` and ``geo``.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdant.sources.tables import read_declared
+from verdant.sources.tables import SchemaMismatch, read_declared
 
 POINT_EXPORT_SCHEMA = T.StructType([
     T.StructField("system_index", T.StringType()),
@@ -37,6 +40,9 @@ POINT_EXPORT_SCHEMA = T.StructType([
 # Column names used by the export files themselves.
 EXPORT_NAMES = {"system_index": "system:index", "geo": ".geo"}
 
+# Columns that a file from the satellite service must have; its other columns may be absent.
+REQUIRED_IN_EXPORT_FILES = ("lat", "lon", "date", "ndvi", "ndwi", "evi", "savi")
+
 # Text of a NULL field in CSV exports.
 NULL_MARKER = "\\N"
 MARKER_TEXT = r"^\\+N$"
@@ -102,3 +108,49 @@ def read_point_export_csv(spark: SparkSession, path: str) -> DataFrame:
             c = F.when(c.rlike(MARKER_TEXT), F.substring(c, 2, 1 << 30)).otherwise(c)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at ``path`` by their first line; only names and headers reach the driver."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"),
+        "value")
+    found: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "line").alias("header")).collect():
+        found.setdefault(row["header"], []).append(row["file"])
+    return found
+
+
+def read_original_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files as the satellite service writes them, as a point export.
+
+    Columns are found by the names in each file's header, in any order and case;
+    further columns are ignored.  A file without a band, the scene index or the
+    geometry gives NULL for it.  If required columns are missing, one error names
+    them all.  An empty field is NULL.  ``area_id`` and ``fetched_at`` are not part
+    of such files; ``area_id`` is NULL here and ``fetched_at`` absent.
+    """
+    fields = [f for f in POINT_EXPORT_SCHEMA.fields if f.name not in ("area_id", "fetched_at")]
+    files_of = _files_by_header(spark, path)
+    headers = {header: [c.strip("\ufeff ").lower() for c in next(csv.reader([header]))]
+               for header in files_of}
+    missing = sorted({c for names in headers.values() for c in REQUIRED_IN_EXPORT_FILES
+                      if c not in names}, key=REQUIRED_IN_EXPORT_FILES.index)
+    if missing or not headers:
+        raise SchemaMismatch("original export: missing columns: "
+                             + ", ".join(missing or REQUIRED_IN_EXPORT_FILES))
+    parts = []
+    for header, files in files_of.items():
+        names = headers[header]
+        raw = (spark.read.schema(", ".join(f"c{i} string" for i in range(len(names))))
+               .option("header", True).option("escape", '"').option("multiLine", True)
+               .option("mode", "FAILFAST").csv(files))
+        columns = []
+        for f in fields:
+            name = EXPORT_NAMES.get(f.name, f.name)
+            value = F.col(f"c{names.index(name)}") if name in names else F.lit(None)
+            # Bands can be written as whole numbers or as doubles.
+            kind = "double" if isinstance(f.dataType, T.IntegerType) else f.dataType
+            columns.append(value.cast(kind).alias(f.name))
+        parts.append(raw.select(*columns, F.lit(None).cast("string").alias("area_id")))
+    return reduce(DataFrame.unionByName, parts)

@@ -54,6 +54,21 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType,
     return spark.read.schema(declared).parquet(path)
 
 
+def write_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Write ``df`` partitioned by ``columns``, replacing only the partitions it has.
+
+    The rows of a partition come together before they are written; adaptive
+    execution splits one that is too large for a task and joins small ones.
+    """
+    (df.hint("rebalance", *columns).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+
+
+def read_written(like: DataFrame, path: str) -> DataFrame:
+    """Read a table that was written from ``like``, with its columns in their order."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def require_columns(df: DataFrame, columns: tuple[str, ...] | list[str],
                     what: str = "input") -> None:
     """Fail with one error naming every column of ``columns`` that ``df`` lacks."""
