@@ -26,6 +26,7 @@ CASES = [
     ("series", "site_features", "SITE_FEATURES_SQL"),
     ("series", "site_season_summary", "SITE_SEASON_SUMMARY_SQL"),
     ("series", "first_sites", "FIRST_SITES_SQL"),
+    ("series", "progressive_stress", "PROGRESSIVE_STRESS_SQL"),
     ("scenes", "read_scene_pixels_job", "READ_SCENE_PIXELS_SQL"),
     ("scenes", "spectral_indices", "SPECTRAL_INDICES_SQL"),
     ("scenes", "ndre", "NDRE_SQL"),
