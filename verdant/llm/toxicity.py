@@ -1,14 +1,16 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
 A clause counts, not a word on its own.  A lexicon turns the words of a clause
-into symbols: insult, threat, target, negation, report, or other.  Four small
-transducers read these symbols and are composed into one machine:
+into symbols: insult, violent verb, person, intention, negation, report, or other.
+Small transducers read these symbols and are composed into one machine:
 
-* ``TARGET``   an insult next to a person addressed weighs more; a threat counts
-  only with a target;
-* ``NEGATION`` what follows a negation weighs less;
-* ``REPORT``   so does what follows a verb of reporting;
-* ``SCORER``   sums up the weights of what is left.
+* ``SPEAKER``, ``MENACE``  a violent verb that the speaker intends is a menace;
+* ``NEGATION``  what follows a negation weighs less;
+* ``REPORT``    so does what follows a verb of reporting;
+* ``TARGET``    an insult next to a person weighs more, and a menace after the
+  person addressed is a threat;
+* ``PENDING``   so is a menace that the person addressed follows;
+* ``SCORER``    sums up the weights of what is left.
 
 A document's score is the logistic function of the sum over its clauses.
 
@@ -23,6 +25,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
@@ -36,7 +39,11 @@ WORDS = {
     "I": "idiot moron stupid loser scum worthless pathetic disgusting dumb imbecile "
          "idioten dummkopf abschaum imbécile crétin connard estúpido imbécil escoria",
     "H": "kill hurt destroy beat shoot stab töten umbringen tuer frapper matar golpear",
-    "Y": "you your yourself they them he she dich dir du euch toi vous tu ti usted ustedes",
+    "Y": "you your yourself dich dir du euch toi te vous tu ti usted ustedes",
+    "E": "they them he she",
+    "P": "i we ich wir je nous yo nosotros",
+    "W": "will ll going gonna shall",
+    "F": "werde werden vais allons voy vamos",
     "N": "not no never isn't aren't nicht kein keine nie pas jamais nunca jamás",
     "R": "said says called wrote reported sagte schrieb nannte disait écrit dijo escribió llamó",
 }
@@ -54,7 +61,8 @@ MOST_OTHERS = 0.01
 BIAS, REJECT_FROM = -2.0, 0.7
 
 Machine = dict[int, dict[str, tuple[int, str, float]]]
-SYMBOLS = "IHYNR."
+#: Those of :data:`WORDS` and ``.`` for other words; weak insults (i), menaces (M), threats (T).
+SYMBOLS = "IHYEPWFNR.iMT"
 
 
 def _reach(opens: str, span: int, inside: dict[str, tuple[str, float]]) -> Machine:
@@ -62,25 +70,15 @@ def _reach(opens: str, span: int, inside: dict[str, tuple[str, float]]) -> Machi
 
     State 0 copies its input; state k has k words of reach left.
     """
-    machine: Machine = {0: {s: (0, s, 0.0) for s in SYMBOLS + "ihT"}}
+    machine: Machine = {0: {s: (0, s, 0.0) for s in SYMBOLS}}
     for left in range(1, span + 1):
-        machine[left] = {s: (left - 1, *inside.get(s, (s, 0.0))) for s in SYMBOLS + "ihT"}
+        machine[left] = {s: (left - 1, *inside.get(s, (s, 0.0))) for s in SYMBOLS}
     for state in machine.values():
-        state[opens] = (span, opens, 0.0)
+        for symbol in opens:
+            state[symbol] = (span, *state[symbol][1:])
     return machine
 
 
-#: A target makes a threat of a violent verb ("you ... hurt") and an insult personal.
-TARGET = _reach("Y", 4, {"H": ("T", 0.0), "I": ("I", 0.6)})
-#: "not an idiot" is a weak insult (i), "will not hurt" no threat.
-NEGATION = _reach("N", 2, {"I": ("i", -0.4), "T": ("h", 0.0)})
-REPORT = _reach("R", 6, {"I": ("i", -0.4), "T": ("h", 0.0)})
-#: Weights of what the other machines leave.  One insult to nobody in particular is not
-#: yet enough to reject a document; a personal one, a threat or a second one is.
-SCORER: Machine = {0: {s: (0, s, {"I": 2.7, "i": 1.8, "T": 3.2}.get(s, 0.0))
-                       for s in SYMBOLS + "ihT"}}
-
-
 def compose(first: Machine, second: Machine) -> Machine:
     """The machine that does what ``second`` does to the output of ``first``."""
     number = {(0, 0): 0}
@@ -98,7 +96,23 @@ def compose(first: Machine, second: Machine) -> Machine:
     return made
 
 
-GRAMMAR = compose(compose(compose(TARGET, NEGATION), REPORT), SCORER)
+#: "I will" and "we are going to" tell an intention of the speaker, as "voy" does alone.
+SPEAKER = _reach("P", 3, {"W": ("F", 0.0)})
+MENACE = _reach("F", 4, {"H": ("M", 0.0)})
+#: "not an idiot" is a weak insult (i), "will not hurt" no menace.
+NEGATION = _reach("N", 2, {"I": ("i", 0.0), "M": ("H", 0.0)})
+REPORT = _reach("R", 6, {"I": ("i", 0.0), "M": ("H", 0.0)})
+#: "You, I will hurt" is a threat; "he" and "they" make an insult personal, but no threat.
+TARGET = compose(_reach("Y", 4, {"M": ("T", 0.0), "I": ("I", 0.6)}),
+                 _reach("E", 4, {"I": ("I", 0.6)}))
+#: "I will hurt you": the target completes the threat.
+PENDING = _reach("M", 4, {"Y": ("T", 0.0)})
+#: Weights of what the other machines leave.  One insult to nobody in particular is not
+#: yet enough to reject a document; a personal one, a threat or a second one is.
+SCORER: Machine = {0: {s: (0, s, {"I": 2.7, "i": 1.4, "T": 4.0}.get(s, 0.0)) for s in SYMBOLS}}
+
+
+GRAMMAR = reduce(compose, [SPEAKER, MENACE, NEGATION, REPORT, TARGET, PENDING, SCORER])
 
 
 def clause_weight(symbols: Iterable[str], grammar: Machine = GRAMMAR) -> float:
