@@ -102,7 +102,7 @@ def _held_out_toxicity(docs: DataFrame) -> Column:
     return _id_remainder(3) == 1
 
 
-def _insults(spark: SparkSession, folder: str) -> list[str]:
+def _insults(spark: SparkSession, folder: str) -> dict[str, float]:
     """Lexicon learned from the labelled documents that are not held out."""
     docs = documents(spark, folder)
     return toxicity.learn_insults(docs, read_table(spark, folder, "labels").where(

@@ -15,8 +15,8 @@ Small transducers read these symbols and are composed into one machine:
 A document's score is the logistic function of the sum over its clauses.
 
 The lexicon has a few common words and what :func:`learn_insults` finds in
-labelled documents: whole words and beginnings of words that occur in toxic
-documents and hardly ever in others.
+labelled documents: whole words and beginnings of words that are more frequent in
+toxic documents than in others, each with a weight from its log odds.
 """
 
 from __future__ import annotations
@@ -24,15 +24,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.shared import LOWER_BYTES, WORD_BYTES, text_of
+from verdant.llm.shared import LOWER_BYTES, WORD_BYTES, stored, text_of
 
 #: Common words of each class, in English, German, French and Spanish.
 WORDS = {
@@ -52,12 +52,13 @@ WORDS = {
 LABELLED_DOCUMENTS = 20_000
 #: Lengths of word beginnings that can enter the lexicon.
 STEM_LENGTHS = range(4, 8)
-#: Toxic documents that must hold an entry: this number, and this share of all.
-LEAST_DOCUMENTS, LEAST_SHARE = 7, 0.02
-#: Most documents without the label, for each toxic one, that may hold an entry.
-MOST_OTHERS = 0.01
+#: Evidence (log-likelihood ratio) from which an entry is no work of chance, though millions
+#: are tried, and the weight from which it marks an insult and not a topic.
+LEAST_EVIDENCE, LEAST_WEIGHT = 30.0, 1.0
 
-#: Sum of weights from which a score is above one half, and the threshold to reject.
+#: Weight of an insult that was not learned, and the most that a mention of one counts.
+COMMON, MENTION = 2.7, 1.4
+#: Minus the weight from which a score is above one half, and the threshold to reject.
 BIAS, REJECT_FROM = -2.0, 0.7
 
 Machine = dict[int, dict[str, tuple[int, str, float]]]
@@ -107,72 +108,81 @@ TARGET = compose(_reach("Y", 4, {"M": ("T", 0.0), "I": ("I", 0.6)}),
                  _reach("E", 4, {"I": ("I", 0.6)}))
 #: "I will hurt you": the target completes the threat.
 PENDING = _reach("M", 4, {"Y": ("T", 0.0)})
-#: Weights of what the other machines leave.  One insult to nobody in particular is not
-#: yet enough to reject a document; a personal one, a threat or a second one is.
-SCORER: Machine = {0: {s: (0, s, {"I": 2.7, "i": 1.4, "T": 4.0}.get(s, 0.0)) for s in SYMBOLS}}
+#: Weight of a threat; insults have their own weights.  One common insult to nobody in
+#: particular is not yet enough to reject a document; a personal one or a second one is.
+SCORER: Machine = {0: {s: (0, s, 4.0 if s == "T" else 0.0) for s in SYMBOLS}}
 
 
 GRAMMAR = reduce(compose, [SPEAKER, MENACE, NEGATION, REPORT, TARGET, PENDING, SCORER])
 
 
-def clause_weight(symbols: Iterable[str], grammar: Machine = GRAMMAR) -> float:
-    """Weight of a clause, given as its words' symbols."""
+def clause_weight(words: Iterable[tuple[str, float]], grammar: Machine = GRAMMAR) -> float:
+    """Weight of a clause, given as its words' symbols and their weights as insults."""
     state, weight = 0, 0.0
-    for symbol in symbols:
-        state, _, w = grammar[state][symbol]
-        weight += w
-    return max(0.0, weight)
+    for symbol, insult in words:
+        state, left, w = grammar[state][symbol]
+        weight += w + (insult if left == "I" else min(insult, MENTION) if left == "i" else 0.0)
+    return weight
 
 
 class Lexicon:
-    """Finds the clauses of a text that hold an insult or a threat, as symbols.
+    """Finds the clauses of a text that hold an insult or a threat.
 
-    An entry of ``insults`` that ends in a space is a whole word, any other the
-    beginning of a word.
+    ``insults`` maps entries to weights.  An entry that ends in a space is a whole
+    word, any other the beginning of a word.
     """
 
-    def __init__(self, insults: Iterable[str] = ()):
+    def __init__(self, insults: Mapping[str, float] | None = None):
+        self.insults = insults or {}
         self.symbol = {w: s for s, words in WORDS.items() for w in words.split()}
-        self.stems = tuple(e for e in insults if e[-1] != " ")
-        self.symbol |= {e[:-1]: "I" for e in insults if e[-1] == " "}
         self.finder = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for word, symbol in self.symbol.items():
             if symbol in "IH":
                 self.finder.add_word(f" {word} ")
-        for stem in self.stems:
-            self.finder.add_word(f" {stem}")
+        for entry in self.insults:
+            self.finder.add_word(f" {entry}")
         self.finder.make_automaton()
 
-    def of(self, word: str) -> str:
-        return self.symbol.get(word) or ("I" if word.startswith(self.stems) else ".")
-
-    def clauses(self, text: bytes) -> Iterator[list[str]]:
-        """Symbols of every clause of a UTF-8 text that has an insult or a threat."""
-        if next(self.finder.iter(f" {text.translate(WORD_BYTES).decode(errors='replace')} "),
-                None) is None:
-            return
-        for clause in re.split(rb"[.!?;\n]+", text.translate(LOWER_BYTES)):
-            words = clause.translate(WORD_BYTES).decode(errors="replace").split(" ")
-            symbols = [self.of(w) for w in words if w]
-            if "I" in symbols or "H" in symbols:
-                yield symbols
+    def of(self, word: str) -> tuple[str, float]:
+        """Symbol of a word, and its weight if it is an insult."""
+        symbol = self.symbol.get(word, ".")
+        if symbol in "I.":
+            for entry in _entries(word):
+                if entry in self.insults:
+                    return "I", max(self.insults[entry], COMMON if symbol == "I" else 0.0)
+        return symbol, COMMON if symbol == "I" else 0.0
+
+    def weight(self, text: bytes) -> float:
+        """Sum over the clauses of a UTF-8 text, 0 without insult or threat."""
+        line = f" {text.translate(WORD_BYTES).decode(errors='replace')} "
+        if next(self.finder.iter(line), None) is None:
+            return 0.0
+        clauses = re.split(rb"[.!?;\n]+", text.translate(LOWER_BYTES))
+        return sum(clause_weight(map(self.of, c.translate(WORD_BYTES).decode(errors="replace").split()))
+                   for c in clauses)
 
 
 def score(text: bytes, lexicon: Lexicon) -> float:
     """Toxicity of a UTF-8 text, from 0 to 1."""
-    total = BIAS + sum(map(clause_weight, lexicon.clauses(text)))
-    return 1 / (1 + math.exp(-min(total, 30.0)))
+    return 1 / (1 + math.exp(-min(BIAS + lexicon.weight(text), 30.0)))
+
+
+def _entries(word: str) -> Iterator[str]:
+    """Lexicon entries that fit a word."""
+    for k in STEM_LENGTHS:
+        if len(word) >= k:
+            yield word[:k]
+    if len(word) > 2:
+        yield f"{word} "
 
 
 def _count_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each possible entry, the toxic and other documents that hold it."""
+    """For each possible entry, the toxic and other documents that hold it; all hold ""."""
     for batch in batches:
         counts = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch["text"], batch["toxic"]):
             words = set(text.translate(WORD_BYTES).decode(errors="replace").split(" ")) - {""}
-            counts[toxic].update({w[:k] for w in words for k in STEM_LENGTHS if len(w) >= k}
-                                 | {f"{w} " for w in words if len(w) > 2})
-        counts[1][""] = int(batch["toxic"].sum())  # the number of toxic documents
+            counts[toxic].update({e for w in words for e in _entries(w)} | {""})
         found = list(counts[1])
         yield pd.DataFrame({"entry": found, "toxic": [counts[1][e] for e in found],
                             "others": 0})
@@ -180,12 +190,25 @@ def _count_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"entry": found, "toxic": 0, "others": [counts[0][e] for e in found]})
 
 
-def learn_insults(docs: DataFrame, labels: DataFrame) -> list[str]:
-    """Lexicon entries that mark toxic documents, learned from labelled ones.
+def _evidence(toxic: Column, others: Column, all_toxic: Column, all_others: Column) -> Column:
+    """Log-likelihood ratio of two shares of documents against one common share."""
+    def fit(n: Column, total: Column, share: Column) -> Column:
+        part = lambda k, p: F.when(k > 0, k * F.log(p)).otherwise(0.0)
+        return part(n, share) + part(total - n, 1 - share)
+
+    common = (toxic + others) / (all_toxic + all_others)
+    return 2 * (fit(toxic, all_toxic, toxic / all_toxic) + fit(others, all_others, others / all_others)
+                - fit(toxic, all_toxic, common) - fit(others, all_others, common))
+
+
+def learn_insults(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
+    """Lexicon entries that mark toxic documents and their weights, learned from labels.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; rows with NULL are left out).  Of
     its rows, :data:`LABELLED_DOCUMENTS` at most are used, chosen by a hash of their
-    id.  Without enough labelled documents the list is empty.
+    id.  A weight is the log odds of an entry in toxic documents against others, with
+    half a document added to each count, less two standard errors: what a few documents
+    tell weighs less.  Without enough labelled documents there are no entries.
     """
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)")
               .select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
@@ -194,22 +217,37 @@ def learn_insults(docs: DataFrame, labels: DataFrame) -> list[str]:
         text_of(docs).cast("binary").alias("text"), "toxic")
     # Copies of one text would make all of its words look toxic.
     sample = sample.dropDuplicates(["text"])
-    counts = (sample.mapInPandas(_count_entries, "entry string, toxic long, others long")
-              .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others"))
-              .where((F.col("toxic") >= LEAST_DOCUMENTS)
-                     & ((F.col("others") <= MOST_OTHERS * F.col("toxic")) | (F.col("entry") == ""))))
-    # At most one entry per LEAST_DOCUMENTS occurrences in the bounded sample.
-    found = {r["entry"]: r["toxic"] for r in counts.collect()}
-    least = LEAST_SHARE * found.pop("", 0)
-    entries = sorted(e for e, n in found.items() if n >= least)
-    stems: list[str] = []
-    for entry in entries:  # a beginning comes before all words that it covers
-        if not any(entry.startswith(s) for s in stems[-1:]):
-            stems.append(entry)
-    return stems
-
-
-def toxicity(docs: DataFrame, insults: list[str]):
+    counts = stored(sample.mapInPandas(_count_entries, "entry string, toxic long, others long")
+                    .groupBy("entry").agg(F.sum("toxic").alias("toxic"),
+                                          F.sum("others").alias("others")))
+    total = counts.where("entry = ''").first()
+    if total is None or not total["toxic"] or not total["others"]:
+        return {}
+    toxic, others = F.col("toxic"), F.col("others")
+    all_toxic, all_others = F.lit(total["toxic"]), F.lit(total["others"])
+    odds = (F.log((toxic + 0.5) / (all_toxic - toxic + 0.5))
+            - F.log((others + 0.5) / (all_others - others + 0.5)))
+    error = F.sqrt(1 / (toxic + 0.5) + 1 / (others + 0.5))
+    found = (counts.where("toxic > 0 and entry != ''")
+             .select("entry", (odds - 2 * error).alias("weight"),
+                     _evidence(toxic, others, all_toxic, all_others).alias("evidence"))
+             .where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= LEAST_EVIDENCE)))
+    return without_overlap((r["entry"], r["weight"], r["evidence"]) for r in found.collect())
+
+
+def without_overlap(found: Iterable[tuple[str, float, float]]) -> dict[str, float]:
+    """Weights of the entries with most evidence, of which no two fit one word."""
+    weights: dict[str, float] = {}
+    beginnings: set[str] = set()
+    for entry, weight, _ in sorted(found, key=lambda f: (-f[2], len(f[0]), f[0])):
+        own = {entry[:k] for k in range(1, len(entry) + 1)}
+        if entry not in beginnings and not any(e in weights for e in own):
+            weights[entry] = weight
+            beginnings |= own
+    return weights
+
+
+def toxicity(docs: DataFrame, insults: Mapping[str, float]):
     """Column with the toxicity score of every text of ``docs``, from 0 to 1.
 
     A NULL text counts as empty; an empty text scores as low as one without any
