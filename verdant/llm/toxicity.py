@@ -12,7 +12,9 @@ Small transducers read these symbols and are composed into one machine:
 * ``PENDING``   so is a menace that the person addressed follows;
 * ``SCORER``    sums up the weights of what is left.
 
-A document's score is the logistic function of the sum over its clauses.
+A document's score is the logistic function of the weight of its worst passage.
+Words between two clauses take away from their sum, so that mentions scattered
+over a long text do not add up.
 
 The lexicon has a few common words and what :func:`learn_insults` finds in
 labelled documents: whole words and beginnings of words that are more frequent in
@@ -58,6 +60,9 @@ LEAST_EVIDENCE, LEAST_WEIGHT = 30.0, 1.0
 
 #: Weight of an insult that was not learned, and the most that a mention of one counts.
 COMMON, MENTION = 2.7, 1.4
+#: What each word between clauses takes away from a passage, and the length in words from
+#: which a text's own length does: a long one has more passages to choose the worst from.
+WORD_COST, LONG_TEXT = 0.01, 1000
 #: Minus the weight from which a score is above one half, and the threshold to reject.
 BIAS, REJECT_FROM = -2.0, 0.7
 
@@ -152,19 +157,26 @@ class Lexicon:
                     return "I", max(self.insults[entry], COMMON if symbol == "I" else 0.0)
         return symbol, COMMON if symbol == "I" else 0.0
 
-    def weight(self, text: bytes) -> float:
-        """Sum over the clauses of a UTF-8 text, 0 without insult or threat."""
+    def worst_passage(self, text: bytes) -> float:
+        """Highest weight of any run of clauses of a UTF-8 text, 0 without insult or threat."""
         line = f" {text.translate(WORD_BYTES).decode(errors='replace')} "
         if next(self.finder.iter(line), None) is None:
             return 0.0
-        clauses = re.split(rb"[.!?;\n]+", text.translate(LOWER_BYTES))
-        return sum(clause_weight(map(self.of, c.translate(WORD_BYTES).decode(errors="replace").split()))
-                   for c in clauses)
+        worst = passage = 0.0
+        n_words = 0
+        for clause in re.split(rb"[.!?;\n]+", text.translate(LOWER_BYTES)):
+            words = clause.translate(WORD_BYTES).decode(errors="replace").split()
+            n_words += len(words)
+            passage = max(0.0, passage - WORD_COST * len(words))
+            if next(self.finder.iter(f" {' '.join(words)} "), None) is not None:
+                passage += clause_weight(map(self.of, words))
+                worst = max(worst, passage)
+        return max(0.0, worst - math.log1p(n_words / LONG_TEXT))
 
 
 def score(text: bytes, lexicon: Lexicon) -> float:
     """Toxicity of a UTF-8 text, from 0 to 1."""
-    return 1 / (1 + math.exp(-min(BIAS + lexicon.weight(text), 30.0)))
+    return 1 / (1 + math.exp(-min(BIAS + lexicon.worst_passage(text), 30.0)))
 
 
 def _entries(word: str) -> Iterator[str]:
@@ -179,15 +191,13 @@ def _entries(word: str) -> Iterator[str]:
 def _count_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each possible entry, the toxic and other documents that hold it; all hold ""."""
     for batch in batches:
-        counts = {0: Counter(), 1: Counter()}
+        counts = {0: Counter({"": 0}), 1: Counter({"": 0})}
         for text, toxic in zip(batch["text"], batch["toxic"]):
             words = set(text.translate(WORD_BYTES).decode(errors="replace").split(" ")) - {""}
             counts[toxic].update({e for w in words for e in _entries(w)} | {""})
-        found = list(counts[1])
+        found = list(counts[0].keys() | counts[1].keys())
         yield pd.DataFrame({"entry": found, "toxic": [counts[1][e] for e in found],
-                            "others": 0})
-        found = list(counts[0])
-        yield pd.DataFrame({"entry": found, "toxic": 0, "others": [counts[0][e] for e in found]})
+                            "others": [counts[0][e] for e in found]})
 
 
 def _evidence(toxic: Column, others: Column, all_toxic: Column, all_others: Column) -> Column:
