@@ -28,7 +28,8 @@ MORE_NOTICES = {
     "cc0": "cc0", "public domain": "public-domain", "all rights reserved": "all-rights-reserved",
 }
 TAG_WORDS = "spdx license identifier"
-TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.I)
+TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*?)(?=spdx-license-identifier:|[\r\n]|\Z)",
+                 re.I)
 
 #: How freely a label lets a text be used, from 0 (not at all) to 1.
 FREEDOM = {
@@ -101,6 +102,34 @@ def evaluate(expression: str) -> Terms | None:
     return values[0]
 
 
+def leading_expression(line: str) -> str:
+    """The longest licence expression that ``line`` starts with.
+
+    What follows it, such as the end of a comment or prose, is left out.  In prose, "and"
+    and "or" are followed by plain words: after an operator in lower case, a name counts
+    only if it is a known one or has a hyphen or digit.
+    """
+    end, depth, ready, prose = 0, 0, False, False
+    for match in re.finditer(r"[A-Za-z0-9]+(?:[.+:-][A-Za-z0-9]+)*\+?|\S", line):
+        token = match[0]
+        if token.lower() in PRECEDENCE or token == ")":
+            if not ready or token == ")" and not depth:
+                break
+            ready, prose = token == ")", token.islower()
+            depth -= ready
+        elif ready or not (token == "(" or token[0].isascii() and token[0].isalnum()):
+            break
+        elif token == "(":
+            depth += 1
+        elif prose and not (re.search("[0-9-]", token) or token.lower() in FREEDOM):
+            break
+        else:
+            ready = True
+        if ready and not depth:
+            end = match.end()
+    return line[:end]
+
+
 def _finder() -> ahocorasick.Automaton:
     finder = ahocorasick.Automaton()
     for phrase, label in (NOTICES | MORE_NOTICES | {TAG_WORDS: ""}).items():
@@ -116,7 +145,8 @@ def scan(text: bytes, finder: ahocorasick.Automaton) -> tuple:
     base, places, labels, freedom = set(), [], set(), []
     for end, (phrase, label) in finder.iter(line):
         if not label:
-            for found in map(evaluate, TAG.findall(text.decode(errors="replace"))):
+            for line in TAG.findall(text.decode(errors="replace")):
+                found = evaluate(leading_expression(line))
                 if found:
                     labels |= found.labels
                     freedom.append(found.freedom)
