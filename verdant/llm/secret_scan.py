@@ -3,8 +3,8 @@
 Known forms are assignments to names like ``password``, access keys and long
 hexadecimal strings.  Other candidates are long strings of letters and digits;
 a window slides over each and its Shannon entropy is kept up to date from the
-counts of the characters that leave and enter.  An allow-list clears strings that
-only look random.
+counts of the characters that leave and enter.  An allow-list clears the parts of a
+string that only look random; what stands beside them is still examined.
 """
 
 from __future__ import annotations
@@ -27,10 +27,12 @@ WINDOW = 20
 #: Candidates: runs of at least a window that have a digit.
 CANDIDATE = rf"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Character classes, the first that fits counts, and the entropy in bits from which a
-#: window looks random.  Random strings have about 3.4, 3.9 and 4.1 bits a window.
-CLASSES = [("^[0-9]+$", 9.0), ("^[0-9a-fA-F]+$", 2.9), ("^([0-9A-Z]+|[0-9a-z]+)$", 3.4), ("", 3.6)]
-#: Strings that are known to be harmless, though they may look random.
-ALLOWED = r"(?i)example|sample|0123456789|abcdefghij|(.)\1{7}|^[a-z]+([_=/+-][a-z]+)*[0-9]{1,4}$"
+#: window looks random.  Random strings have about 3.0, 3.4, 3.9 and 4.1 bits a window.
+CLASSES = [("^[0-9]+$", 2.6), ("^[0-9a-fA-F]+$", 2.9), ("^([0-9A-Z]+|[0-9a-z]+)$", 3.4), ("", 3.6)]
+#: Parts of strings that are known to be harmless, though they may look random.
+ALLOWED = r"(?i)example|sample|0123456789|abcdefghij|(.)\1{7,}"
+#: Words with a short number at the end, harmless as a whole.
+NUMBERED_WORDS = r"(?i)^[a-z]+([_=/+-][a-z]+)*[0-9]{1,4}$"
 
 
 def _weight(count: Column) -> Column:
@@ -73,9 +75,16 @@ def top_entropy(text: Column) -> Column:
 
 
 def looks_random(text: Column) -> Column:
-    """Whether a candidate has a window as uneven as random strings of its character class."""
-    limit = F.coalesce(*[F.when(text.rlike(p), F.lit(bits)) for p, bits in CLASSES])
-    return F.when(text.rlike(ALLOWED), False).otherwise(top_entropy(text) >= limit)
+    """Whether a candidate has a window as uneven as random strings of its character class.
+
+    Windows lie between the parts that the allow-list clears.
+    """
+    def random(part: Column) -> Column:
+        limit = F.coalesce(*[F.when(part.rlike(p), F.lit(bits)) for p, bits in CLASSES])
+        return F.when(part.rlike(f"^{CANDIDATE}$") & ~part.rlike(NUMBERED_WORDS),
+                      top_entropy(part) >= limit).otherwise(False)
+
+    return ~text.rlike(NUMBERED_WORDS) & F.exists(F.split(text, ALLOWED), random)
 
 
 def _matches(text: Column, rank: int, kind: str, pattern: str, accept) -> Column:
