@@ -83,6 +83,21 @@ def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct())
 
 
+def _components(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """:func:`near_groups` with ``root``, a fingerprint that names the component."""
+    rows = stored(docs.select("doc_id", row_digest(docs).alias("row_digest"),
+                              _fingerprints(shingle_words)(text_of(docs).cast("binary"))
+                              .alias("fp")))
+    distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(near_links(distinct.select("fp"), max_bits))
+    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    return rows.join(named.select("fp", "component_id", "root"), "fp").select(
+        "doc_id", "row_digest", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        "component_id", "root")
+
+
 def near_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Fingerprint and group of near duplicates of every document.
 
@@ -94,29 +109,17 @@ def near_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     linked like others.  A component in which every ``doc_id`` is NULL has a NULL
     ``component_id``.  An empty table gives an empty result.
     """
-    rows = stored(docs.select("doc_id", row_digest(docs).alias("row_digest"),
-                              _fingerprints(shingle_words)(text_of(docs).cast("binary"))
-                              .alias("fp")))
-    distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct.select("fp"), max_bits))
-    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return rows.join(named.select("fp", "component_id"), "fp").select(
-        "doc_id", "row_digest", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
-        "component_id")
+    return _components(docs, shingle_words, max_bits).drop("root")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of every group of near duplicates, the one of smallest id.
 
-    Documents without an id in a group that has none are kept once, by digest.
+    Of a group without any id, the document of smallest digest stays.
     """
-    # Components of documents without any id are told apart by fingerprint.
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("#"), "fingerprint"))
-    rows = near_groups(docs, shingle_words, max_bits).groupBy(
-        group.alias("group"), "doc_id", "row_digest").agg(F.count(F.lit(1)).alias("n_rows"))
+    rows = _components(docs, shingle_words, max_bits).groupBy(
+        "root", "doc_id", "row_digest").agg(F.count(F.lit(1)).alias("n_rows"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_digest", "n_rows"))
-    kept = stored(rows.groupBy("group").agg(first.alias("first")))
+    kept = stored(rows.groupBy("root").agg(first.alias("first")))
     return keep_named_rows(docs, kept.select(F.col("first.doc_id").alias("row_id"),
                                              "first.row_digest", "first.n_rows"))
