@@ -4,7 +4,8 @@ Detected addresses, numbers and names get surrogates of the same type and form:
 a digit becomes a digit, a vowel a vowel of the same script and case, a man's
 name a man's name.  Within a type, a surrogate is a keyed one-to-one function of
 the original, so equal entities stay equal and different ones differ, without a
-table of them.  A check over all entities of the documents confirms it, and moves
+table of them.  Names that follow a title are replaced wherever else the document
+has them, too.  A check over all entities of the documents confirms it, and moves
 on to another version of the key should two meet.
 """
 
@@ -32,15 +33,23 @@ FIRST_NAMES = {
                "Анна Мария Елена Ольга Наталья Ирина".split()]}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_LOCAL = r"\p{L}\p{M}\p{N}._%+-"
+#: Forms of phone numbers without a country: (555) 123-4567, 555-123-4567, 01 23 45 67 89,
+#: 030 1234567.  Digits without any separator can be any number and do not count.
+_NATIONAL = (r"\(\d{2,5}\)[ -]?\d{3,4}[ -]?\d{3,5}|(?:1[-. ])?\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}"
+             r"|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,5}")
 #: Patterns by type; at one place the first that fits counts.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
+    "email": rf"(?<![{_LOCAL}])[{_LOCAL}]++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)*\.\p{{L}}{{2,}}",
+    "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)"
+             rf"|(?<![\w.+/-])(?:{_NATIONAL})(?!\w|[.-]\d)",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "person": rf"(?<!\p{{L}})(?:{TITLES['male']}|{TITLES['female']})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY = "|".join(PATTERNS.values())
+#: Words that can be a name.
+NAME = r"(?<!\p{L})\p{Lu}\p{L}+"
 
 
 def may_have_entities(text: Column) -> Column:
@@ -137,7 +146,7 @@ def surrogate(entity: Column, key: Column) -> Column:
     def of(kind: Column) -> Column:
         own = F.concat_ws("/", key, kind)
         country = F.regexp_extract(entity, r"^\+[0-9]{1,3}(?=[^0-9])|^\+[0-9]", 0)
-        top = F.regexp_extract(entity, r"\.[A-Za-z]+$", 0)
+        top = F.regexp_extract(entity, r"\.\p{L}+$", 0)
         return (F.when(kind == "email", F.concat(
                     cipher(F.substr(entity, F.lit(1), F.length(entity) - F.length(top)), own), top))
                 .when(kind == "phone", F.concat(
@@ -170,21 +179,43 @@ def sound_key(found: DataFrame, key: str) -> str:
             return now
 
 
+def _names(found: Column) -> Column:
+    """The names of all persons among entities or surrogates, without their titles."""
+    persons = F.filter(found, lambda e: e.rlike(f"^(?:{PATTERNS['person']})$"))
+    return F.flatten(F.transform(persons, lambda p: F.slice(F.split(p, " "), 2, 2)))
+
+
+def _rename(text: Column, names: Column, new: Column) -> Column:
+    """``text`` with every word of ``names`` replaced by the one at its place in ``new``."""
+    def renamed(words: Column) -> Column:
+        return F.array_join(F.flatten(F.transform(F.split(text, NAME), lambda gap, i: F.array(
+            gap, let(F.get(words, i), lambda w: F.coalesce(
+                F.get(new, (F.array_position(names, w) - 1).cast("int")), w, F.lit("")))))), "")
+
+    return F.when(F.size(names) > 0, let(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), renamed)
+                  ).otherwise(text)
+
+
 def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates for personal data in ``text``, and ``n_entities``.
 
     Equal keys and documents give equal surrogates.  A text without personal data, an
     empty one and NULL stay as they are, with 0 entities.  An empty table gives an
-    empty result.  A column that is called ``n_entities`` is replaced.
+    empty result.  A column that is called ``n_entities`` is replaced.  Mentions of a
+    person without the title get the same surrogate; ``n_entities`` leaves them out.
     """
     sound = F.lit(sound_key(stored(entities(docs)), key))
     text = docs["text"]
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    # The text between entities, each followed by the surrogate of the next one.
-    new = let(found, lambda all_: F.struct(
-        F.array_join(F.flatten(F.transform(F.split(text, ANY), lambda gap, i: F.array(
-            gap, F.coalesce(surrogate(F.get(all_, i), sound), F.lit(""))))), "").alias("text"),
-        F.size(all_).alias("n")))
+
+    def joined(new: Column, names: Column) -> Column:
+        # The text between entities, each followed by the surrogate of the next one.
+        return F.array_join(F.flatten(F.transform(F.split(text, ANY), lambda gap, i: F.array(
+            _rename(gap, names["old"], names["new"]), F.coalesce(F.get(new, i), F.lit(""))))), "")
+
+    new = let(found, lambda old: let(F.transform(old, lambda e: surrogate(e, sound)), lambda new: let(
+        F.struct(_names(old).alias("old"), _names(new).alias("new")), lambda names: F.struct(
+            joined(new, names).alias("text"), F.size(old).alias("n")))))
     replaced = docs.withColumn("_new", F.when(may_have_entities(text), new))
     return replaced.withColumns({
         "text": F.coalesce("_new.text", "text"), "n_entities": F.coalesce("_new.n", F.lit(0))
