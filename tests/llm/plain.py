@@ -105,3 +105,83 @@ def base_scores(train, texts):
         out.append((len(t), sum(w in counts for w in t), total,
                     sum(log10((counts[w] + 1) / (total + size + 1)) for w in t)))
     return out
+
+
+def sha(*parts):
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(*values):
+    return sha(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+
+def merkle(nodes):
+    """Root of some digests, and the siblings of each from the bottom up."""
+    paths, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        for path, place in zip(paths, places):
+            path += nodes[place ^ 1:(place ^ 1) + 1]
+        nodes = [sha(*nodes[i:i + 2]) for i in range(0, len(nodes), 2)]
+        places = [p // 2 for p in places]
+    return nodes[0], paths
+
+
+def manifest(rows):
+    """Leaf, subroot, root and digest of the siblings by id; rows are id, lang and leaf."""
+    langs = defaultdict(list)
+    for i, lang, digest in sorted(rows, key=lambda r: r[0]):
+        langs[lang].append((i, digest))
+    order = sorted(langs, key=lambda k: (k is not None, (k or "").encode()))
+    trees = {k: merkle([d for _, d in langs[k]]) for k in order}
+    root, above = merkle([trees[k][0] for k in order])
+    return {i: (digest, trees[k][0], root, sha(*path, *up)) for k, up in zip(order, above)
+            for (i, digest), path in zip(langs[k], trees[k][1])}
+
+
+def without_repeated_lines(rows):
+    """Lines, dropped lines and digest of the rest by id."""
+    def key(line):
+        return line.strip(" \t\n\v\f\r").translate(LOWER)
+
+    holders = defaultdict(set)
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(i)
+    out = {}
+    for i, text in rows:
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if len(key(x)) < 10 or min(holders[key(x)]) == i]
+        out[i] = len(lines), len(lines) - len(kept), sha("\n".join(kept))
+    return out
+
+
+def source_divergence(rows, min_docs=10, top=10):
+    """Rows (lang, source, part, item, value, rank) from rows (lang, source, text)."""
+    counts, docs, sources = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
+    for lang, source, text in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+        sources[lang or ""].add(source or "")
+        counts[lang or "", source or ""].update(terms)
+        docs[lang or ""].update(set(terms))
+    out = set()
+    for lang, names in sources.items():
+        kept = [t for t, n in docs[lang].items() if n >= min_docs]
+        whole = sum((counts[lang, s] for s in names), Counter())
+
+        def shares(c):
+            total = sum(c[t] for t in kept)
+            return {t: 1 + 10 ** 9 * (c[t] + 2) // (total + 2 * len(kept)) for t in kept}
+
+        share = {s: shares(counts[lang, s]) for s in names}
+        q = shares(whole)
+        for s in names:
+            p = share[s]
+            pairs = [(-sum((p[t] - share[o][t]) ** 2 // (p[t] + share[o][t]) for t in kept), o)
+                     for o in names - {s}]
+            marks = [(-((p[t] - q[t]) ** 2 // (p[t] + q[t])), t) for t in kept
+                     if counts[lang, s][t] and p[t] > q[t]]
+            for part, found in ("pair", pairs), ("term", marks):
+                ranked = sorted(found, key=lambda f: (f[0], f[1].encode()))
+                out |= {(lang, s, part, item, -v, k) for k, (v, item) in enumerate(ranked, 1)
+                        if part == "pair" or k <= top}
+    return out

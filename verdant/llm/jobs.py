@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import (decontaminate, exact_dedup, licenses, ngram_lm, pieces, pii, secret_scan,
-                         sharding, simhash, toxicity)
+from verdant.llm import (decontaminate, exact_dedup, licenses, line_dedup, manifest, ngram_lm,
+                         pieces, pii, secret_scan, sharding, simhash, source_audit, toxicity)
 from verdant.llm.shared import text_of
 from verdant.sources.tables import table_path
 
@@ -138,6 +138,38 @@ def text_probability(spark: SparkSession, folder: str) -> DataFrame:
                            "doc_id", "held_out", "found.*")
 
 
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof against the root of all documents, and a test of it.
+
+    For the test, the length of one document in seven is changed: the root that its proof
+    then leads to must differ.
+    """
+    docs = documents(spark, folder)
+    source, lang, length, text = (docs[c] for c in ("source", "lang", "n_chars", "text"))
+    original = manifest.leaf(docs["doc_id"], source, lang, length, text)
+    changed = manifest.leaf(docs["doc_id"], source, lang, length + 1, text)
+    seen = F.when(_id_remainder(7) == 0, changed)
+    found = manifest.proofs(manifest.build(docs, original, changed=seen))
+    folded = found.select(
+        F.col("carried.key").alias("doc_id"), "leaf", "subroot", "root",
+        manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        manifest.fold(F.coalesce("carried.changed", "leaf"), F.col("path")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document repeat those of others, and a digest of the rest."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_audit.source_divergence(documents(spark, folder))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that are scored as toxic."""
     return docs.where(toxicity.toxicity(docs, _insults(spark, folder)) < toxicity.REJECT_FROM)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.session import ensure_checkpoint_dir
+from verdant.session import ensure_checkpoint_dir, work_dir
 
 #: Maps A-Z to a-z and leaves every other byte of UTF-8 text alone.
 LOWER_BYTES = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -31,11 +32,25 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once, as Parquet in the shared work folder, and read it from there."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_of(docs: DataFrame) -> Column:
     """The text column; a missing text counts as empty."""
     return F.coalesce(docs["text"], F.lit(""))
 
 
+def lower_letters(text: Column) -> Column:
+    """``text`` with A-Z in lower case and every other character as it is."""
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(
+        F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
     return F.transform(F.array(value), then)[0]
