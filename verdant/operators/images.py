@@ -1,15 +1,13 @@
-"""Leaf images: catalogue with quarantine, embedding classifier and batch scoring."""
+"""Leaf images: catalogue with quarantine, and a classifier on their embeddings."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from verdant.config import LEAF_CLASSES
 
@@ -113,38 +111,3 @@ def softmax_head(model: PipelineModel):
     lr = model.stages[1]
     return (classifier_classes(model), lr.coefficientMatrix.toArray(),
             lr.interceptVector.toArray())
-
-
-def batch_scorer(weights: np.ndarray, intercepts: np.ndarray, batch_size: int = 256):
-    """A ``predict_batch_udf`` that applies a softmax head to embedding batches.
-
-    Arrow hands each Python worker batches of up to ``batch_size`` rows; the
-    model is built once per worker and applied to whole NumPy batches.
-    """
-    dim = weights.shape[1]
-
-    def make_predict():
-        w, b = np.asarray(weights, dtype=np.float64), np.asarray(intercepts, dtype=np.float64)
-
-        def predict(x: np.ndarray) -> np.ndarray:
-            logits = x.astype(np.float64) @ w.T + b
-            logits -= logits.max(axis=1, keepdims=True)
-            e = np.exp(logits)
-            return e / e.sum(axis=1, keepdims=True)
-        return predict
-
-    return predict_batch_udf(make_predict, return_type=T.ArrayType(T.DoubleType()),
-                             batch_size=batch_size, input_tensor_shapes=[[dim]])
-
-
-def classify_images(inputs: DataFrame, scorer, classes: list[str], input_col: str) -> DataFrame:
-    """Apply a batch scorer; add ``label``, ``confidence`` (%) and ``raw_probs`` (%)."""
-    probs = scorer(F.col(input_col).cast("array<double>"))
-    scored = inputs.withColumn("_p", probs)
-    best = F.array_max("_p")
-    names = F.array(*[F.lit(c) for c in classes])
-    return (scored.withColumns({
-        "label": F.element_at(names, F.array_position("_p", best).cast("int")),
-        "confidence": best * F.lit(100.0),
-        "raw_probs": F.map_from_arrays(names, F.transform("_p", lambda p: p * F.lit(100.0))),
-    }).drop("_p"))

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import images as im
+from verdant.operators import pictures as pic
+from verdant.operators.pictures import PictureModel
 from verdant.operators.reports import field_photos
 from verdant.operators.spatial import nearest_sites
 from verdant.plans.inputs import usable_observations
 from verdant.plans.sql_fragments import USABLE_CTE
 from verdant.session import work_dir
 from verdant.sources.images import read_embeddings, read_image_listing
+from verdant.sources.pictures import decode_png, read_pictures
 from verdant.sources.tables import table_path
 
 
@@ -76,19 +83,53 @@ def train_leaf_classifier(spark: SparkSession, folder: str,
                                                      "confidence", "probs")
 
 
-def classify_leaf_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every catalogued image with a disease model in Arrow batches.
+def pictures(spark: SparkSession, folder: str) -> DataFrame:
+    return read_pictures(spark, table_path(folder, "leaf_pictures"))
+
+
+def catalogued_pictures(spark: SparkSession, folder: str) -> DataFrame:
+    """The pictures of the catalogue with their split and class."""
+    known = catalog(spark, folder).select("path", "split", F.col("label").alias("catalog_label"))
+    return pictures(spark, folder).where(F.col("path").startswith("dataset/")).join(known, "path")
+
 
-    The supplied model here is the leaf-disease head fitted on the training
-    embeddings, applied as a NumPy softmax inside ``predict_batch_udf``.
+def leaf_model(spark: SparkSession, folder: str, model_path: str | None = None) -> PictureModel:
+    """The colour classifier saved at ``model_path``.
+
+    Without a path one is first trained on the folder's own training pictures and saved.
     """
-    _, rows = _training_data(spark, folder)
-    model = im.fit_leaf_classifier(rows.where(F.col("split") == "train"))
-    classes, w, b = im.softmax_head(model)
-    scorer = im.batch_scorer(w, b)
-    inputs = rows.withColumnRenamed("label", "catalog_label")
-    scored = im.classify_images(inputs, scorer, classes, "embedding")
-    return scored.select("path", "split", "catalog_label", "label", "confidence", "raw_probs")
+    if model_path is None:
+        model_path = work_dir(spark, "colour-classifier")
+        train = catalogued_pictures(spark, folder).where("split = 'train'")
+        pic.fit_colour_classifier(train.withColumnRenamed("catalog_label", "label")
+                                  ).write().save(model_path)
+    return pic.colour_model(PipelineModel.load(model_path))
+
+
+def classify_leaf_images(spark: SparkSession, folder: str,
+                         model: PictureModel | None = None) -> DataFrame:
+    """Label, confidence and percentages of every catalogued picture by a disease model.
+
+    ``model`` brings its own decoder; without one, :func:`leaf_model` is used.  Pictures
+    that cannot be decoded are left to :func:`picture_quarantine`.
+    """
+    scored = pic.score_pictures(catalogued_pictures(spark, folder),
+                                model or leaf_model(spark, folder))
+    return scored.where("problem is null").drop("problem")
+
+
+def picture_quarantine(spark: SparkSession, folder: str,
+                       decode: Callable[[bytes], np.ndarray] = decode_png) -> DataFrame:
+    """Stored pictures, field photos included, that a decoder cannot read, with the reason."""
+    nothing = PictureModel((), lambda: lambda images: np.zeros((len(images), 0)), decode)
+    return pic.score_pictures(pictures(spark, folder), nothing).where(
+        "problem is not null").select("path", "problem")
+
+
+def diagnose_sites(spark: SparkSession, folder: str, sites: DataFrame,
+                   model: PictureModel | None = None) -> DataFrame:
+    """Leaf diseases on the field photos taken at ``sites``; other photos are not scored."""
+    return pic.diagnose_sites(sites, pictures(spark, folder), model or leaf_model(spark, folder))
 
 
 def probes(spark: SparkSession, folder: str) -> DataFrame:
