@@ -107,11 +107,12 @@ def phenology_aggregates(settings: Settings = DEFAULTS, s: str = "_smooth") -> l
 
 
 def site_features(usable: DataFrame, settings: Settings = DEFAULTS,
-                  with_phenology: bool = False, key: str = KEY) -> DataFrame:
+                  with_phenology: bool = False, key: str = KEY,
+                  within: tuple[str, ...] = ()) -> DataFrame:
     """One row per usable site with its nineteen features (and optionally phenology).
 
     ``usable`` holds the clean observation rows of sites that passed
-    ``min_observations``.
+    ``min_observations``, with the same ``within``; these columns come first.
     """
     smoothed = _with_helpers(smoothed_series(usable, key=key), key)
     aggs = feature_aggregates(settings)
@@ -119,7 +120,7 @@ def site_features(usable: DataFrame, settings: Settings = DEFAULTS,
     if with_phenology:
         aggs += phenology_aggregates(settings)
         cols += list(PHENOLOGY_COLUMNS)
-    return smoothed.groupBy(key, "lat", "lon").agg(*aggs).select(*cols)
+    return smoothed.groupBy(key, "lat", "lon", *within).agg(*aggs).select(*within, *cols)
 
 
 def features_from_smoothed(smoothed: DataFrame, settings: Settings = DEFAULTS,

@@ -77,24 +77,30 @@ def merge_observations(exports: DataFrame) -> DataFrame:
     return samples.groupBy("lat", "lon", "date").agg(*aggs).select(*OBSERVATION_COLUMNS)
 
 
-def with_site_counts(obs: DataFrame, key: str = "site_key") -> DataFrame:
-    """Add ``site_key`` and ``n_obs``, the site's row count, as a window."""
+def with_site_counts(obs: DataFrame, key: str = "site_key",
+                     within: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``site_key`` and ``n_obs``, the site's row count, as a window.
+
+    With ``within``, a site's rows form a series for each value of these columns.
+    """
     # Ordered like the series windows that follow, so one sort serves all.
     w = (Window.partitionBy(key).orderBy("date")
          .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (obs.withColumn(key, site_key())
+    return (obs.withColumn(key, F.concat_ws(",", *within, site_key()))
                .withColumn("n_obs", F.count(F.lit(1)).over(w)))
 
 
 def min_observations(obs: DataFrame, min_obs: int = DEFAULTS.min_obs,
-                     keep_key: bool = False) -> DataFrame:
+                     keep_key: bool = False, within: tuple[str, ...] = ()) -> DataFrame:
     """Rows of sites with at least ``min_obs`` dates, with ``n_obs`` added.
 
+    With ``within``, dates are counted for each value of these columns.
+
     Rows count whether or not their index values are NULL; rows with a NULL
     coordinate never form a site.
     """
     obs = obs.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    kept = with_site_counts(obs).where(F.col("n_obs") >= F.lit(min_obs))
+    kept = with_site_counts(obs, within=within).where(F.col("n_obs") >= F.lit(min_obs))
     return kept if keep_key else kept.drop("site_key")
 
 

@@ -56,7 +56,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder that "
                 "every executor can reach")
         base = tempfile.mkdtemp(prefix="verdant-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
