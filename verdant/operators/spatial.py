@@ -14,16 +14,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.config import BANDS, DEFAULTS
 from verdant.functions.geo import EARTH_RADIUS_M, geojson_point, haversine_m
 from verdant.functions.indices import with_indices
-
-
-def _cell(c: Column, grid_deg: float) -> Column:
-    return F.floor(c / F.lit(grid_deg)).cast("long")
+from verdant.operators.stats import scalars
+from verdant.sources.tables import stored
 
 
 def cloud_filter(pixels: DataFrame, limit: float = DEFAULTS.cloud_limit) -> DataFrame:
@@ -58,6 +56,32 @@ def _cube_cells(lat: Column, lon: Column, edge_m: Column, margin_m: Column,
             for v in axes]
 
 
+def _grid_edge(radius: Column) -> Column:
+    """Edge of the cubes for circles of a radius: the next power of four, in metres."""
+    return F.pow(F.lit(4.0), F.ceil(F.log(4.0, F.greatest(radius, F.lit(1.0)))))
+
+
+def pixels_near_circles(pixels: DataFrame, circles: DataFrame, radius: Column,
+                        earth_radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """Pairs of (pixel, circle) that share a cube: all pairs that can lie within the circle.
+
+    Each circle is on the grid whose cubes fit its radius, so a large circle does not
+    coarsen the search for small ones.  Each pixel is on every grid in use, of which there
+    are at most a dozen on earth.
+    """
+    circles = circles.where(radius >= 0).withColumn("cube_edge", _grid_edge(radius))
+    edges = [r[0] for r in circles.select("cube_edge").distinct().collect()]
+    names = ["cube_x", "cube_y", "cube_z"]
+    px = pixels.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn(
+        "cube_edge", F.explode(F.array(*map(F.lit, edges)).cast("array<double>")))
+    edge = F.col("cube_edge")
+    near = _cube_cells(F.col("circle_lat"), F.col("circle_lon"), edge, radius, earth_radius_m)
+    own = _cube_cells(F.col("lat"), F.col("lon"), edge, F.lit(0.0), earth_radius_m)
+    for name, cubes, cube in zip(names, near, own):
+        circles, px = circles.withColumn(name, F.explode(cubes)), px.withColumn(name, cube[0])
+    return px.join(circles, ["cube_edge", *names]).drop("cube_edge", *names)
+
+
 def pixels_in_circles(pixels: DataFrame, circles: DataFrame,
                       radius: str | None = None, radius_m: float | None = None,
                       earth_radius_m: float = EARTH_RADIUS_M) -> DataFrame:
@@ -65,22 +89,12 @@ def pixels_in_circles(pixels: DataFrame, circles: DataFrame,
 
     ``circles`` carries centre columns ``circle_lat, circle_lon`` and either a
     radius column (``radius``, metres) or a constant ``radius_m``; the pixels
-    carry ``lat, lon``.  All columns of both sides are kept.  The largest radius
-    is the edge of the grid's cubes.
+    carry ``lat, lon``.  All columns of both sides are kept.
     """
     r = F.lit(float(radius_m)) if radius_m is not None else F.col(radius)
-    largest = radius_m if radius_m is not None else circles.agg(F.max(radius)).first()[0]
-    edge = F.lit(max(float(largest or 0.0), 1.0))
-    names = ["cube_x", "cube_y", "cube_z"]
-    cells = circles.where(r >= 0)
-    px = pixels.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    for name, near, own in zip(
-            names, _cube_cells(F.col("circle_lat"), F.col("circle_lon"), edge, r, earth_radius_m),
-            _cube_cells(F.col("lat"), F.col("lon"), edge, F.lit(0.0), earth_radius_m)):
-        cells, px = cells.withColumn(name, F.explode(near)), px.withColumn(name, own[0])
     dist = haversine_m(F.col("circle_lat"), F.col("circle_lon"), F.col("lat"), F.col("lon"),
                        earth_radius_m)
-    return px.join(cells, names).where(dist <= r).drop(*names)
+    return pixels_near_circles(pixels, circles, r, earth_radius_m).where(dist <= r)
 
 
 def area_scenes(pixels: DataFrame, areas: DataFrame,
@@ -179,39 +193,68 @@ def export_rows(samples: DataFrame) -> DataFrame:
     }))
 
 
-# Grid edges (degrees) tried in turn by the nearest-site search; the last one
-# puts the whole globe into neighbouring cells, so every probe is resolved.
-NEAREST_LEVELS = (0.01, 0.1, 1.0, 10.0, 1000.0)
+#: Sites that a cell of the nearest-site search may hold before it is split.
+CELL_SITES = 256
+#: Depth from which cells are not split further; they are then smaller than a millimetre.
+MAX_DEPTH = 16
 
 
 def nearest_sites(probes: DataFrame, sites: DataFrame, probe_id: str = "path",
-                  levels=NEAREST_LEVELS) -> DataFrame:
+                  cell_sites: int = CELL_SITES) -> DataFrame:
     """Closest site of each probe by Manhattan distance in degrees, exactly.
 
-    At grid edge g a probe is compared with the sites of its own and the
-    eight neighbouring cells (an equi-join on the cell).  Any site outside
-    those cells is more than g away, so a best candidate within g is the
-    global nearest; other probes go on to the next, coarser grid.  Ties go
-    to the smaller lat, then lon.  Every site is a candidate, however far.
+    The sites' area is cut into 4 x 4 cells, and each cell with more than ``cell_sites``
+    sites again.  Every probe goes down this tree: from the boxes around the sites of each
+    cell follows how near and how far its nearest site can be, and only cells that can
+    hold the nearest of all are followed.  So a probe meets a few cells at each depth and
+    the sites of a few small cells at the end, however far it is from all of them.
+
+    Ties go to the smaller lat, then lon.  Without sites there are no rows; a probe without
+    coordinates has none.
     """
-    # Both inputs are reused by every level; they are kept rather than re-derived.
-    sites = sites.select("lat", "lon").distinct().persist()
-    remaining = probes.select(probe_id, "probe_lat", "probe_lon").persist()
-    found = None
-    offsets = F.array(*[F.lit(k) for k in (-1, 0, 1)])
-    for g in levels:
-        pc = (remaining.withColumn("dy", F.explode(offsets)).withColumn("dx", F.explode(offsets))
-              .withColumns({"cy": F.col("dy") + _cell(F.col("probe_lat"), g),
-                            "cx": F.col("dx") + _cell(F.col("probe_lon"), g)})
-              .drop("dy", "dx"))
-        sc = sites.select("lat", "lon", _cell(F.col("lat"), g).alias("cy"),
-                          _cell(F.col("lon"), g).alias("cx"))
-        dist = F.abs(F.col("lat") - F.col("probe_lat")) + F.abs(F.col("lon") - F.col("probe_lon"))
-        best = (pc.join(sc, ["cy", "cx"])
-                .groupBy(probe_id, "probe_lat", "probe_lon")
-                .agg(F.min(F.struct(dist.alias("distance"), "lat", "lon")).alias("b"))
-                .select(probe_id, "probe_lat", "probe_lon", "b.lat", "b.lon", "b.distance"))
-        resolved = best.where(F.col("distance") <= F.lit(g)).persist()
-        found = resolved if found is None else found.unionByName(resolved)
-        remaining = remaining.join(resolved.select(probe_id), probe_id, "left_anti").persist()
-    return found
+    sites = stored(sites.select("lat", "lon").distinct(), "sites")
+    south, north, west, east = scalars(sites, F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon"))
+    if south is None:
+        south = north = west = east = 0.0
+
+    def cell(depth) -> list[Column]:
+        # Multiplying by a power of four is exact, so cells nest.
+        return [F.least(F.floor((F.col(c) - low) / ((high - low) or 1.0) * 4.0 ** depth),
+                        F.lit(4 ** depth - 1)) for c, low, high in (
+                            ("lat", south, north), ("lon", west, east))]
+
+    p, q = F.col("probe_lat"), F.col("probe_lon")
+    nearest = (F.greatest(F.col("south") - p, p - F.col("north"), F.lit(0.0))
+               + F.greatest(F.col("west") - q, q - F.col("east"), F.lit(0.0)))
+    farthest = (F.greatest(F.col("north") - p, p - F.col("south"))
+                + F.greatest(F.col("east") - q, q - F.col("west")))
+    columns = [probe_id, "probe_lat", "probe_lon", "depth", "y", "x", "split", "near", "far"]
+    none = [F.lit(v).alias(c) for c, v in zip(columns[3:], (0, 0, 0, True, 0.0, float("inf")))]
+    open_cells = probes.select(*columns[:3], *none)
+    depth, split = 0, True
+    while split:
+        depth += 1
+        y, x = cell(depth)
+        cells = sites.groupBy(y.alias("y"), x.alias("x")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("lat").alias("south"), F.max("lat").alias("north"),
+            F.min("lon").alias("west"), F.max("lon").alias("east"))
+        split = depth < MAX_DEPTH and not cells.where(F.col("n") > cell_sites).isEmpty()
+        inside = cells.withColumnsRenamed({"y": "cy", "x": "cx"})
+        inside = F.broadcast(inside) if depth <= 2 else inside  # at most 256 cells
+        below = open_cells.where("split").join(inside, (F.col("y") == F.floor(F.col("cy") / 4))
+                                               & (F.col("x") == F.floor(F.col("cx") / 4)))
+        below = below.select(*columns[:3], F.lit(depth).alias("depth"), F.col("cy").alias("y"),
+                             F.col("cx").alias("x"), (F.col("n") > cell_sites).alias("split"),
+                             nearest.alias("near"), farthest.alias("far"))
+        surest = F.min("far").over(Window.partitionBy(probe_id, "probe_lat", "probe_lon"))
+        # Stored, because the next depth reads it twice.
+        open_cells = stored(open_cells.where("not split").unionByName(below).withColumn(
+            "surest", surest).where("near <= surest").drop("surest"), "open_cells")
+    # Each site is in one cell of each depth; the probe names the one that was not split.
+    homes = sites.select("lat", "lon", F.explode(F.array(*[
+        F.struct(F.lit(d).alias("depth"), *[c.alias(n) for c, n in zip(cell(d), "yx")])
+        for d in range(1, depth + 1)])).alias("home")).select("lat", "lon", "home.*")
+    distance = F.abs(F.col("lat") - p) + F.abs(F.col("lon") - q)
+    return (open_cells.join(homes, ["depth", "y", "x"]).groupBy(*columns[:3])
+            .agg(F.min(F.struct(distance.alias("distance"), "lat", "lon")).alias("best"))
+            .select(*columns[:3], "best.lat", "best.lon", "best.distance"))

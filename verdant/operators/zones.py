@@ -191,12 +191,49 @@ def silhouette(points: DataFrame, id_col: str, cluster: str = "cluster", col: st
                       n.alias("n_sites"), clusters.alias("n_clusters"))
 
 
+def squared_silhouettes(points: DataFrame, cluster: str = "cluster", col: str = "z") -> DataFrame:
+    """Silhouette ``s`` of every point by squared distances, with its ``own`` cluster.
+
+    The mean squared distance to a cluster follows from its size, its mean and its mean
+    squared length, so one pass over the points is enough.  A point alone in its cluster
+    has 0; with a single cluster, so has every point.
+    """
+    size = F.aggregate(col, F.lit(0.0), lambda total, v: total + v * v)
+    width = len((points.select(col).first() or [[]])[0])
+    # One row for each cluster.
+    clusters = points.where(F.col(cluster).isNotNull()).groupBy(cluster).agg(
+        F.count(F.lit(1)), F.avg(size), F.array(*[F.avg(F.col(col)[j]) for j in range(width)])).collect()
+    within, apart = [], []
+    for name, n, mean_size, mean in clusters:
+        inner = F.aggregate(F.zip_with(col, F.array(*map(F.lit, mean)), lambda a, b: a * b),
+                            F.lit(0.0), lambda total, v: total + v)
+        distance = F.greatest(size - 2 * inner + mean_size, F.lit(0.0))
+        own = F.col(cluster) == name
+        within.append(F.when(own & F.lit(n > 1), distance * n / max(n - 1, 1)))
+        apart.append(F.when(~own, distance))
+    if len(clusters) < 2:
+        return points.select(F.col(cluster).cast("long").alias("own"), F.lit(0.0).alias("s"))
+    a, b = F.coalesce(*within), F.array_min(F.array(*apart))
+    return points.select(F.col(cluster).cast("long").alias("own"), F.coalesce(
+        F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)).alias("s"))
+
+
 def zone_quality(points: DataFrame, id_col: str, cluster: str = "cluster", col: str = "z",
                  label: str = "stress_label", acceptable: float = 0.3) -> DataFrame:
     """Size and mean silhouette of every zone, and whether the overall mean is acceptable."""
+    return _by_zone(points, site_silhouettes(points, id_col, cluster, col), cluster, label, acceptable)
+
+
+def zone_separation(points: DataFrame, cluster: str = "cluster", col: str = "z",
+                    label: str = "stress_label", acceptable: float = 0.3) -> DataFrame:
+    """As :func:`zone_quality`, by squared distances and in time linear in the points."""
+    return _by_zone(points, squared_silhouettes(points, cluster, col), cluster, label, acceptable)
+
+
+def _by_zone(points: DataFrame, scores: DataFrame, cluster: str, label: str,
+             acceptable: float) -> DataFrame:
     names = points.select(F.col(cluster).cast("long").alias("own"), label).distinct()
-    zones = site_silhouettes(points, id_col, cluster, col).groupBy("own").agg(
-        F.count(F.lit(1)).alias("n_sites"), F.sum("s").alias("total"))
+    zones = scores.groupBy("own").agg(F.count(F.lit(1)).alias("n_sites"), F.sum("s").alias("total"))
     overall = Window.partitionBy()          # over one row per zone
     sites = F.sum("n_sites").over(overall)
     clusters = F.count(F.lit(1)).over(overall)

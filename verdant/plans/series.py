@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.config import INDICES
+from verdant.config import DEFAULTS, INDICES
 from verdant.operators import series as ser
 from verdant.operators.features import (FEATURE_COLUMNS, PHENOLOGY_COLUMNS,
                                         features_from_smoothed, require_sites)
-from verdant.plans.inputs import usable_observations
+from verdant.operators.observations import distinct_sites, merge_observations, min_observations
+from verdant.plans.inputs import point_exports, usable_observations
 from verdant.plans.sql_fragments import (FEATURE_NAMES, SITE_TABLE_CTE, SMOOTHED_CTE,
                                          USABLE_CTE)
 from verdant.session import work_dir
@@ -139,14 +142,17 @@ SELECT lat, lon, CAST(count(*) AS BIGINT) AS n_obs, """ + ", ".join(
 def first_sites(spark: SparkSession, folder: str, n_sites: int = FIRST_SITES) -> DataFrame:
     """Raw and smoothed NDVI of the first usable sites in (lat, lon) order.
 
-    The first sites are a top-k over the distinct sites; the series rows are
-    then kept by a broadcast semi join (at most ``n_sites`` keys).
+    The sites are chosen by their number of dates.  Only their rows are then read, with
+    their coordinates pushed to the scan, and smoothed.
     """
-    smoothed = smoothed_observations(spark, folder)
-    firsts = (smoothed.select("lat", "lon").distinct()
-              .orderBy("lat", "lon").limit(n_sites))
-    return (smoothed.join(F.broadcast(firsts), ["lat", "lon"], "left_semi")
-            .select("lat", "lon", "date", "ndvi", "ndvi_smooth"))
+    exports = point_exports(spark, folder)
+    firsts = (distinct_sites(exports).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+              .where(F.col("n_dates") >= DEFAULTS.min_obs).orderBy("lat", "lon").limit(n_sites)
+              .select("lat", "lon").collect())
+    chosen = reduce(Column.__or__, [(F.col("lat") == lat) & (F.col("lon") == lon)
+                                    for lat, lon in firsts], F.lit(False))
+    usable = min_observations(merge_observations(exports.where(chosen)), keep_key=True)
+    return ser.smoothed_series(usable).select("lat", "lon", "date", "ndvi", "ndvi_smooth")
 
 
 FIRST_SITES_SQL = f"""WITH {SMOOTHED_CTE},

@@ -74,13 +74,10 @@ def kmeans_zones(spark: SparkSession, folder: str) -> DataFrame:
         "lat", "lon", "cluster", "health_score", "stress_label", "stress_label_code")
 
 
-def _quality(zoned: DataFrame) -> DataFrame:
-    return zn.zone_quality(zoned.withColumn("site_key", site_key()), "site_key")
-
-
 def zone_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Size and mean silhouette of the zones of :func:`kmeans_zones`."""
-    return _quality(zone_sites(site_table(spark, folder)).persist())
+    zoned = zone_sites(site_table(spark, folder)).persist()
+    return zn.zone_quality(zoned.withColumn("site_key", site_key()), "site_key")
 
 
 LABELLED_COLUMNS = (*FEATURE_COLUMNS, "cluster", "stress_label", *PHENOLOGY_COLUMNS)
@@ -94,13 +91,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 def label_sites(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Label usable sites by health zone, export them, train and save the stress forest.
 
-    Writes ``labelled_sites`` and ``zone_quality`` (CSV) and ``stress_model`` under
+    Writes ``labelled_sites`` and ``zone_separation`` (CSV) and ``stress_model`` under
     ``out_dir`` (a fresh folder under the checkpoint directory by default) and
     returns the labelled site table.
     """
     out_dir = out_dir or work_dir(spark, "label-sites")
     zoned = zone_sites(site_table(spark, folder)).persist()
-    write_csv(_quality(zoned), f"{out_dir}/zone_quality")
+    write_csv(zn.zone_separation(zoned), f"{out_dir}/zone_separation")
     labelled = zoned.select(*LABELLED_COLUMNS)
     write_csv(labelled, f"{out_dir}/labelled_sites")
     model = clf.fit_stress_forest(labelled)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from verdant.session import work_dir
+
 
 class SchemaMismatch(ValueError):
     """Raised when an input lacks required columns or stores them with other types."""
@@ -69,6 +71,13 @@ def read_written(like: DataFrame, path: str) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared work folder, and read it from there."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return read_written(df, path)
+
+
 def require_columns(df: DataFrame, columns: tuple[str, ...] | list[str],
                     what: str = "input") -> None:
     """Fail with one error naming every column of ``columns`` that ``df`` lacks."""
