@@ -120,7 +120,8 @@ def copy_groups(docs: DataFrame,
         _hashes(content_hash)(text_of(docs).cast("binary")).alias("hashes"))
     rows = stored(hashed.select("row_id", "row_digest", "n_chars", "hashes.content",
                                 F.col("hashes.sha256").alias("text_sha256")))
-    grouped = rows.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that the join exchanges both sides and a large group can be split.
+    grouped = stored(rows.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     apart = stored(_unlike_first(docs, rows.join(grouped, "content", "left_semi")))
     if apart.isEmpty():
         found = _with_group(rows, ["content"])

@@ -7,6 +7,7 @@ row for each.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,13 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text with surrogates for personal data."""
+    """Every document's text with surrogates for personal data.
+
+    They depend on SURROGATE_KEY.  Without it a key is drawn and forgotten, so nobody can
+    tell the originals, and the next run gives others.
+    """
     docs = documents(spark, folder).select("doc_id", "text")
-    return pii.replace_pii(docs, os.environ.get("SURROGATE_KEY", "no secret"))
+    return pii.replace_pii(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex())
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,19 +143,24 @@ def scan(text: bytes, finder: ahocorasick.Automaton) -> tuple:
     words = text.translate(WORD_BYTES).split()
     line = f" {b' '.join(words).decode(errors='replace')} "
     base, places, labels, freedom = set(), [], set(), []
+    tagged, n_words, counted = False, 0, 0
     for end, (phrase, label) in finder.iter(line):
         if not label:
-            for line in TAG.findall(text.decode(errors="replace")):
-                found = evaluate(leading_expression(line))
-                if found:
-                    labels |= found.labels
-                    freedom.append(found.freedom)
+            tagged = True
             continue
         if phrase in NOTICES:
+            # Matches come in the order of their ends; each word has a space before it.
+            n_words += line.count(" ", counted, end)
+            counted = end
             base.add(label)
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            places.append(n_words - len(phrase.split()))
         labels.add(label)
         freedom.append(FREEDOM[label])
+    for expression in set(TAG.findall(text.decode(errors="replace"))) if tagged else ():
+        found = evaluate(leading_expression(expression))
+        if found:
+            labels |= found.labels
+            freedom.append(found.freedom)
     return (len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), min(freedom, default=0.0))
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -33,6 +34,10 @@ REMEMBERED = 400_000
 #: Bytes of text that are scored together, about.
 SCORED_BYTES = 4 << 20
 PACKED = "bucket int, keys binary, counts binary"
+#: Files of the model that a worker keeps open, at most.
+OPEN_FILES = 400
+#: Words that a model can have: two numbers of words make up a pair's key of 64 bits.
+MOST_WORDS = (1 << 32) - 2
 NONE = -1
 
 #: Ends every text, and is a token; no word equals it, since it is white space.
@@ -65,19 +70,26 @@ def _sum(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[heads], np.add.reduceat(counts, heads) if len(heads) else counts
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in 32 bits if they fit, else in 64."""
+    return counts.astype(np.uint32 if counts.max(initial=0) < 1 << 32 else np.int64)
+
+
 def _packed(bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
     """A row for each bucket; ``bucket`` never falls."""
     cuts = np.flatnonzero(np.diff(bucket, prepend=NONE))
     ends = [*cuts[1:], len(keys)]
+    counts = _narrow(counts)
     return pd.DataFrame({"bucket": bucket[cuts].astype(np.int32),
                          "keys": [keys[a:b].tobytes() for a, b in zip(cuts, ends)],
-                         "counts": [counts[a:b].astype(np.uint32).tobytes()
-                                    for a, b in zip(cuts, ends)]})
+                         "counts": [counts[a:b].tobytes() for a, b in zip(cuts, ends)]})
 
 
 def _unpacked(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    counts = [np.frombuffer(c, np.uint32 if len(c) < len(k) else np.int64)
+              for k, c in zip(group["keys"], group["counts"])]
     return _sum(np.frombuffer(b"".join(group["keys"]), np.uint64),
-                np.frombuffer(b"".join(group["counts"]), np.uint32).astype(np.int64))
+                np.concatenate(counts).astype(np.int64))
 
 
 def _save(folder: str, name: str, array: np.ndarray) -> None:
@@ -117,11 +129,10 @@ class Vocabulary:
     """Words by the order of their hashes, with counts; a word's place is its number."""
 
     def __init__(self, folder: str, n_buckets: int):
-        self.hashes = [_array(folder, f"hashes-{b}", np.uint64) for b in range(n_buckets)]
-        self.counts = [_array(folder, f"counts-{b}", np.int64) for b in range(n_buckets)]
+        self.hashes = Arrays(folder, "hashes", np.uint64, n_buckets)
+        self.counts = Arrays(folder, "counts", np.int64, n_buckets)
         self.starts = np.cumsum([0, *map(len, self.hashes)])
         self.size, self.n_buckets = int(self.starts[-1]), n_buckets
-        self.total = sum(int(c.sum()) for c in self.counts)
 
     def number(self, word: bytes) -> int:
         """The word's number, or NONE."""
@@ -136,11 +147,30 @@ class Vocabulary:
                           self.n_buckets - 1)
 
 
+@lru_cache(OPEN_FILES)
 def _array(folder: str, name: str, dtype) -> np.ndarray:
     path = f"{folder}/{name}.npy"
     return np.load(path, mmap_mode="r") if os.path.exists(path) else np.empty(0, dtype)
 
 
+class Arrays(Sequence):
+    """One array for each bucket, mapped when it is asked for.
+
+    The files that stay open do not grow with the model.
+    """
+
+    def __init__(self, folder: str, name: str, dtype, n_buckets: int):
+        self.folder, self.name, self.dtype, self.n_buckets = folder, name, dtype, n_buckets
+
+    def __len__(self) -> int:
+        return self.n_buckets
+
+    def __getitem__(self, bucket: int) -> np.ndarray:
+        if not 0 <= bucket < self.n_buckets:
+            raise IndexError(bucket)
+        return _array(self.folder, f"{self.name}-{bucket}", self.dtype)
+
+
 def discounts(n: Iterable[int]) -> np.ndarray:
     """What is taken from counts of 0, 1, 2, and 3 or more.
 
@@ -165,28 +195,29 @@ class Model:
 
     def __init__(self, folder: str, n_buckets: int):
         words = self.words = Vocabulary(folder, n_buckets)
-        each = range(n_buckets)
-        self.pairs = [_array(folder, f"pairs-{b}", np.uint64) for b in each]
-        self.pair_counts = [_array(folder, f"pair_counts-{b}", np.uint32) for b in each]
-        self.taken = discounts(sum((_array(folder, f"often-{b}", np.int64) for b in each
-                                    if len(_array(folder, f"often-{b}", np.int64))), np.zeros(4, np.int64)))
+        self.total = sum(int(c.sum()) for c in words.counts)
+        self.pairs = Arrays(folder, "pairs", np.uint64, n_buckets)
+        self.pair_counts = Arrays(folder, "pair_counts", np.uint32, n_buckets)
+        self.taken = discounts(sum((often for often in Arrays(folder, "often", np.int64, n_buckets)
+                                    if len(often)), np.zeros(4, np.int64)))
         # For each word, and the start as the last: followers seen once, twice, more often; all.
-        self.after = [_array(folder, f"after-{b}", np.uint32) for b in each]
-        before = [_array(folder, f"before-{b}", np.uint32) for b in each]
-        self.before = [b if len(b) else np.zeros(len(h), np.uint32)
-                       for b, h in zip(before, words.hashes)]
+        self.after = Arrays(folder, "after", np.uint32, n_buckets)
+        # Every word follows another or the start, so each bucket with words has this array.
+        self.before = Arrays(folder, "before", np.uint32, n_buckets)
         often = sum((np.bincount(np.minimum(b, 5), minlength=6) for b in self.before), np.zeros(6, int))
         self.before_taken = discounts(often[1:5])
         self.kinds = max(1, sum(int(b.sum(dtype=np.int64)) for b in self.before))
         left = self.before_taken @ [0, often[1], often[2], often[3:].sum()]
         self.unknown = (left / self.kinds if often[1:].sum() else 1.0) / (words.size + 1)
 
-    def _of_words(self, arrays: list[np.ndarray], number: np.ndarray, width: int = 0) -> np.ndarray:
+    def _of_words(self, arrays: Arrays, number: np.ndarray, width: int = 0) -> np.ndarray:
         """Values of words, by number in rising order."""
         out = np.zeros((len(number), width) if width else len(number), np.float64)
         bucket = self.words.bucket(number)
         cuts = np.searchsorted(bucket, np.arange(self.words.n_buckets + 1))
         for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if i == j:
+                continue
             at = number[i:j] - self.words.starts[b]
             inside = (at >= 0) & (at < len(arrays[b]))
             out[i:j][inside] = arrays[b][at[inside]]
@@ -247,8 +278,10 @@ def train(docs: DataFrame) -> tuple[str, int]:
         _save(folder, f"counts-{group['bucket'][0]}", counts)
         return pd.DataFrame({"words": [len(hashes)]})
 
-    texts.mapInPandas(count_words, PACKED).groupBy("bucket").applyInPandas(
-        write_words, "words long").agg(F.sum("words")).collect()
+    n_words = texts.mapInPandas(count_words, PACKED).groupBy("bucket").applyInPandas(
+        write_words, "words long").agg(F.sum("words")).first()[0] or 0
+    if n_words > MOST_WORDS:
+        raise ValueError(f"{n_words} different words; a model can have {MOST_WORDS}")
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = Vocabulary(folder, n_buckets)
@@ -266,13 +299,13 @@ def train(docs: DataFrame) -> tuple[str, int]:
         words, b = Vocabulary(folder, n_buckets), int(group["bucket"][0])
         pairs, counts = _unpacked(group)
         _save(folder, f"pairs-{b}", pairs)
-        _save(folder, f"pair_counts-{b}", counts.astype(np.uint32))
+        _save(folder, f"pair_counts-{b}", _narrow(counts))
         _save(folder, f"often-{b}", np.bincount(np.minimum(counts, 5), minlength=6)[1:5])
         first = (pairs >> np.uint64(32)).astype(np.int64) - words.starts[b]
         size = len(words.hashes[b]) + (b == n_buckets - 1)
-        _save(folder, f"after-{b}", np.stack(
+        _save(folder, f"after-{b}", _narrow(np.stack(
             [np.bincount(first[np.minimum(counts, 3) == k], minlength=size) for k in (1, 2, 3)]
-            + [np.bincount(first, counts, size)], 1).astype(np.uint32))
+            + [np.bincount(first, counts, size)], 1).astype(np.int64)))
         second, follows = _sum(pairs & np.uint64(0xFFFFFFFF), np.ones(len(pairs), np.int64))
         return _packed(words.bucket(second.astype(np.int64)), second, follows)
 
@@ -301,9 +334,9 @@ def scores(model: Model, number: Callable[[bytes], int], texts: Iterable[bytes])
     before = np.concatenate([[0], word[:-1]])
     before[starts] = model.words.size  # the start of a text
     counts, share = model.word_values(word)
-    base = np.log10((counts + 1) / (model.words.total + model.words.size + 1))
+    base = np.log10((counts + 1) / (model.total + model.words.size + 1))
     return pd.DataFrame(dict(zip(SCORES, (
-        sizes, np.add.reduceat((counts > 0).astype(np.int64), starts), model.words.total,
+        sizes, np.add.reduceat((counts > 0).astype(np.int64), starts), model.total,
         np.add.reduceat(base, starts),
         np.add.reduceat(model.log10(before, word, share), starts)))))
 

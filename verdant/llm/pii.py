@@ -24,7 +24,8 @@ ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäéèêëíì
              "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 #: Titles that tell a person's gender.
 TITLES = {"male": "Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος",
-          "female": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"}
+          "female": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία",
+          "either": "Dr|Prof"}
 #: Common first names by gender and script; each is replaced by another of its row.
 FIRST_NAMES = {
     "male": ["James John Robert Michael David Thomas Peter Hans Pierre Jean Carlos José".split(),
@@ -44,8 +45,9 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)"
              rf"|(?<![\w.+/-])(?:{_NATIONAL})(?!\w|[.-]\d)",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
+    "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "person": rf"(?<!\p{{L}})(?:{TITLES['male']}|{TITLES['female']})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "person": rf"(?<!\p{{L}})(?:{TITLES['male']}|{TITLES['female']}|{TITLES['either']})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY = "|".join(PATTERNS.values())
 #: Words that can be a name.
@@ -56,7 +58,7 @@ def may_have_entities(text: Column) -> Column:
     """Quick test that only texts without any entity fail."""
     titles = [t + end for row in TITLES.values() for t in row.split("|") for end in (" ", ". ")]
     return reduce(Column.__or__, [text.contains(t) for t in titles],
-                  text.contains("@") | text.rlike("[0-9][0-9.() -]{6}"))
+                  text.contains("@") | text.rlike("[0-9][0-9./() -]{6}"))
 
 
 def _number(key: Column, so_far: Column) -> Column:
@@ -151,6 +153,7 @@ def surrogate(entity: Column, key: Column) -> Column:
                     cipher(F.substr(entity, F.lit(1), F.length(entity) - F.length(top)), own), top))
                 .when(kind == "phone", F.concat(
                     country, cipher(F.substr(entity, F.length(country) + 1), own)))
+                .when(kind == "ssn", cipher(entity, own))
                 .when(kind == "ip", _address(entity, own))
                 .when(kind == "card", _card(entity, own))
                 .otherwise(_person(entity, own)))

@@ -24,8 +24,9 @@ FORMS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20),
 
 #: Characters in a window over a candidate.
 WINDOW = 20
-#: Candidates: runs of at least a window that have a digit.
-CANDIDATE = rf"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+#: Candidates: runs of at least a window that have a digit.  Looked for only where a run
+#: begins, since a long run without digits would else be read again from each character.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
 #: Character classes, the first that fits counts, and the entropy in bits from which a
 #: window looks random.  Random strings have about 3.0, 3.4, 3.9 and 4.1 bits a window.
 CLASSES = [("^[0-9]+$", 2.6), ("^[0-9a-fA-F]+$", 2.9), ("^([0-9A-Z]+|[0-9a-z]+)$", 3.4), ("", 3.6)]

@@ -5,6 +5,7 @@ into symbols: insult, violent verb, person, intention, negation, report, or othe
 Small transducers read these symbols and are composed into one machine:
 
 * ``SPEAKER``, ``MENACE``  a violent verb that the speaker intends is a menace;
+* ``URGE``      one that the speaker wants or tells others to do needs a target after it;
 * ``NEGATION``  what follows a negation weighs less;
 * ``REPORT``    so does what follows a verb of reporting;
 * ``TARGET``    an insult next to a person weighs more, and a menace after the
@@ -42,11 +43,13 @@ WORDS = {
          "idioten dummkopf abschaum imbécile crétin connard estúpido imbécil escoria",
     "H": "kill hurt destroy beat shoot stab töten umbringen tuer frapper matar golpear",
     "Y": "you your yourself dich dir du euch toi te vous tu ti usted ustedes",
-    "E": "they them he she",
+    "E": "they them he she him",
     "P": "i we ich wir je nous yo nosotros",
     "W": "will ll going gonna shall",
+    "V": "want wanna",
+    "G": "go",
     "F": "werde werden vais allons voy vamos",
-    "N": "not no never isn't aren't nicht kein keine nie pas jamais nunca jamás",
+    "N": "not no never nicht kein keine nie pas jamais nunca jamás",
     "R": "said says called wrote reported sagte schrieb nannte disait écrit dijo escribió llamó",
 }
 
@@ -67,8 +70,9 @@ WORD_COST, LONG_TEXT = 0.01, 1000
 BIAS, REJECT_FROM = -2.0, 0.7
 
 Machine = dict[int, dict[str, tuple[int, str, float]]]
-#: Those of :data:`WORDS` and ``.`` for other words; weak insults (i), menaces (M), threats (T).
-SYMBOLS = "IHYEPWFNR.iMT"
+#: Those of :data:`WORDS` and ``.`` for other words; weak insults (i), menaces (M) and those
+#: without a target yet (m), threats to the reader (T) and to others (t).
+SYMBOLS = "IHYEPWFVGNR.iMmTt"
 
 
 def _reach(opens: str, span: int, inside: dict[str, tuple[str, float]]) -> Machine:
@@ -102,23 +106,28 @@ def compose(first: Machine, second: Machine) -> Machine:
     return made
 
 
+#: "I do not want to" is no wish, and "do not go" no order.
+UNWANTED = _reach("N", 2, {"V": (".", 0.0), "G": (".", 0.0)})
 #: "I will" and "we are going to" tell an intention of the speaker, as "voy" does alone.
-SPEAKER = _reach("P", 3, {"W": ("F", 0.0)})
+SPEAKER = _reach("P", 3, {"W": ("F", 0.0), "V": ("G", 0.0)})
 MENACE = _reach("F", 4, {"H": ("M", 0.0)})
+#: "I want to kill", "go kill".
+URGE = _reach("G", 2, {"H": ("m", 0.0)})
 #: "not an idiot" is a weak insult (i), "will not hurt" no menace.
-NEGATION = _reach("N", 2, {"I": ("i", 0.0), "M": ("H", 0.0)})
-REPORT = _reach("R", 6, {"I": ("i", 0.0), "M": ("H", 0.0)})
+NEGATION = _reach("N", 2, {"I": ("i", 0.0), "M": ("H", 0.0), "m": ("H", 0.0)})
+REPORT = _reach("R", 6, {"I": ("i", 0.0), "M": ("H", 0.0), "m": ("H", 0.0)})
 #: "You, I will hurt" is a threat; "he" and "they" make an insult personal, but no threat.
 TARGET = compose(_reach("Y", 4, {"M": ("T", 0.0), "I": ("I", 0.6)}),
                  _reach("E", 4, {"I": ("I", 0.6)}))
-#: "I will hurt you": the target completes the threat.
-PENDING = _reach("M", 4, {"Y": ("T", 0.0)})
-#: Weight of a threat; insults have their own weights.  One common insult to nobody in
+#: "I will hurt you": the target completes the threat.  "We will beat them" can be sport.
+PENDING = _reach("Mm", 4, {"Y": ("T", 0.0), "E": ("t", 0.0)})
+#: Weights of threats; insults have their own weights.  One common insult to nobody in
 #: particular is not yet enough to reject a document; a personal one or a second one is.
-SCORER: Machine = {0: {s: (0, s, 4.0 if s == "T" else 0.0) for s in SYMBOLS}}
+SCORER: Machine = {0: {s: (0, s, {"T": 4.0, "t": 1.5}.get(s, 0.0)) for s in SYMBOLS}}
 
 
-GRAMMAR = reduce(compose, [SPEAKER, MENACE, NEGATION, REPORT, TARGET, PENDING, SCORER])
+GRAMMAR = reduce(compose, [UNWANTED, SPEAKER, MENACE, URGE, NEGATION, REPORT, TARGET, PENDING,
+                           SCORER])
 
 
 def clause_weight(words: Iterable[tuple[str, float]], grammar: Machine = GRAMMAR) -> float:
@@ -159,12 +168,15 @@ class Lexicon:
 
     def worst_passage(self, text: bytes) -> float:
         """Highest weight of any run of clauses of a UTF-8 text, 0 without insult or threat."""
+        text = text.translate(LOWER_BYTES)
+        for contraction in (b"n't", "n’t".encode()):
+            text = text.replace(contraction, b" not")
         line = f" {text.translate(WORD_BYTES).decode(errors='replace')} "
         if next(self.finder.iter(line), None) is None:
             return 0.0
         worst = passage = 0.0
         n_words = 0
-        for clause in re.split(rb"[.!?;\n]+", text.translate(LOWER_BYTES)):
+        for clause in re.split(rb"[.!?;\n]+", text):
             words = clause.translate(WORD_BYTES).decode(errors="replace").split()
             n_words += len(words)
             passage = max(0.0, passage - WORD_COST * len(words))
@@ -225,8 +237,8 @@ def learn_insults(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
               .orderBy(F.xxhash64("_id"), "toxic").limit(LABELLED_DOCUMENTS))
     sample = docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("_id")).select(
         text_of(docs).cast("binary").alias("text"), "toxic")
-    # Copies of one text would make all of its words look toxic.
-    sample = sample.dropDuplicates(["text"])
+    # Copies of one text would make all of its words look toxic; one toxic label is enough.
+    sample = sample.groupBy("text").agg(F.max("toxic").alias("toxic"))
     counts = stored(sample.mapInPandas(_count_entries, "entry string, toxic long, others long")
                     .groupBy("entry").agg(F.sum("toxic").alias("toxic"),
                                           F.sum("others").alias("others")))
