@@ -39,6 +39,7 @@ CASES = [
     ("weather", "weather_joined_observations", "WEATHER_JOINED_OBSERVATIONS_SQL"),
     ("weather", "minmax_scale", "MINMAX_SCALE_SQL"),
     ("weather", "multivariate_windows_job", "MULTIVARIATE_WINDOWS_SQL"),
+    ("weather", "season_weather", "SEASON_WEATHER_SQL"),
     ("sequences", "forecast_windows", "FORECAST_WINDOWS_SQL"),
     ("sequences", "chronological_split", "CHRONOLOGICAL_SPLIT_SQL"),
     ("rules", "rule_label_observations", "RULE_LABEL_OBSERVATIONS_SQL"),

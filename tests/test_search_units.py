@@ -67,3 +67,21 @@ def test_squared_silhouettes_equal_a_plain_version(spark):
     assert {r["n_sites"] for r in zones} == {15, 1}
     assert zones[0]["silhouette"] == pytest.approx(np.mean(want)) and zones[0]["acceptable"]
     assert zone_separation(rows.where("cluster = 0")).first()["mean_s"] is None
+
+
+def test_pixels_inside_a_boundary_however_it_is_listed(spark):
+    # An arrowhead with a notch from below, on a grid of points that touches its edges.
+    corners = [(0.0, 0.0), (4.0, 8.0), (8.0, 0.0), (4.0, 4.0)]  # lon, lat
+    pixels = [(float(y), float(x)) for x in range(-1, 10) for y in range(-1, 10)]
+    inside = {(y, x) for y, x in pixels if 0 <= x <= 8 and min(x, 8 - x) <= y <= 2 * min(x, 8 - x)}
+    shapes = {f"{way} {k}": (c[k:] + c[:k])[::way] for k in range(4) for way in (1, -1) for c in [corners]}
+    shapes["more corners"] = [(0.0, 0.0), (1.0, 2.0), (4.0, 8.0), (8.0, 0.0), (6.0, 2.0), (4.0, 4.0)]
+    shapes["line"] = corners[:2]
+    fields = spark.createDataFrame([(n, [(y, x) for x, y in c]) for n, c in shapes.items()],
+                                   "area_id string, corners array<struct<lat:double,lon:double>>")
+    table = spark.createDataFrame(pixels + [(None, 1.0)], "lat double, lon double")
+    found = {}
+    for r in sp.pixels_in_fields(table, fields).collect():
+        found.setdefault(r["area_id"], []).append((r["lat"], r["lon"]))
+    assert set(found) == set(shapes) - {"line"}
+    assert all(len(f) == len(inside) and set(f) == inside for f in found.values())

@@ -33,11 +33,14 @@ def fit_forecaster(train: DataFrame, reg: float = 0.0):
     return LinearRegression(regParam=reg, featuresCol="features", labelCol="label").fit(data)
 
 
+def predict(model, windows: DataFrame) -> DataFrame:
+    """Add ``prediction``, the value that follows ``x``."""
+    return model.transform(windows.withColumn("features", array_to_vector("x"))).drop("features")
+
+
 def forecast(model, windows: DataFrame) -> DataFrame:
     """Add ``prediction`` and ``error`` = |y - prediction|."""
-    scored = model.transform(windows.withColumn("features", array_to_vector("x")))
-    return (scored.withColumn("error", F.abs(F.col("y") - F.col("prediction")))
-            .drop("features"))
+    return predict(model, windows).withColumn("error", F.abs(F.col("y") - F.col("prediction")))
 
 
 def rmse(scored: DataFrame) -> float | None:

@@ -32,6 +32,22 @@ def forecast_windows(obs: DataFrame, length: int = 5, value: str = "ndvi") -> Da
                     F.col(value).alias("y")))
 
 
+def latest_values(obs: DataFrame, length: int, value: str = "ndvi") -> DataFrame:
+    """The ``length`` latest non-NULL values of each site, in date order, as ``x``.
+
+    Sites with fewer values are left out; ``last_date`` is the date of the last one.
+    """
+    df = obs.where(F.col(value).isNotNull())
+    df = df if "site_key" in df.columns else df.withColumn("site_key", site_key())
+    newest = Window.partitionBy("site_key").orderBy(F.desc("date"))
+    latest = df.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= length)
+    sites = latest.groupBy("site_key", "lat", "lon").agg(
+        F.array_sort(F.collect_list(F.struct("date", value))).alias("rows"))
+    return sites.where(F.size("rows") == length).select(
+        "lat", "lon", F.element_at("rows", -1)["date"].alias("last_date"),
+        F.col(f"rows.{value}").alias("x"))
+
+
 def multivariate_windows(rows: DataFrame, features: list[str], length: int = 10,
                          within: str | None = None) -> DataFrame:
     """Sliding ``length``-step windows of several features per site.

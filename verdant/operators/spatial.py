@@ -115,6 +115,72 @@ def area_scenes(pixels: DataFrame, areas: DataFrame,
             .select("area_id", "scene_id", "date", "cloud_pct", "n_pixels"))
 
 
+def _boundary_edges(corners: Column) -> Column:
+    """Edges of a polygon, each from its lower to its upper end, whatever way it is listed."""
+    def edge(corner: Column, i: Column) -> Column:
+        ends = F.array(*[F.struct(c["lat"].alias("y"), c["lon"].alias("x")) for c in (
+            corner, F.get(corners, (i + 1) % F.size(corners)))])
+        return F.struct(F.array_min(ends).alias("low"), F.array_max(ends).alias("high"))
+
+    return F.transform(corners, edge)
+
+
+def _within_edges(edges: Column, x: Column, y: Column) -> Column:
+    """Whether a point lies inside a polygon, which may be concave, or on its edge."""
+    def side(e: Column) -> Column:
+        """Below 0 left of the edge's line, 0 on it."""
+        return ((x - e["low"]["x"]) * (e["high"]["y"] - e["low"]["y"])
+                - (e["high"]["x"] - e["low"]["x"]) * (y - e["low"]["y"]))
+
+    def touches(e: Column) -> Column:
+        return (side(e) == 0) & y.between(e["low"]["y"], e["high"]["y"]) & x.between(
+            F.least(e["low"]["x"], e["high"]["x"]), F.greatest(e["low"]["x"], e["high"]["x"]))
+
+    # A ray to the right leaves the polygon as often as it enters, unless it starts inside.
+    crossed = F.filter(edges, lambda e: (e["low"]["y"] <= y) & (y < e["high"]["y"]) & (side(e) < 0))
+    return F.exists(edges, touches) | (F.size(crossed) % 2 == 1)
+
+
+def pixels_in_fields(pixels: DataFrame, fields: DataFrame) -> DataFrame:
+    """Pairs of (pixel, field) with the pixel inside the field's boundary or on its edge.
+
+    ``fields`` has ``corners``, an array of ``lat`` and ``lon`` with any number of corners in
+    either direction; coordinates count as a plane.  As with circles, each field is on the grid
+    that fits its extent, where it touches four cells at most.
+    """
+    box = {f"{name}_{c}": of(F.col(f"corners.{c}")) for c in ("lat", "lon")
+           for name, of in (("min", F.array_min), ("max", F.array_max))}
+    extent = F.greatest(F.col("max_lat") - F.col("min_lat"), F.col("max_lon") - F.col("min_lon"))
+    fields = fields.where(F.size("corners") > 2).withColumns(
+        box | {"edges": _boundary_edges(F.col("corners"))}).withColumn(
+            "grid", F.pow(F.lit(4.0), F.ceil(F.log(4.0, F.greatest(extent, F.lit(1e-6))))))
+    grids = [r[0] for r in fields.select("grid").distinct().collect()]
+    px = pixels.withColumn("grid", F.explode(F.array(*map(F.lit, grids)).cast("array<double>")))
+    for c in ("lat", "lon"):
+        px = px.withColumn(f"cell_{c}", F.floor(F.col(c) / F.col("grid")))
+        fields = fields.withColumn(f"cell_{c}", F.explode(F.sequence(
+            F.floor(F.col(f"min_{c}") / F.col("grid")), F.floor(F.col(f"max_{c}") / F.col("grid")))))
+    keys = ["grid", "cell_lat", "cell_lon"]
+    return px.join(fields, keys).where(_within_edges(F.col("edges"), F.col("lon"), F.col("lat"))
+                                       ).drop(*keys, *box, "edges", "corners")
+
+
+def field_condition(pixels: DataFrame, fields: DataFrame, ndvi_stress: float = DEFAULTS.ndvi_stress,
+                    ndwi_stress: float = DEFAULTS.ndwi_stress) -> DataFrame:
+    """How green each field is in each scene, and what share of its pixels is stressed.
+
+    One row per ``area_id`` and ``scene_id`` with a pixel in the field.  A pixel is stressed if
+    both NDVI and NDWI are low; one without an index is not.
+    """
+    stressed = (F.col("ndvi") < ndvi_stress) & (F.col("ndwi") < ndwi_stress)
+    inside = pixels_in_fields(with_indices(pixels).select(
+        "scene_id", "date", "lat", "lon", "ndvi", "ndwi"), fields.select("area_id", "corners"))
+    return inside.groupBy("area_id", "scene_id").agg(
+        F.min("date").alias("date"), F.count(F.lit(1)).alias("n_pixels"),
+        F.avg("ndvi").alias("ndvi_mean"), F.avg("ndwi").alias("ndwi_mean"),
+        (F.count_if(stressed) / F.count(F.lit(1))).alias("stressed_share"))
+
+
 def _unit_hash(*cols: Column) -> Column:
     """Deterministic uniform number in [0, 1) from the given columns."""
     return (F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")

@@ -36,3 +36,23 @@ def attach_weather(obs: DataFrame, daily: DataFrame) -> DataFrame:
     """
     return obs.join(daily.select("area_id", "date", *WEATHER_COLUMNS),
                     ["area_id", "date"], "left")
+
+
+def weather_of_seasons(seasons: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add to each season the weather of its area from green-up to senescence.
+
+    ``weather_days`` counts the days with weather, ``precipitation_days`` those whose rain is
+    known, since gaps make ``precipitation_total`` too low.  A season is matched month by month,
+    so it meets its own days and those of two more months at most.
+    """
+    first, last = F.col("green_up_date"), F.col("senescence_date")
+    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
+    days = daily.select(F.col("area_id").alias("of_area"), "date", *WEATHER_COLUMNS,
+                        F.trunc("date", "month").alias("of_month"))
+    met = seasons.withColumn("month", F.explode_outer(months)).join(
+        days, (F.col("area_id") == F.col("of_area")) & (F.col("month") == F.col("of_month"))
+        & F.col("date").between(first, last), "left")
+    return met.groupBy(*seasons.columns).agg(
+        F.count("date").alias("weather_days"), F.avg("temperature").alias("temperature_mean"),
+        F.avg("humidity").alias("humidity_mean"), F.sum("precipitation").alias("precipitation_total"),
+        F.count("precipitation").alias("precipitation_days"))

@@ -5,24 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.config import DEFAULTS
 from verdant.operators import anomaly as an
 from verdant.operators import forecast as fc
-from verdant.operators.sequences import MinMaxScaling, chronological_split, multivariate_windows
-from verdant.plans.sequences import forecast_window_table
+from verdant.operators.sequences import (MinMaxScaling, chronological_split, forecast_windows,
+                                         latest_values, multivariate_windows)
+from verdant.plans.inputs import usable_observations
 from verdant.plans.weather import WINDOW_FEATURES, WINDOW_LENGTH, joined_observations
 
 BOTTLENECK = 6
+#: Latest NDVI values of a site that the forecaster reads.
+FORECASTER_VALUES = 10
+
+
+def _trained_forecaster(usable: DataFrame):
+    """Windows by split, and the forecaster fitted on those to train on (None without any)."""
+    windows = fc.split_windows(forecast_windows(usable, FORECASTER_VALUES), "target_date").persist()
+    train = windows.where(F.col("split") == "train")
+    return windows, None if train.isEmpty() else fc.fit_forecaster(train)
 
 
 def forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Windows by split, with the forecast of a model fitted on those to train on."""
-    windows = fc.split_windows(forecast_window_table(spark, folder), "target_date").persist()
-    if windows.isEmpty():
+    windows, model = _trained_forecaster(usable_observations(spark, folder))
+    if model is None:
         return windows.withColumns({"prediction": F.lit(0.0), "error": F.lit(0.0)})
-    model = fc.fit_forecaster(windows.where(F.col("split") == "train"))
     return fc.forecast(model, windows)
 
 
+def stress_outlook(spark: SparkSession, folder: str,
+                   threshold: float = DEFAULTS.ndvi_stress) -> DataFrame:
+    """The NDVI to expect at every site's next observation, and whether it means stress.
+
+    A forecast follows from a site's latest values alone; sites with fewer of them than the
+    forecaster reads have none.
+    """
+    usable = usable_observations(spark, folder)
+    _, model = _trained_forecaster(usable)
+    latest = latest_values(usable, FORECASTER_VALUES)
+    forecast = (latest.limit(0).withColumn("prediction", F.lit(0.0)) if model is None
+                else fc.predict(model, latest))
+    return forecast.select(
+        "lat", "lon", "last_date", F.element_at("x", -1).alias("last_ndvi"),
+        F.col("prediction").alias("ndvi_forecast"),
+        (F.col("prediction") < threshold).alias("stress_expected"))
+
+
 def forecaster_report(spark: SparkSession, folder: str) -> DataFrame:
     """Forecaster's mean squared error in every split, beside that of repeating the last value."""
     repeated = F.col("y") - F.element_at("x", -1)

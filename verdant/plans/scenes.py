@@ -135,6 +135,17 @@ def recent_clear_pixels(px: DataFrame, as_of: str = AS_OF_DATE,
     return kept.join(clear, "scene_id", "left_semi")
 
 
+def field_stress(spark: SparkSession, folder: str, fields: DataFrame) -> DataFrame:
+    """Greenness and share of stress of each field in every clear scene.
+
+    ``fields`` has ``area_id`` and ``corners``, the field's boundary.
+    """
+    px = pixels(spark, folder)
+    clear = sp.cloud_filter(px, DEFAULTS.cloud_limit).select("scene_id", F.col("date").alias("_date"))
+    kept = sp.cloud_mask(px).join(clear, "scene_id").withColumn("date", F.col("_date"))
+    return sp.field_condition(kept, fields)
+
+
 def median_composite(spark: SparkSession, folder: str) -> DataFrame:
     """Cloud-free per-location median of each band over recent clear scenes."""
     px = recent_clear_pixels(pixels(spark, folder))

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.operators.features import site_features
 from verdant.operators.sequences import MinMaxScaling, multivariate_windows
-from verdant.operators.weather import WEATHER_COLUMNS, attach_weather, daily_weather
-from verdant.plans.inputs import clean_observations
-from verdant.plans.sql_fragments import CLEAN_OBSERVATIONS_CTE
+from verdant.operators.series import whole_site
+from verdant.operators.weather import (WEATHER_COLUMNS, attach_weather, daily_weather,
+                                       weather_of_seasons)
+from verdant.plans.inputs import clean_observations, usable_observations
+from verdant.plans.sql_fragments import CLEAN_OBSERVATIONS_CTE, SITE_TABLE_CTE
 from verdant.session import work_dir
 from verdant.sources.tables import read_written, table_path, write_partitions
-from verdant.sources.weather import quarantined_responses, read_weather_responses
+from verdant.sources.weather import PARAMETERS, quarantined_responses, read_weather_responses
 
 WINDOW_FEATURES = ["ndvi", "temperature", "humidity"]
 WINDOW_LENGTH = 10
@@ -42,11 +45,12 @@ def weather_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_weather_daily(daily: DataFrame, path: str) -> None:
-    """Write the daily weather table, one folder per area; other areas stay as they are."""
-    write_partitions(daily, path, ["area_id"])
+    """Write the daily weather table, one folder per area; other areas stay as they are.
 
+    The id is also kept in the files, since a folder's name cannot tell '' from NULL.
+    """
+    write_partitions(daily.withColumn("folder_area", F.col("area_id")), path, ["folder_area"])
 
-_PARAM_KEYS = {"T2M": "temperature", "RH2M": "humidity", "PRECTOTCORR": "precipitation"}
 
 WEATHER_DAILY_CTE = """
 usable_responses AS (
@@ -73,7 +77,7 @@ response_values AS (
     f"    CASE WHEN TRY_CAST(json_extract(body, '$.properties.parameter.{p}.\"' || k || '\"') AS DOUBLE)"
     f" = fill THEN NULL ELSE TRY_CAST(json_extract(body, '$.properties.parameter.{p}.\"' || k || '\"')"
     f" AS DOUBLE) END AS {name}"
-    for p, name in _PARAM_KEYS.items()) + """
+    for p, name in PARAMETERS.items()) + """
   FROM response_days
 ),
 ranked_values AS (
@@ -110,6 +114,27 @@ joined AS (
 WEATHER_JOINED_OBSERVATIONS_SQL = f"WITH {WEATHER_JOINED_CTE}\nSELECT * FROM joined"
 
 
+def season_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's greenness and stress beside the weather of its growing season."""
+    usable = usable_observations(spark, folder).withColumn(
+        "area_id", F.min("area_id").over(whole_site()))
+    seasons = site_features(usable, with_phenology=True, within=("area_id",)).select(
+        "lat", "lon", "area_id", "green_up_date", "senescence_date", "ndvi_mean",
+        "dual_stress_fraction")
+    return weather_of_seasons(seasons, weather_daily_table(spark, folder))
+
+
+SEASON_WEATHER_SQL = f"""WITH {SITE_TABLE_CTE}, {WEATHER_DAILY_CTE},
+areas AS (SELECT lat, lon, min(area_id) AS area_id FROM clean GROUP BY lat, lon)
+SELECT s.lat, s.lon, a.area_id, s.green_up_date, s.senescence_date, s.ndvi_mean,
+       s.dual_stress_fraction, count(w.date) AS weather_days,
+       avg(w.temperature) AS temperature_mean, avg(w.humidity) AS humidity_mean,
+       sum(w.precipitation) AS precipitation_total, count(w.precipitation) AS precipitation_days
+FROM site_table s JOIN areas a USING (lat, lon)
+LEFT JOIN weather w ON w.area_id = a.area_id AND w.date BETWEEN s.green_up_date AND s.senescence_date
+GROUP BY ALL"""
+
+
 def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
     """NDVI, temperature and humidity scaled to [0, 1] by their global range."""
     joined = joined_observations(spark, folder)
