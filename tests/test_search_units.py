@@ -1,6 +1,7 @@
 """Searches in space and separation of zones against plain versions, on made-up points."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +86,41 @@ def test_pixels_inside_a_boundary_however_it_is_listed(spark):
         found.setdefault(r["area_id"], []).append((r["lat"], r["lon"]))
     assert set(found) == set(shapes) - {"line"}
     assert all(len(f) == len(inside) and set(f) == inside for f in found.values())
+
+
+def test_scan_for_a_place_skips_row_groups_far_from_it(spark, tmp_path):
+    chance = np.random.default_rng(8)
+    points = chance.uniform([29, 73], [33, 77], (20_000, 2)).tolist()
+    pixels = spark.createDataFrame([(float(a), float(b)) for a, b in points], "lat double, lon double")
+    sp.along_curve(pixels).write.option("parquet.block.size", 16_384).parquet(str(tmp_path / "pixels"))
+    stored = spark.read.parquet(str(tmp_path / "pixels"))
+    circles = spark.createDataFrame([(30.0, 74.0, 9000.0), (32.5, 76.5, 20_000.0), (None, None, None)],
+                                    "circle_lat double, circle_lon double, r double")
+    near = sp.pixels_near_boxes(stored, circles, F.col("r"))
+    groups = [g for f in (tmp_path / "pixels").glob("*.parquet") for m in [pq.ParquetFile(f).metadata]
+              for g in map(m.row_group, range(m.num_row_groups))]
+    boxes = near.agg(F.min("lat"), F.max("lat")).first()
+    assert near.count() < 300 and boxes[0] < 30.1 and boxes[1] > 32.4
+
+    def may_match(group):
+        (a, b), (c, d) = ((s.min, s.max) for s in (group.column(k).statistics for k in range(2)))
+        return any(a <= y + e and b >= y - e and c <= x + e and d >= x - e
+                   for y, x, e in ((30.0, 74.0, 0.1), (32.5, 76.5, 0.22)))
+
+    assert len(groups) > 4 and sum(map(may_match, groups)) <= len(groups) / 2
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(lat" in plan.split("PushedFilters")[1]
+    inside = sp.pixels_in_circles(stored, circles, radius="r").count()
+    everywhere = sp.pixels_near_circles(pixels, circles, F.col("r")).where(
+        sp.haversine_m("circle_lat", "circle_lon", "lat", "lon") <= F.col("r")).count()
+    assert inside == everywhere > 0
+
+
+@pytest.mark.parametrize("centre", [(89.99, 10.0), (0.0, 179.99), (-60.0, -179.999), (10.0, 20.0)])
+def test_boxes_hold_circles_at_poles_and_the_date_line(spark, centre):
+    around = [(centre[0] + a, (centre[1] + b + 180) % 360 - 180) for a in (-0.02, 0, 0.009) for b in (-0.03, 0, 0.03)]
+    pixels = spark.createDataFrame([(min(a, 90.0), b) for a, b in around], "lat double, lon double")
+    circle = spark.createDataFrame([centre], "circle_lat double, circle_lon double")
+    exact = pixels.crossJoin(circle).where(
+        sp.haversine_m("circle_lat", "circle_lon", "lat", "lon") <= 3000).count()
+    assert sp.pixels_in_circles(pixels, circle, radius_m=3000).count() == exact > 1

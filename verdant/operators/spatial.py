@@ -13,6 +13,7 @@ broadcast threshold and otherwise runs a sort-merge join whose skewed cells
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from verdant.operators.stats import scalars
 from verdant.sources.tables import stored
 
 
+#: Boxes that a scan for pixels near circles looks into, at most.
+BOXES = 32
+
+
 def cloud_filter(pixels: DataFrame, limit: float = DEFAULTS.cloud_limit) -> DataFrame:
     """Scenes whose every row has ``cloud_pct`` strictly below ``limit``."""
     return (pixels.groupBy("scene_id")
@@ -82,6 +87,51 @@ def pixels_near_circles(pixels: DataFrame, circles: DataFrame, radius: Column,
     return px.join(circles, ["cube_edge", *names]).drop("cube_edge", *names)
 
 
+def curve_place(lat: Column, lon: Column, bits: int = 16) -> Column:
+    """Place of a point on a Z-shaped curve through a grid: near places are near on the ground."""
+    y, x = (F.least(F.greatest(F.floor((c + half) / (2 * half) * (1 << bits)), F.lit(0)),
+                    F.lit((1 << bits) - 1)) for c, half in ((lat, 90.0), (lon, 180.0)))
+    return reduce(Column.__add__, [
+        (F.shiftright(c, k).bitwiseAND(F.lit(1))) * (1 << (2 * k + step))
+        for k in range(bits) for step, c in enumerate((x, y))])
+
+
+def along_curve(pixels: DataFrame) -> DataFrame:
+    """``pixels`` in the order of :func:`curve_place`.
+
+    Written in this order, each row group covers a small patch, and a scan for a few places
+    skips most of them (:func:`pixels_near_boxes`).
+    """
+    place = curve_place(F.col("lat"), F.col("lon"))
+    return pixels.withColumn("curve_place", place).repartitionByRange("curve_place").sortWithinPartitions(
+        "curve_place").drop("curve_place")
+
+
+def pixels_near_boxes(pixels: DataFrame, circles: DataFrame, radius: Column,
+                      earth_radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """Pixels in one of a few boxes that hold all circles, as a filter that reaches the scan.
+
+    Circles that are near each other on the curve share a box; there are :data:`BOXES` at most.
+    """
+    lat, lon = F.col("circle_lat"), F.col("circle_lon")
+    # A little more than the angle of the radius, for rounding.
+    angle = radius / earth_radius_m * 1.000001 + 1e-9
+    pole = F.abs(F.radians(lat)) + angle >= math.pi / 2
+    width = F.degrees(F.asin(F.least(F.sin(angle) / F.cos(F.radians(lat)), F.lit(1.0))))
+    round_earth = pole | (angle >= math.pi / 2) | (F.abs(lon) + width > 180)
+    boxes = circles.where(radius >= 0).select(
+        curve_place(lat, lon).alias("place"),
+        (lat - F.degrees(angle)).alias("south"), (lat + F.degrees(angle)).alias("north"),
+        F.when(round_earth, -math.inf).otherwise(lon - width).alias("west"),
+        F.when(round_earth, math.inf).otherwise(lon + width).alias("east"))
+    cuts = boxes.agg(F.percentile_approx("place", [k / BOXES for k in range(1, BOXES)])).first()[0] or []
+    run = reduce(Column.__add__, [(F.col("place") > c).cast("int") for c in sorted(set(cuts))], F.lit(0))
+    found = boxes.groupBy(run.alias("run")).agg(F.min("south"), F.max("north"), F.min("west"), F.max("east"))
+    return pixels.where(reduce(Column.__or__, [
+        F.col("lat").between(south, north) & F.col("lon").between(west, east)
+        for _, south, north, west, east in found.collect()], F.lit(False)))
+
+
 def pixels_in_circles(pixels: DataFrame, circles: DataFrame,
                       radius: str | None = None, radius_m: float | None = None,
                       earth_radius_m: float = EARTH_RADIUS_M) -> DataFrame:
@@ -94,7 +144,8 @@ def pixels_in_circles(pixels: DataFrame, circles: DataFrame,
     r = F.lit(float(radius_m)) if radius_m is not None else F.col(radius)
     dist = haversine_m(F.col("circle_lat"), F.col("circle_lon"), F.col("lat"), F.col("lon"),
                        earth_radius_m)
-    return pixels_near_circles(pixels, circles, r, earth_radius_m).where(dist <= r)
+    near = pixels_near_boxes(pixels, circles, r, earth_radius_m)
+    return pixels_near_circles(near, circles, r, earth_radius_m).where(dist <= r)
 
 
 def area_scenes(pixels: DataFrame, areas: DataFrame,

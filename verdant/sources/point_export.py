@@ -110,14 +110,20 @@ def read_point_export_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files at ``path`` by their first line; only names and headers reach the driver."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
-        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"),
-        "value")
-    found: dict[str, list[str]] = {}
-    for row in lines.groupBy("file").agg(F.min_by("value", "line").alias("header")).collect():
-        found.setdefault(row["header"], []).append(row["file"])
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The files at ``path`` by their first line, and by whether a record spans several lines.
+
+    Where each line has an even number of quotes, no line break is inside a field.  Only
+    names and headers reach the driver.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value", (quotes % 2 == 1).alias("open"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line"))
+    found: dict[tuple[str, bool], list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "line").alias("header"),
+                                         F.max("open").alias("spans")).collect():
+        found.setdefault((row["header"], row["spans"]), []).append(row["file"])
     return found
 
 
@@ -129,21 +135,23 @@ def read_original_export(spark: SparkSession, path: str) -> DataFrame:
     geometry gives NULL for it.  If required columns are missing, one error names
     them all.  An empty field is NULL.  ``area_id`` and ``fetched_at`` are not part
     of such files; ``area_id`` is NULL here and ``fetched_at`` absent.
+
+    A large file is read by many tasks, unless it has line breaks inside quotes.
     """
     fields = [f for f in POINT_EXPORT_SCHEMA.fields if f.name not in ("area_id", "fetched_at")]
     files_of = _files_by_header(spark, path)
     headers = {header: [c.strip("\ufeff ").lower() for c in next(csv.reader([header]))]
-               for header in files_of}
+               for header, _ in files_of}
     missing = sorted({c for names in headers.values() for c in REQUIRED_IN_EXPORT_FILES
                       if c not in names}, key=REQUIRED_IN_EXPORT_FILES.index)
     if missing or not headers:
         raise SchemaMismatch("original export: missing columns: "
                              + ", ".join(missing or REQUIRED_IN_EXPORT_FILES))
     parts = []
-    for header, files in files_of.items():
+    for (header, spans), files in files_of.items():
         names = headers[header]
         raw = (spark.read.schema(", ".join(f"c{i} string" for i in range(len(names))))
-               .option("header", True).option("escape", '"').option("multiLine", True)
+               .option("header", True).option("escape", '"').option("multiLine", spans)
                .option("mode", "FAILFAST").csv(files))
         columns = []
         for f in fields:
