@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from verdant.sources.csv_records import csv_records, quotes
 from verdant.sources.tables import SchemaMismatch, read_declared
 
 POINT_EXPORT_SCHEMA = T.StructType([
@@ -114,16 +115,17 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, bool], l
     """The files at ``path`` by their first line, and by whether a record spans several lines.
 
     Where each line has an even number of quotes, no line break is inside a field.  Only
-    names and headers reach the driver.
+    names and headers reach the driver.  A file that ends inside a field is an error.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), "value", (quotes % 2 == 1).alias("open"),
+        F.col("_metadata.file_path").alias("file"), "value", (quotes(F.col("value")) % 2).alias("odd"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line"))
     found: dict[tuple[str, bool], list[str]] = {}
     for row in lines.groupBy("file").agg(F.min_by("value", "line").alias("header"),
-                                         F.max("open").alias("spans")).collect():
-        found.setdefault((row["header"], row["spans"]), []).append(row["file"])
+                                         F.sum("odd").alias("odd")).collect():
+        if row["odd"] % 2:
+            raise SchemaMismatch(f"original export: a quote is never closed in {row['file']}")
+        found.setdefault((row["header"], row["odd"] > 0), []).append(row["file"])
     return found
 
 
@@ -136,7 +138,8 @@ def read_original_export(spark: SparkSession, path: str) -> DataFrame:
     them all.  An empty field is NULL.  ``area_id`` and ``fetched_at`` are not part
     of such files; ``area_id`` is NULL here and ``fetched_at`` absent.
 
-    A large file is read by many tasks, unless it has line breaks inside quotes.
+    A large file is read by many tasks.  Where it has line breaks inside quotes, its
+    records are put together first, which takes two exchanges.
     """
     fields = [f for f in POINT_EXPORT_SCHEMA.fields if f.name not in ("area_id", "fetched_at")]
     files_of = _files_by_header(spark, path)
@@ -150,9 +153,13 @@ def read_original_export(spark: SparkSession, path: str) -> DataFrame:
     parts = []
     for (header, spans), files in files_of.items():
         names = headers[header]
-        raw = (spark.read.schema(", ".join(f"c{i} string" for i in range(len(names))))
-               .option("header", True).option("escape", '"').option("multiLine", spans)
-               .option("mode", "FAILFAST").csv(files))
+        schema = ", ".join(f"c{i} string" for i in range(len(names)))
+        if spans:
+            raw = csv_records(spark, files).where("NOT is_first").select(F.from_csv(
+                "record", schema, {"escape": '"', "mode": "FAILFAST"}).alias("fields")).select("fields.*")
+        else:
+            raw = (spark.read.schema(schema).option("header", True).option("escape", '"')
+                   .option("mode", "FAILFAST").csv(files))
         columns = []
         for f in fields:
             name = EXPORT_NAMES.get(f.name, f.name)
