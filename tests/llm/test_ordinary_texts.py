@@ -81,3 +81,40 @@ def test_large_counts_are_kept_whole():
     packed = ngram_lm._packed(np.array([0, 1]), keys, counts)
     again = ngram_lm._unpacked(packed)
     assert again[0].tolist() == [1, 2] and again[1].tolist() == [1 << 40, 3]
+
+
+def _is_valid_iban(text):
+    text = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
+
+
+def test_account_numbers_stay_valid_and_of_their_country(spark):
+    # Published example numbers, one of them with a wrong check digit, and words beside them.
+    accounts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19",
+                "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947", "RO49 AAAA 1B31 0075 9384 0000",
+                "MT84MALT011000012345MTLCAST001S", "IT60 X054 2811 1010 0000 0123 456",
+                "DE88 3704 0044 0532 0130 00"]
+    rows = spark.createDataFrame([(i, f"IBAN {a} BIC GENODEF1XYZ") for i, a in enumerate(accounts)],
+                                 "doc_id int, text string")
+    assert rows.where(pii.may_have_entities(F.col("text"))).count() == len(accounts)
+    new = [r["text"] for r in pii.replace_pii(rows, "key").orderBy("doc_id").collect()]
+    assert len(set(new)) == len(accounts)
+    for old, text in zip(accounts, new):
+        assert text.startswith("IBAN ") and text.endswith(" BIC GENODEF1XYZ")
+        account = text.removeprefix("IBAN ").removesuffix(" BIC GENODEF1XYZ")
+        assert account[:2] == old[:2] and account[4:] != old[4:] and len(account) == len(old)
+        assert [c.isdigit() for c in account] == [c.isdigit() for c in old]
+        assert _is_valid_iban(account) == _is_valid_iban(old)
+
+
+def test_offices_are_not_names(spark):
+    texts = ["Thank you, Mr President. The President left.", "Herr Dr. Weber kam. Weber und ein Dr. gingen.",
+             "Mr President Mary Ng spoke. President Ng left."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    first, second, third = (r["text"] for r in pii.replace_pii(rows, "key").orderBy("doc_id").collect())
+    assert first == texts[0]
+    name = second.split()[2]
+    assert name != "Weber" and second == texts[1].replace("Weber", name)
+    given, name = third.split()[2:4]
+    assert given != "Mary" and name != "Ng"
+    assert third == f"Mr President {given} {name} spoke. President {name} left."

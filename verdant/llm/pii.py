@@ -26,6 +26,11 @@ ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäéèêëíì
 TITLES = {"male": "Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος",
           "female": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία",
           "either": "Dr|Prof"}
+#: Ranks and offices between a title and a name; they are no names themselves.
+OFFICES = ("Ambassador|Chairman|Chairwoman|Chancellor|Docteur|Doctor|Doktor|Dr|Judge|Justice|Kanzler"
+           "|Kanzlerin|Maire|Mayor|Minister|Ministerin|Ministre|President|Presidenta|Presidente"
+           "|Président|Présidente|Präsident|Präsidentin|Prime|Prof|Professor|Professorin|Secretary"
+           "|Speaker|Vice")
 #: Common first names by gender and script; each is replaced by another of its row.
 FIRST_NAMES = {
     "male": ["James John Robert Michael David Thomas Peter Hans Pierre Jean Carlos José".split(),
@@ -39,15 +44,23 @@ _LOCAL = r"\p{L}\p{M}\p{N}._%+-"
 #: 030 1234567.  Digits without any separator can be any number and do not count.
 _NATIONAL = (r"\(\d{2,5}\)[ -]?\d{3,4}[ -]?\d{3,5}|(?:1[-. ])?\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}"
              r"|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,5}")
+#: Account numbers: country, check digits, then groups of four.  After a space only a group
+#: with a digit belongs to it, so that the next word does not.
+_GROUP = r"(?: (?=[A-Z]{0,3}\d))?[A-Z\d]"
+_IBAN = (r"(?<![\p{L}\p{N}])(?=(?: ?[A-Z\d]){15})[A-Z]{2}\d{2}(?= ?[A-Z]{0,4} ?\d ?[A-Z\d] ?\d ?\d)"
+         rf" ?[A-Z\d]{{4}}(?:{_GROUP}{{4}}){{1,6}}(?:{_GROUP}{{1,3}})?(?![\p{{L}}\p{{N}}])")
+_TITLE = (rf"(?<!\p{{L}})(?:{TITLES['male']}|{TITLES['female']}|{TITLES['either']})\.?"
+          rf"(?: (?:Dr\.|Prof\.|{OFFICES})(?!\p{{L}}))*+ ")
 #: Patterns by type; at one place the first that fits counts.
 PATTERNS = {
     "email": rf"(?<![{_LOCAL}])[{_LOCAL}]++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)*\.\p{{L}}{{2,}}",
+    "iban": _IBAN,
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)"
              rf"|(?<![\w.+/-])(?:{_NATIONAL})(?!\w|[.-]\d)",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "person": rf"(?<!\p{{L}})(?:{TITLES['male']}|{TITLES['female']}|{TITLES['either']})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "person": rf"{_TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY = "|".join(PATTERNS.values())
 #: Words that can be a name.
@@ -58,7 +71,7 @@ def may_have_entities(text: Column) -> Column:
     """Quick test that only texts without any entity fail."""
     titles = [t + end for row in TITLES.values() for t in row.split("|") for end in (" ", ". ")]
     return reduce(Column.__or__, [text.contains(t) for t in titles],
-                  text.contains("@") | text.rlike("[0-9][0-9./() -]{6}"))
+                  text.contains("@") | text.rlike("[0-9][0-9./() -]{6}|[A-Z][0-9]{2} ?[A-Z0-9]{4}"))
 
 
 def _number(key: Column, so_far: Column) -> Column:
@@ -112,6 +125,21 @@ def _card(text: Column, key: Column) -> Column:
     ).cast("string")))
 
 
+def _iban(text: Column, key: Column) -> Column:
+    """The country stays, and so does whether the check digits are right."""
+    country, body = F.substring(text, 1, 2), F.substr(text, F.lit(5))
+
+    def remainder(of: Column) -> Column:
+        # Letters count as the numbers from 10 to 35.
+        return F.aggregate(F.split(F.concat(F.replace(of, F.lit(" "), F.lit("")), country, F.lit("00")), ""),
+                           F.lit(0), lambda done, c: F.when(
+            c < "A", done * 10 + F.ascii(c) - 48).otherwise(done * 100 + F.ascii(c) - 55) % 97)
+
+    return let(cipher(body, F.concat_ws("/", key, country)), lambda new: F.concat(country, F.lpad(F.pmod(
+        F.substring(text, 3, 2).cast("int") + remainder(body) - remainder(new), F.lit(100)
+    ).cast("string"), 2, "0"), new))
+
+
 def _address(text: Column, key: Column) -> Column:
     """Every number of an IP address becomes another one from 0 to 255."""
     return F.substr(F.aggregate(F.split(text, r"\."), F.lit(""), lambda done, o: F.concat(
@@ -119,9 +147,14 @@ def _address(text: Column, key: Column) -> Column:
         F.lit(2))
 
 
+def _title(person: Column) -> Column:
+    return F.regexp_extract(person, f"^{_TITLE}", 0)
+
+
 def _person(text: Column, key: Column) -> Column:
     """The title stays; a common first name becomes another of its gender and script."""
-    words = F.split(text, " ")
+    title = _title(text)
+    words = F.split(F.substr(text, F.length(title) + 1), " ")
     known = [n for rows in FIRST_NAMES.values() for row in rows for n in row]
 
     def letters(name: Column) -> Column:
@@ -135,8 +168,8 @@ def _person(text: Column, key: Column) -> Column:
                                          + _number(key, F.lit("")) % (len(row) - 1)) % len(row)
                                         ).cast("int"))) for row in rows], letters(name))
 
-    return F.concat_ws(" ", words[0], F.when(F.size(words) > 2, first(words[1])),
-                       letters(F.element_at(words, -1)))
+    return F.concat(title, F.concat_ws(" ", F.when(F.size(words) > 1, first(words[0])),
+                                       letters(F.element_at(words, -1))))
 
 
 def entity_type(entity: Column) -> Column:
@@ -153,6 +186,7 @@ def surrogate(entity: Column, key: Column) -> Column:
                     cipher(F.substr(entity, F.lit(1), F.length(entity) - F.length(top)), own), top))
                 .when(kind == "phone", F.concat(
                     country, cipher(F.substr(entity, F.length(country) + 1), own)))
+                .when(kind == "iban", _iban(entity, own))
                 .when(kind == "ssn", cipher(entity, own))
                 .when(kind == "ip", _address(entity, own))
                 .when(kind == "card", _card(entity, own))
@@ -175,17 +209,23 @@ def sound_key(found: DataFrame, key: str) -> str:
     """
     for version in count():
         now = f"{key}/{version}"
-        new = found.select(F.lower("entity").alias("entity"),
-                           F.lower(surrogate(F.col("entity"), F.lit(now))).alias("new"))
+        # In one step, the surrogate would be that of the entity in lower case.
+        new = found.select("entity", surrogate(F.col("entity"), F.lit(now)).alias("new")).select(
+            F.lower("entity").alias("entity"), F.lower("new").alias("new"))
         if new.groupBy("new").agg(F.min("entity").alias("a"), F.max("entity").alias("b")
                                   ).where("a != b").isEmpty():
             return now
 
 
-def _names(found: Column) -> Column:
-    """The names of all persons among entities or surrogates, without their titles."""
-    persons = F.filter(found, lambda e: e.rlike(f"^(?:{PATTERNS['person']})$"))
-    return F.flatten(F.transform(persons, lambda p: F.slice(F.split(p, " "), 2, 2)))
+def _names(found: Column, shown: Column) -> Column:
+    """The names of all persons in ``found``, as ``shown`` has them at the same place."""
+    def names(entity: Column, i: Column) -> Column:
+        # Titles are the same in both.
+        return F.when(entity.rlike(f"^(?:{PATTERNS['person']})$"), F.split(
+            F.substr(F.get(shown, i), F.length(_title(entity)) + 1), " ")
+        ).otherwise(F.array().cast("array<string>"))
+
+    return F.flatten(F.transform(found, names))
 
 
 def _rename(text: Column, names: Column, new: Column) -> Column:
@@ -217,7 +257,7 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
             _rename(gap, names["old"], names["new"]), F.coalesce(F.get(new, i), F.lit(""))))), "")
 
     new = let(found, lambda old: let(F.transform(old, lambda e: surrogate(e, sound)), lambda new: let(
-        F.struct(_names(old).alias("old"), _names(new).alias("new")), lambda names: F.struct(
+        F.struct(_names(old, old).alias("old"), _names(old, new).alias("new")), lambda names: F.struct(
             joined(new, names).alias("text"), F.size(old).alias("n")))))
     replaced = docs.withColumn("_new", F.when(may_have_entities(text), new))
     return replaced.withColumns({
