@@ -57,19 +57,25 @@ class Standardizer:
         return df.withColumn(out, F.array(*parts))
 
 
+#: Points that one task of a k-means fit goes through, about.
+POINTS_PER_TASK = 50_000
+
+
 class KMeansRestarts:
     """k-means with several seeds; the clustering of lowest cost wins (ties: the lower seed)."""
 
     def __init__(self, k: int = DEFAULTS.n_clusters, restarts: int = DEFAULTS.kmeans_restarts,
                  seed: int = DEFAULTS.seed, max_iter: int = DEFAULTS.kmeans_max_iter,
-                 tol: float = 1e-4, parallelism: int = 5):
+                 tol: float = 1e-4, parallelism: int = 8):
         self.k, self.restarts, self.seed, self.max_iter, self.tol = k, restarts, seed, max_iter, tol
         self.parallelism = parallelism
         self.centers: list[list[float]] = []
         self.cost: float | None = None
 
     def fit(self, points: DataFrame, col: str = "z") -> "KMeansRestarts":
-        data = points.select(array_to_vector(col).alias("features")).persist()
+        read = points.select(array_to_vector(col).alias("features")).persist()
+        # Every step of every fit is a job, so its tasks should be no more than the points need.
+        data = read.coalesce(1 + read.count() // POINTS_PER_TASK).persist()
         data.count()  # fill the cache before several fits read it
 
         def run(restart: int) -> tuple[float, int, list[list[float]]]:
@@ -81,6 +87,7 @@ class KMeansRestarts:
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
             self.cost, _, self.centers = min(pool.map(run, range(self.restarts)))
         data.unpersist()
+        read.unpersist()
         return self
 
     def assign(self, points: DataFrame, col: str = "z", out: str = "cluster") -> DataFrame:
