@@ -107,6 +107,37 @@ def base_scores(train, texts):
     return out
 
 
+def pair_scores(train, texts):
+    """Log10 probability by an interpolated modified Kneser-Ney model of word pairs."""
+    def pairs(text):
+        t = [*tokens(text), "\n"]
+        return [*zip([None, *t], t)]
+
+    def discounted(counts):
+        n = [sum(c == k for c in counts) for k in range(5)]
+        if not all(n[1:]):
+            return [0, 0.5, 0.5, 0.5]
+        y = n[1] / (n[1] + 2 * n[2])
+        return [0] + [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0), k) for k in (1, 2, 3)]
+
+    seen = Counter(p for text in train for p in pairs(text))
+    before, after, places = Counter(w for _, w in seen), defaultdict(list), Counter()
+    for (v, _), c in seen.items():
+        after[v].append(c)
+        places[v] += c
+    d, e = discounted(seen.values()), discounted(before.values())
+    unknown = sum(e[min(c, 3)] for c in before.values()) / len(seen) / (len(before) + 1)
+
+    def share(v, w):
+        alone = max(before[w] - e[min(before[w], 3)], 0) / len(seen) + unknown
+        if v not in after:
+            return alone
+        kept = max(seen[v, w] - d[min(seen[v, w], 3)], 0)
+        return (kept + sum(d[min(c, 3)] for c in after[v]) * alone) / places[v]
+
+    return [sum(log10(share(v, w)) for v, w in pairs(text)) for text in texts]
+
+
 def sha(*parts):
     return sha256("".join(parts).encode()).hexdigest()
 

@@ -59,21 +59,18 @@ def test_quick_test_passes_what_the_patterns_match(spark):
     assert rows.where(pii.may_have_entities(F.col("text"))).count() == len(texts)
 
 
-def test_language_model_of_many_buckets_scores_like_one_of_one(spark, monkeypatch):
+@pytest.mark.parametrize("bucket_bytes", [1 << 24, 500])
+def test_language_model_scores_like_a_plain_one(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(ngram_lm, "BUCKET_BYTES", bucket_bytes)
     chance = np.random.default_rng(7)
     texts = [" ".join(f"w{int(k)}" for k in chance.zipf(1.5, 60) if k < 500) for _ in range(80)]
+    texts += ["", None, "w1 unseen w2 w1 w1"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
-
-    def scores():
-        model = ngram_lm.train(docs)
-        found = docs.select("doc_id", ngram_lm.log_probability(docs, model).alias("s")).collect()
-        return model[1], {r["doc_id"]: r["s"]["score"] for r in found}
-
-    one, expected = scores()
-    monkeypatch.setattr(ngram_lm, "BUCKET_BYTES", 500)
-    many, found = scores()
-    assert one == 1 and many > 20
-    assert found == pytest.approx(expected)
+    model = ngram_lm.train(docs.where("doc_id < 70"))
+    found = docs.select("doc_id", ngram_lm.log_probability(docs, model)["score"].alias("s")).collect()
+    words = ngram_lm.Vocabulary(*model)
+    assert (model[1] > 20 and len(words.frequent) > 5) if bucket_bytes == 500 else model[1] == 1
+    assert [r["s"] for r in sorted(found)] == pytest.approx(plain.pair_scores(texts[:70], texts))
 
 
 def test_large_counts_are_kept_whole():

@@ -2,8 +2,9 @@
 
 Words and pairs are counted in Spark.  A task sums up its own part of the corpus
 first and hands on packed arrays, cut into buckets by the words' hashes, so that a
-frequent word takes no more room than a rare one.  The model is a folder of sorted
-arrays, which workers map into memory to score texts.
+frequent word takes no more room than a rare one.  A pair lies in the bucket of its
+first word; the many pairs of a frequent first word are dealt out over all buckets.
+The model is a folder of sorted arrays, which workers map into memory to score texts.
 
 The folder must lie on a file system that is mounted on every machine.
 """
@@ -38,7 +39,16 @@ PACKED = "bucket int, keys binary, counts binary"
 OPEN_FILES = 400
 #: Words that a model can have: two numbers of words make up a pair's key of 64 bits.
 MOST_WORDS = (1 << 32) - 2
+#: A word is frequent if it occurs BUCKET_BYTES / FREQUENT_SHARE times.  A token takes two
+#: bytes or more, so there are at most FREQUENT_SHARE / 2 such words for each bucket.
+FREQUENT_SHARE = 16
 NONE = -1
+#: The second word of a pair's key.
+SECOND = np.uint64(0xFFFFFFFF)
+#: Bits of each of them.
+HALF = np.uint64(32)
+#: An odd number near 2 ** 64 divided by the golden ratio; its multiples spread evenly.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 #: Ends every text, and is a token; no word equals it, since it is white space.
 END = b"\n"
@@ -75,14 +85,19 @@ def _narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.uint32 if counts.max(initial=0) < 1 << 32 else np.int64)
 
 
-def _packed(bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-    """A row for each bucket; ``bucket`` never falls."""
+def _runs(bucket: np.ndarray) -> list[tuple[int, slice]]:
+    """Each bucket from 0 and the places that have it; ``bucket`` never falls."""
     cuts = np.flatnonzero(np.diff(bucket, prepend=NONE))
-    ends = [*cuts[1:], len(keys)]
-    counts = _narrow(counts)
-    return pd.DataFrame({"bucket": bucket[cuts].astype(np.int32),
-                         "keys": [keys[a:b].tobytes() for a, b in zip(cuts, ends)],
-                         "counts": [counts[a:b].tobytes() for a, b in zip(cuts, ends)]})
+    return [(int(bucket[a]), slice(a, b)) for a, b in zip(cuts, [*cuts[1:], len(bucket)])]
+
+
+def _packed(bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    """A row for each bucket."""
+    order = np.argsort(bucket, kind="stable")
+    keys, counts, runs = keys[order], _narrow(counts[order]), _runs(bucket[order])
+    return pd.DataFrame({"bucket": np.array([b for b, _ in runs], np.int32),
+                         "keys": [keys[at].tobytes() for _, at in runs],
+                         "counts": [counts[at].tobytes() for _, at in runs]})
 
 
 def _unpacked(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -125,28 +140,6 @@ def _gathered(batches: Iterator[pd.DataFrame], keys_of: Callable[[bytes], np.nda
         yield _packed(bucket_of(keys), keys, counts)
 
 
-class Vocabulary:
-    """Words by the order of their hashes, with counts; a word's place is its number."""
-
-    def __init__(self, folder: str, n_buckets: int):
-        self.hashes = Arrays(folder, "hashes", np.uint64, n_buckets)
-        self.counts = Arrays(folder, "counts", np.int64, n_buckets)
-        self.starts = np.cumsum([0, *map(len, self.hashes)])
-        self.size, self.n_buckets = int(self.starts[-1]), n_buckets
-
-    def number(self, word: bytes) -> int:
-        """The word's number, or NONE."""
-        value = xxhash.xxh64_intdigest(word)
-        bucket = value * self.n_buckets >> 64
-        at = int(np.searchsorted(self.hashes[bucket], np.uint64(value)))
-        known = at < len(self.hashes[bucket]) and int(self.hashes[bucket][at]) == value
-        return int(self.starts[bucket]) + at if known else NONE
-
-    def bucket(self, number: np.ndarray) -> np.ndarray:
-        return np.minimum(np.searchsorted(self.starts, number, side="right") - 1,
-                          self.n_buckets - 1)
-
-
 @lru_cache(OPEN_FILES)
 def _array(folder: str, name: str, dtype) -> np.ndarray:
     path = f"{folder}/{name}.npy"
@@ -171,6 +164,38 @@ class Arrays(Sequence):
         return _array(self.folder, f"{self.name}-{bucket}", self.dtype)
 
 
+class Vocabulary:
+    """Words by the order of their hashes, with counts; a word's place is its number.
+
+    The number after the last word's stands for the start of a text.
+    """
+
+    def __init__(self, folder: str, n_buckets: int):
+        self.hashes = Arrays(folder, "hashes", np.uint64, n_buckets)
+        self.counts = Arrays(folder, "counts", np.int64, n_buckets)
+        self.starts = np.array(_array(folder, "starts", np.int64))
+        self.frequent = np.array(_array(folder, "frequent", np.int64))
+        self.size, self.n_buckets = int(self.starts[-1]), n_buckets
+
+    def number(self, word: bytes) -> int:
+        """The word's number, or NONE."""
+        value = xxhash.xxh64_intdigest(word)
+        bucket = value * self.n_buckets >> 64
+        at = int(np.searchsorted(self.hashes[bucket], np.uint64(value)))
+        known = at < len(self.hashes[bucket]) and int(self.hashes[bucket][at]) == value
+        return int(self.starts[bucket]) + at if known else NONE
+
+    def bucket(self, number: np.ndarray) -> np.ndarray:
+        return np.minimum(np.searchsorted(self.starts, number, side="right") - 1,
+                          self.n_buckets - 1)
+
+    def pair_bucket(self, pair: np.ndarray) -> np.ndarray:
+        """The bucket of the first word, or any one if that is frequent."""
+        first = (pair >> HALF).astype(np.int64)
+        spread = (pair * SPREAD >> HALF) * np.uint64(self.n_buckets) >> HALF
+        return np.where(np.isin(first, self.frequent), spread.astype(np.int64), self.bucket(first))
+
+
 def discounts(n: Iterable[int]) -> np.ndarray:
     """What is taken from counts of 0, 1, 2, and 3 or more.
 
@@ -194,33 +219,26 @@ class Model:
     """
 
     def __init__(self, folder: str, n_buckets: int):
-        words = self.words = Vocabulary(folder, n_buckets)
-        self.total = sum(int(c.sum()) for c in words.counts)
+        self.words = Vocabulary(folder, n_buckets)
         self.pairs = Arrays(folder, "pairs", np.uint64, n_buckets)
         self.pair_counts = Arrays(folder, "pair_counts", np.uint32, n_buckets)
-        self.taken = discounts(sum((often for often in Arrays(folder, "often", np.int64, n_buckets)
-                                    if len(often)), np.zeros(4, np.int64)))
         # For each word, and the start as the last: followers seen once, twice, more often; all.
         self.after = Arrays(folder, "after", np.uint32, n_buckets)
-        # Every word follows another or the start, so each bucket with words has this array.
+        # For each word: how many different words, or the start, it follows.
         self.before = Arrays(folder, "before", np.uint32, n_buckets)
-        often = sum((np.bincount(np.minimum(b, 5), minlength=6) for b in self.before), np.zeros(6, int))
-        self.before_taken = discounts(often[1:5])
-        self.kinds = max(1, sum(int(b.sum(dtype=np.int64)) for b in self.before))
-        left = self.before_taken @ [0, often[1], often[2], often[3:].sum()]
-        self.unknown = (left / self.kinds if often[1:].sum() else 1.0) / (words.size + 1)
+        total, kinds, *often = map(int, _array(folder, "sums", np.int64))
+        self.total, self.kinds = total, max(1, kinds)
+        self.taken, self.before_taken = discounts(often[:4]), discounts(often[4:8])
+        left = self.before_taken @ [0, often[4], often[5], sum(often[6:])]
+        self.unknown = (left / self.kinds if kinds else 1.0) / (self.words.size + 1)
 
     def _of_words(self, arrays: Arrays, number: np.ndarray, width: int = 0) -> np.ndarray:
         """Values of words, by number in rising order."""
         out = np.zeros((len(number), width) if width else len(number), np.float64)
-        bucket = self.words.bucket(number)
-        cuts = np.searchsorted(bucket, np.arange(self.words.n_buckets + 1))
-        for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if i == j:
-                continue
-            at = number[i:j] - self.words.starts[b]
-            inside = (at >= 0) & (at < len(arrays[b]))
-            out[i:j][inside] = arrays[b][at[inside]]
+        for b, run in _runs(self.words.bucket(number)):
+            at = number[run] - self.words.starts[b]
+            inside = at < len(arrays[b])
+            out[run][inside] = arrays[b][at[inside]]
         return out
 
     def word_values(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -238,15 +256,16 @@ class Model:
         total = after[:, 3]
         left = np.divide(after[:, :3] @ self.taken[1:], total, out=np.ones(len(total)), where=total > 0)
         known = np.flatnonzero((before >= 0) & (word >= 0))
-        pair, pair_back = np.unique(before[known].astype(np.uint64) << np.uint64(32)
+        pair, pair_back = np.unique(before[known].astype(np.uint64) << HALF
                                     | word[known].astype(np.uint64), return_inverse=True)
         counts = np.zeros(len(pair), np.int64)
-        cuts = np.searchsorted(self.words.bucket((pair >> np.uint64(32)).astype(np.int64)),
-                               np.arange(self.words.n_buckets + 1))
-        for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if j > i and len(self.pairs[b]):
-                at = np.minimum(np.searchsorted(self.pairs[b], pair[i:j]), len(self.pairs[b]) - 1)
-                counts[i:j] = np.where(self.pairs[b][at] == pair[i:j], self.pair_counts[b][at], 0)
+        bucket = self.words.pair_bucket(pair)
+        order = np.argsort(bucket, kind="stable")
+        for b, run in _runs(bucket[order]):
+            if len(self.pairs[b]):
+                wanted = pair[order[run]]
+                at = np.minimum(np.searchsorted(self.pairs[b], wanted), len(self.pairs[b]) - 1)
+                counts[order[run]] = np.where(self.pairs[b][at] == wanted, self.pair_counts[b][at], 0)
         kept = np.zeros(len(word))
         kept[known] = (counts - self.taken[np.minimum(counts, 3)])[pair_back]
         return np.log10(np.maximum(kept, 0) / np.maximum(total, 1)[back] + left[back] * share)
@@ -272,16 +291,28 @@ def train(docs: DataFrame) -> tuple[str, int]:
     # Bucket b begins at the hash b / n_buckets of the way through all 64-bit numbers.
     edges = np.array([-(-(b << 64) // n_buckets) for b in range(n_buckets)], np.uint64)
 
+    frequent_from = max(1, BUCKET_BYTES // FREQUENT_SHARE)
+
     def write_words(group: pd.DataFrame) -> pd.DataFrame:
         hashes, counts = _unpacked(group)
         _save(folder, f"hashes-{group['bucket'][0]}", hashes)
         _save(folder, f"counts-{group['bucket'][0]}", counts)
-        return pd.DataFrame({"words": [len(hashes)]})
-
-    n_words = texts.mapInPandas(count_words, PACKED).groupBy("bucket").applyInPandas(
-        write_words, "words long").agg(F.sum("words")).first()[0] or 0
+        return pd.DataFrame({"bucket": group["bucket"][:1], "words": len(hashes),
+                             "tokens": counts.sum(),
+                             "frequent": [np.flatnonzero(counts >= frequent_from)]})
+
+    found = texts.mapInPandas(count_words, PACKED).groupBy("bucket").applyInPandas(
+        write_words, "bucket int, words long, tokens long, frequent array<long>").collect()
+    sizes = np.zeros(n_buckets + 1, np.int64)
+    for row in found:
+        sizes[row["bucket"] + 1] = row["words"]
+    starts = np.cumsum(sizes)
+    n_words = int(starts[-1])
     if n_words > MOST_WORDS:
         raise ValueError(f"{n_words} different words; a model can have {MOST_WORDS}")
+    _save(folder, "starts", starts)
+    _save(folder, "frequent", np.array(
+        [starts[row["bucket"]] + at for row in found for at in row["frequent"]] + [n_words], np.int64))
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = Vocabulary(folder, n_buckets)
@@ -289,36 +320,44 @@ def train(docs: DataFrame) -> tuple[str, int]:
 
         def pairs(text: bytes) -> np.ndarray:
             after = np.fromiter(map(number, tokens(text)), np.uint64)
-            return np.concatenate([[np.uint64(words.size)], after[:-1]]) << np.uint64(32) | after
+            return np.concatenate([[np.uint64(words.size)], after[:-1]]) << HALF | after
 
-        yield from _gathered(batches, pairs, lambda keys: words.bucket(
-            (keys >> np.uint64(32)).astype(np.int64)))
+        yield from _gathered(batches, pairs, words.pair_bucket)
 
     def write_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        """Write a bucket's pairs; hand on how many different words each word follows."""
+        """Write a bucket's pairs; hand on what they tell of each word.
+
+        The lower half of a key is the word.  The upper half tells what is counted: words
+        before it (0), words after it that were seen once to four times or more often
+        (1 to 5), or all places after it (6).
+        """
         words, b = Vocabulary(folder, n_buckets), int(group["bucket"][0])
         pairs, counts = _unpacked(group)
         _save(folder, f"pairs-{b}", pairs)
         _save(folder, f"pair_counts-{b}", _narrow(counts))
-        _save(folder, f"often-{b}", np.bincount(np.minimum(counts, 5), minlength=6)[1:5])
-        first = (pairs >> np.uint64(32)).astype(np.int64) - words.starts[b]
-        size = len(words.hashes[b]) + (b == n_buckets - 1)
-        _save(folder, f"after-{b}", _narrow(np.stack(
-            [np.bincount(first[np.minimum(counts, 3) == k], minlength=size) for k in (1, 2, 3)]
-            + [np.bincount(first, counts, size)], 1).astype(np.int64)))
-        second, follows = _sum(pairs & np.uint64(0xFFFFFFFF), np.ones(len(pairs), np.int64))
-        return _packed(words.bucket(second.astype(np.int64)), second, follows)
-
-    def write_before(group: pd.DataFrame) -> pd.DataFrame:
+        first, one = pairs >> HALF, np.ones(len(pairs), np.int64)
+        keys, sums = _sum(
+            np.concatenate([pairs & SECOND, np.minimum(counts, 5).astype(np.uint64) << HALF | first,
+                            np.uint64(6) << HALF | first]), np.concatenate([one, one, counts]))
+        return _packed(words.bucket((keys & SECOND).astype(np.int64)), keys, sums)
+
+    def write_neighbours(group: pd.DataFrame) -> pd.DataFrame:
+        """Write what lies before and after a bucket's words; return sums for the discounts."""
         words, b = Vocabulary(folder, n_buckets), int(group["bucket"][0])
-        number, follows = _unpacked(group)
-        before = np.zeros(len(words.hashes[b]), np.uint32)
-        before[number.astype(np.int64) - words.starts[b]] = follows
-        _save(folder, f"before-{b}", before)
-        return pd.DataFrame({"words": [len(number)]})
-
-    (texts.mapInPandas(count_pairs, PACKED).groupBy("bucket").applyInPandas(write_pairs, PACKED)
-     .groupBy("bucket").applyInPandas(write_before, "words long").agg(F.sum("words")).collect())
+        keys, sums = _unpacked(group)
+        told = np.zeros((7, len(words.hashes[b]) + (b == n_buckets - 1)), np.int64)
+        told[(keys >> HALF).astype(np.int64), (keys & SECOND).astype(np.int64) - words.starts[b]] = sums
+        before, once, twice, *more, places = told
+        _save(folder, f"before-{b}", _narrow(before))
+        _save(folder, f"after-{b}", _narrow(np.stack([once, twice, sum(more), places], 1)))
+        often = np.bincount(np.minimum(before, 5), minlength=6)[1:]
+        return pd.DataFrame([[before.sum(), *told[1:5].sum(axis=1), *often]], columns=sums_of)
+
+    sums_of = ["kinds", *[f"pairs_{k}" for k in range(1, 5)], *[f"words_{k}" for k in range(1, 6)]]
+    sums = (texts.mapInPandas(count_pairs, PACKED).groupBy("bucket").applyInPandas(write_pairs, PACKED)
+            .groupBy("bucket").applyInPandas(write_neighbours, ", ".join(f"{c} long" for c in sums_of))
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in sums_of]).first())
+    _save(folder, "sums", np.array([sum(row["tokens"] for row in found), *sums], np.int64))
     return folder, n_buckets
 
 
