@@ -4,10 +4,12 @@ import time
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm import plain
 from verdant.llm import licenses, ngram_lm, pii, secret_scan, toxicity
+from verdant.llm.shared import LOWER_BYTES
 
 
 def test_places_of_notices_after_a_tag():
@@ -73,6 +75,15 @@ def test_language_model_scores_like_a_plain_one(spark, monkeypatch, bucket_bytes
     assert [r["s"] for r in sorted(found)] == pytest.approx(plain.pair_scores(texts[:70], texts))
 
 
+def test_words_of_many_texts_are_cut_at_once():
+    # Made up: white space of every kind, characters that are none, and bytes that are no UTF-8.
+    texts = [b" A\x0bb\x1c c\x00\xffd  e ", b"", b" \n ", "x\x85Y\xa0z a".encode(), b"a\r\nb\tA\f"]
+    cut = ngram_lm.tokens(texts)
+    words = [word for text in texts for word in [*text.translate(LOWER_BYTES).split(), b""]]
+    assert cut.hashes[cut.place].tolist() == [xxhash.xxh64_intdigest(word) for word in words]
+    assert cut.sizes.tolist() == [len(text.split()) + 1 for text in texts]
+
+
 def test_large_counts_are_kept_whole():
     keys, counts = np.array([1, 2], np.uint64), np.array([1 << 40, 3])
     packed = ngram_lm._packed(np.array([0, 1]), keys, counts)

@@ -15,25 +15,26 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.shared import LOWER_BYTES, text_of
+from verdant.llm.shared import text_of
 from verdant.session import work_dir
 
 #: Bytes of text for each bucket of the model; sets how much one task merges.
 BUCKET_BYTES = 16 << 20
 #: Distinct pairs that a task gathers before it sums them up.
 GATHERED = 2_000_000
-#: Words whose numbers a task remembers.
-REMEMBERED = 400_000
-#: Bytes of text that are scored together, about.
-SCORED_BYTES = 4 << 20
+#: Bytes of text that are cut into words together, about.
+PART_BYTES = 4 << 20
 PACKED = "bucket int, keys binary, counts binary"
 #: Files of the model that a worker keeps open, at most.
 OPEN_FILES = 400
@@ -50,31 +51,39 @@ HALF = np.uint64(32)
 #: An odd number near 2 ** 64 divided by the golden ratio; its multiples spread evenly.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
-#: Ends every text, and is a token; no word equals it, since it is white space.
-END = b"\n"
+class Tokens(NamedTuple):
+    """The words of several texts, each text's followed by its end."""
 
+    hashes: np.ndarray  #: of the different words
+    place: np.ndarray   #: of each token's word among them
+    sizes: np.ndarray   #: tokens of each text
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words between ASCII white space with A-Z in lower case, then the end."""
-    return [*text.translate(LOWER_BYTES).split(), END]
 
+def tokens(texts: Iterable[bytes]) -> Tokens:
+    """Words between ASCII white space with A-Z in lower case, then the end.
 
-class _Cached(dict):
-    """Values of a function of one word, each computed once."""
+    The end is the empty word, which is what follows the last white space of a text.
+    """
+    text = pc.ascii_trim_whitespace(pc.ascii_lower(
+        pa.array(texts, pa.large_binary()).view(pa.large_string())))
+    space, nothing = (pa.scalar(s, text.type) for s in (" ", ""))
+    words = pc.ascii_split_whitespace(pc.if_else(
+        pc.equal(text, nothing), text, pc.binary_join_element_wise(text, space, nothing)))
+    coded = words.flatten().dictionary_encode()
+    different = coded.dictionary.view(pa.large_binary()).to_pylist()
+    return Tokens(np.fromiter(map(xxhash.xxh64_intdigest, different), np.uint64, len(different)),
+                  coded.indices.to_numpy(), np.diff(words.offsets.to_numpy()).astype(np.int64))
 
-    def __init__(self, of: Callable[[bytes], int]):
-        self.of = of
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = value = self.of(word)
-        return value
+def _parts(text: pd.Series) -> Iterator[pd.Series]:
+    """Texts of about :data:`PART_BYTES` at a time, in order."""
+    for _, part in text.groupby(text.map(len).cumsum() // PART_BYTES):
+        yield part
 
 
 def _sum(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sums of their counts."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
     return keys[heads], np.add.reduceat(counts, heads) if len(heads) else counts
@@ -115,27 +124,19 @@ def _save(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(part, f"{folder}/{name}.npy")
 
 
-def _gathered(batches: Iterator[pd.DataFrame], keys_of: Callable[[bytes], np.ndarray],
+def _gathered(batches: Iterator[pd.DataFrame], counted: Callable[[Tokens], tuple],
               bucket_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pd.DataFrame]:
-    """Sum up the keys of all texts of a task, and pack them by bucket."""
-    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    new: list[np.ndarray] = []
-    size = 0
+    """Sum up the keys and counts of all texts of a task, and pack them by bucket."""
+    held: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
     for batch in batches:
-        for text in batch["text"]:
-            new.append(keys_of(text))
-            size += len(new[-1])
-            if size >= GATHERED:
-                more = np.concatenate(new)
-                keys, counts = _sum(np.concatenate([keys, more]),
-                                    np.concatenate([counts, np.ones(len(more), np.int64)]))
-                new, size = [], 0
-                if len(keys) >= GATHERED:
-                    yield _packed(bucket_of(keys), keys, counts)
-                    keys, counts = keys[:0], counts[:0]
-    more = np.concatenate([keys[:0], *new])
-    keys, counts = _sum(np.concatenate([keys, more]),
-                        np.concatenate([counts, np.ones(len(more), np.int64)]))
+        for part in _parts(batch["text"]):
+            held.append(counted(tokens(part)))
+            if sum(len(keys) for keys, _ in held[1:]) >= GATHERED:
+                held = [_sum(*map(np.concatenate, zip(*held)))]
+                if len(held[0][0]) >= GATHERED:
+                    yield _packed(bucket_of(held[0][0]), *held[0])
+                    held = [(held[0][0][:0], held[0][1][:0])]
+    keys, counts = _sum(*map(np.concatenate, zip(*held)))
     if len(keys):
         yield _packed(bucket_of(keys), keys, counts)
 
@@ -164,6 +165,11 @@ class Arrays(Sequence):
         return _array(self.folder, f"{self.name}-{bucket}", self.dtype)
 
 
+def bucket_edges(n_buckets: int) -> np.ndarray:
+    """The first hash of each bucket: bucket b begins b / n_buckets of the way through 64 bits."""
+    return np.array([-(-(b << 64) // n_buckets) for b in range(n_buckets)], np.uint64)
+
+
 class Vocabulary:
     """Words by the order of their hashes, with counts; a word's place is its number.
 
@@ -175,15 +181,20 @@ class Vocabulary:
         self.counts = Arrays(folder, "counts", np.int64, n_buckets)
         self.starts = np.array(_array(folder, "starts", np.int64))
         self.frequent = np.array(_array(folder, "frequent", np.int64))
+        self.edges = bucket_edges(n_buckets)
         self.size, self.n_buckets = int(self.starts[-1]), n_buckets
 
-    def number(self, word: bytes) -> int:
-        """The word's number, or NONE."""
-        value = xxhash.xxh64_intdigest(word)
-        bucket = value * self.n_buckets >> 64
-        at = int(np.searchsorted(self.hashes[bucket], np.uint64(value)))
-        known = at < len(self.hashes[bucket]) and int(self.hashes[bucket][at]) == value
-        return int(self.starts[bucket]) + at if known else NONE
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of words by their hashes, or NONE."""
+        order = np.argsort(hashes)
+        found = np.full(len(hashes), NONE, np.int64)
+        for b, run in _runs(np.searchsorted(self.edges, hashes[order], side="right") - 1):
+            known, wanted = self.hashes[b], hashes[order[run]]
+            if len(known):
+                at = np.searchsorted(known, wanted)
+                same = known[np.minimum(at, len(known) - 1)] == wanted
+                found[order[run]] = np.where(same, self.starts[b] + at, NONE)
+        return found
 
     def bucket(self, number: np.ndarray) -> np.ndarray:
         return np.minimum(np.searchsorted(self.starts, number, side="right") - 1,
@@ -271,6 +282,13 @@ class Model:
         return np.log10(np.maximum(kept, 0) / np.maximum(total, 1)[back] + left[back] * share)
 
 
+def _before(word: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
+    """The word before each token; ``start`` before the first one of each text."""
+    before = np.concatenate([[start], word[:-1]])
+    before[np.cumsum(sizes) - sizes] = start
+    return before
+
+
 def train(docs: DataFrame) -> tuple[str, int]:
     """Count all ``docs`` and write the model; returns its folder and number of buckets."""
     spark = docs.sparkSession
@@ -283,14 +301,11 @@ def train(docs: DataFrame) -> tuple[str, int]:
     n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = _Cached(xxhash.xxh64_intdigest).__getitem__
+        edges = bucket_edges(n_buckets)
         yield from _gathered(
-            batches, lambda t: np.fromiter(map(number, tokens(t)), np.uint64),
+            batches, lambda t: (t.hashes, np.bincount(t.place, minlength=len(t.hashes))),
             lambda keys: np.searchsorted(edges, keys, side="right") - 1)
 
-    # Bucket b begins at the hash b / n_buckets of the way through all 64-bit numbers.
-    edges = np.array([-(-(b << 64) // n_buckets) for b in range(n_buckets)], np.uint64)
-
     frequent_from = max(1, BUCKET_BYTES // FREQUENT_SHARE)
 
     def write_words(group: pd.DataFrame) -> pd.DataFrame:
@@ -316,11 +331,13 @@ def train(docs: DataFrame) -> tuple[str, int]:
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = Vocabulary(folder, n_buckets)
-        number = _Cached(words.number).__getitem__
 
-        def pairs(text: bytes) -> np.ndarray:
-            after = np.fromiter(map(number, tokens(text)), np.uint64)
-            return np.concatenate([[np.uint64(words.size)], after[:-1]]) << HALF | after
+        def pairs(cut: Tokens) -> tuple[np.ndarray, np.ndarray]:
+            word = words.numbers(cut.hashes)[cut.place]
+            pair = np.sort(_before(word, cut.sizes, words.size).astype(np.uint64) << HALF
+                           | word.astype(np.uint64))
+            heads = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
+            return pair[heads], np.diff(heads, append=len(pair))
 
         yield from _gathered(batches, pairs, words.pair_bucket)
 
@@ -364,20 +381,17 @@ def train(docs: DataFrame) -> tuple[str, int]:
 SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
-def scores(model: Model, number: Callable[[bytes], int], texts: Iterable[bytes]) -> pd.DataFrame:
+def scores(model: Model, texts: Iterable[bytes]) -> pd.DataFrame:
     """Counts and log probabilities of texts (:func:`log_probability`)."""
-    cut = [np.fromiter(map(number, tokens(t)), np.int64) for t in texts]
-    word = np.concatenate(cut)
-    sizes = np.fromiter(map(len, cut), np.int64)
-    starts = np.cumsum(sizes) - sizes
-    before = np.concatenate([[0], word[:-1]])
-    before[starts] = model.words.size  # the start of a text
-    counts, share = model.word_values(word)
+    different, place, sizes = tokens(texts)
+    number = model.words.numbers(different)
+    counts, share = model.word_values(number)
     base = np.log10((counts + 1) / (model.total + model.words.size + 1))
+    word, starts = number[place], np.cumsum(sizes) - sizes
+    found = model.log10(_before(word, sizes, model.words.size), word, share[place])
     return pd.DataFrame(dict(zip(SCORES, (
-        sizes, np.add.reduceat((counts > 0).astype(np.int64), starts), model.total,
-        np.add.reduceat(base, starts),
-        np.add.reduceat(model.log10(before, word, share), starts)))))
+        sizes, np.add.reduceat((counts > 0).astype(np.int64)[place], starts), model.total,
+        np.add.reduceat(base[place], starts), np.add.reduceat(found, starts)))))
 
 
 def log_probability(docs: DataFrame, model: tuple[str, int]) -> Column:
@@ -396,9 +410,7 @@ def log_probability(docs: DataFrame, model: tuple[str, int]) -> Column:
     def scored(text: pd.Series) -> pd.DataFrame:
         if not opened:
             opened.append(Model(*model))
-            opened.append(_Cached(opened[0].words.number).__getitem__)
-        part = text.map(len).cumsum() // SCORED_BYTES
-        return pd.concat([scores(*opened, texts) for _, texts in text.groupby(part)]
+        return pd.concat([scores(opened[0], part) for part in _parts(text)]
                          or [pd.DataFrame(columns=SCORES)], ignore_index=True)
 
     return scored(text_of(docs).cast("binary"))
