@@ -38,6 +38,14 @@ def test_silhouette_matches_brute_force_across_blocks(spark):
     assert single.silhouette is None
 
 
+def test_distances_of_points_that_nearly_coincide():
+    a = np.random.default_rng(3).normal(100, 1, (40, 17))
+    b = np.vstack([a[:20], a[20:] + 1e-9])
+    plain = np.sqrt(np.square(a[:, None] - b[None, :]).sum(axis=2))
+    assert np.diag(plain)[:20].max() == 0 < np.diag(plain)[20:].min()
+    assert zn._distances(a, b) == pytest.approx(plain, rel=1e-6, abs=0)
+
+
 def test_standardizer_constant_feature_is_zero(spark):
     df = spark.createDataFrame([([1.0, 5.0],), ([3.0, 5.0],)], "features array<double>")
     z = [r.z for r in zn.Standardizer(2).fit(df).transform(df).collect()]
