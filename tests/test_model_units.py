@@ -38,6 +38,10 @@ def test_silhouette_matches_brute_force_across_blocks(spark):
     assert single.silhouette is None
 
 
+def test_silhouettes_of_some_thousand_points_are_shared_by_many_tasks():
+    assert [zn._block_count(n, 32_768) for n in (0, 71, 30_000, 1_000_000)] == [1, 1, 12, 31]
+
+
 def test_distances_of_points_that_nearly_coincide():
     a = np.random.default_rng(3).normal(100, 1, (40, 17))
     b = np.vstack([a[:20], a[20:] + 1e-9])
