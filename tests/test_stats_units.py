@@ -87,3 +87,9 @@ def test_reconstruction_error_shapes(spark):
     assert r.mse == pytest.approx((1 + 0 + 1 + 4) / 4)
     assert r.mae == pytest.approx((1 + 0 + 1 + 2) / 4)
     assert r.mae_a == pytest.approx(1.0) and r.mae_b == pytest.approx(1.0)
+
+
+def test_an_iterative_fit_gets_few_partitions(spark):
+    from verdant.operators.stats import in_few_tasks
+    data = in_few_tasks(spark.range(0, 100, 1, 16))
+    assert data.rdd.getNumPartitions() == 1 and data.count() == 100

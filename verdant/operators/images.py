@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.config import LEAF_CLASSES
+from verdant.operators.stats import in_few_tasks
 
 LAYOUT = r"^dataset/([^/]+)/([^/]+)/([^/]+)$"
 SPLITS = ("train", "val")
@@ -85,7 +86,10 @@ def with_vector(df: DataFrame, col: str = "embedding") -> DataFrame:
 
 
 def fit_leaf_classifier(train: DataFrame) -> PipelineModel:
-    return leaf_classifier().fit(with_vector(train))
+    rows = in_few_tasks(with_vector(train).select("label", "features"))
+    model = leaf_classifier().fit(rows)
+    rows.unpersist()
+    return model
 
 
 def classifier_classes(model: PipelineModel) -> list[str]:

@@ -103,7 +103,7 @@ def fit_colour_classifier(pictures: DataFrame,
     """Fit a leaf classifier on the colours of ``pictures``, which have a ``label``."""
     colours = PictureModel(tuple(map(str, range(64))), lambda: colour_shares, decode)
     known = picture_values(pictures, colours).where("problem is null")
-    return fit_leaf_classifier(known.select("label", F.col("values").alias("embedding")).persist())
+    return fit_leaf_classifier(known.select("label", F.col("values").alias("embedding")))
 
 
 def colour_model(fitted: PipelineModel) -> PictureModel:
