@@ -124,3 +124,12 @@ def test_boxes_hold_circles_at_poles_and_the_date_line(spark, centre):
     exact = pixels.crossJoin(circle).where(
         sp.haversine_m("circle_lat", "circle_lon", "lat", "lon") <= 3000).count()
     assert sp.pixels_in_circles(pixels, circle, radius_m=3000).count() == exact > 1
+
+
+@pytest.mark.parametrize("n, broadcast", [(10, True), (20_000, False)])
+def test_many_circles_are_not_broadcast(spark, n, broadcast):
+    pixels = spark.createDataFrame([("s", 30.0, 75.0)], "scene_id string, lat double, lon double")
+    circles = spark.range(n).select("id", (30 + F.col("id") / 1000).alias("circle_lat"), F.lit(75.0).alias("circle_lon"))
+    near = sp.pixels_near_circles(pixels, circles, F.lit(50.0))
+    assert ("BroadcastHashJoin" in near._jdf.queryExecution().executedPlan().toString()) == broadcast
+    assert [r["id"] for r in near.collect()] == [0]

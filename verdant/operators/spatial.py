@@ -4,10 +4,10 @@ Distances are haversine metres.  Joins between pixels and circles (areas,
 sample points) never form a Cartesian product: both sides get the cells of a grid
 in space, each circle is expanded to the few cells its bounding box overlaps, and
 the join is an equi-join on the cell followed by the exact distance test.
-The circle side grows with the number of areas, so it is not broadcast by
-hint; adaptive execution broadcasts it when its measured size is under the
-broadcast threshold and otherwise runs a sort-merge join whose skewed cells
-(many scenes over one area) it splits.
+The circle side grows with the number of areas, and its size shows only once the
+circles are expanded.  So their cells are counted first: Spark may broadcast a few,
+and many are joined by sort and merge, where adaptive execution splits skewed cells
+(many scenes over one area).
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from verdant.sources.tables import stored
 
 #: Boxes that a scan for pixels near circles looks into, at most.
 BOXES = 32
+#: Cubes of circles, about 100 bytes each, that may be broadcast to every executor.
+BROADCAST_CUBES = 100_000
 
 
 def cloud_filter(pixels: DataFrame, limit: float = DEFAULTS.cloud_limit) -> DataFrame:
@@ -75,15 +77,20 @@ def pixels_near_circles(pixels: DataFrame, circles: DataFrame, radius: Column,
     are at most a dozen on earth.
     """
     circles = circles.where(radius >= 0).withColumn("cube_edge", _grid_edge(radius))
-    edges = [r[0] for r in circles.select("cube_edge").distinct().collect()]
     names = ["cube_x", "cube_y", "cube_z"]
-    px = pixels.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn(
-        "cube_edge", F.explode(F.array(*map(F.lit, edges)).cast("array<double>")))
     edge = F.col("cube_edge")
     near = _cube_cells(F.col("circle_lat"), F.col("circle_lon"), edge, radius, earth_radius_m)
+    # A circle without a centre has no cubes.
+    size = reduce(Column.__mul__, [F.size(c).cast("long") for c in near])
+    grids = circles.groupBy("cube_edge").agg(F.sum(F.when(near[0].isNotNull(), size)).alias("n")).collect()
+    edges = [r["cube_edge"] for r in grids]
+    px = pixels.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn(
+        "cube_edge", F.explode(F.array(*map(F.lit, edges)).cast("array<double>")))
     own = _cube_cells(F.col("lat"), F.col("lon"), edge, F.lit(0.0), earth_radius_m)
     for name, cubes, cube in zip(names, near, own):
         circles, px = circles.withColumn(name, F.explode(cubes)), px.withColumn(name, cube[0])
+    if sum(r["n"] or 0 for r in grids) > BROADCAST_CUBES:
+        circles = circles.hint("merge")
     return px.join(circles, ["cube_edge", *names]).drop("cube_edge", *names)
 
 
