@@ -140,3 +140,8 @@ def test_kmeans_restarts_recover_planted_zones(spark):
     assert np.abs(means - model.centers).max() < 1e-9
     again = zn.KMeansRestarts(k=3, restarts=5, seed=42).fit(df.repartition(4))
     assert np.allclose(np.sort(again.centers, axis=0), np.sort(model.centers, axis=0))
+
+
+def test_forest_keeps_the_nodes_of_its_rows(spark):
+    forest = clf.stress_forest_estimator().getStages()[3]
+    assert forest.getCacheNodeIds() and forest.getNumTrees() == 200 and forest.getMaxDepth() == 8
